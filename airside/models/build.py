@@ -99,6 +99,14 @@ def build_models(
         return published | build_marts(warehouse, staged, names)
 
 
+def publish_stored_models(warehouse: Warehouse) -> None:
+    """Publish staging and the marts built earlier, for a session that has no metastore."""
+    publish_staging(warehouse, BronzeSource.of_warehouse(warehouse))
+    for name in MARTS:
+        if warehouse.table("marts", name).exists():
+            warehouse.publish_table("marts", name)
+
+
 def describe_models(published: dict[str, DataFrame]) -> DataFrame:
     """The layer, kind and size of each published model."""
 

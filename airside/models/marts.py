@@ -37,6 +37,8 @@ FACT_SUMMARY = (
     *("flight_status_description", "data_retrieved_at"),
 )
 
+AIRLINE_COLUMNS = ("airline_id", "airline_iata", "airline_icao", "airline_name")
+
 
 def _build_time(built_at: datetime | None) -> Column:
     return time_literal(built_at or utc_now())
@@ -69,9 +71,7 @@ def identified_airlines(staging: DataFrame) -> DataFrame:
 
 def dim_airlines(staging: DataFrame, built_at: datetime | None = None) -> DataFrame:
     """One row per airline IATA code, null included, taken whole from its first row by name."""
-    airlines = identified_airlines(staging).select(
-        "airline_id", "airline_iata", "airline_icao", "airline_name"
-    )
+    airlines = identified_airlines(staging).select(*AIRLINE_COLUMNS)
     order = [F.asc_nulls_last(name) for name in ("airline_name", "airline_id", "airline_icao")]
     chosen = first_per_key(airlines, ["airline_iata"], order)
     return chosen.withColumn("dim_loaded_at", _build_time(built_at))

@@ -1,0 +1,2 @@
+-- uses: response_text
+SELECT * FROM response_text WHERE record_seq < 100

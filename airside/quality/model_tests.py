@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airside.ingest.batches import OPERATION_KEY
 from airside.models.staging import current_rows, standardize
 from airside.operators.checks import Relationship, check_columns, check_relationships
 from airside.sources.warehouse import Warehouse
@@ -43,6 +44,18 @@ def failing_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
+def bronze_constraints(bronze: DataFrame) -> DataFrame:
+    """Test what Parquet cannot enforce: a unique record id, a flight id and unique operations.
+
+    An operation is a flight id with its two scheduled times. One with a null never conflicts.
+    """
+    operations = bronze.dropna(subset=OPERATION_KEY).select(
+        F.struct(*OPERATION_KEY).alias("operation")
+    )
+    keys = check_columns(bronze, not_null=["record_id", "flight_id"], unique="record_id")
+    return keys.union(check_columns(operations, unique="operation"))
+
+
 def repeated_flight_ids(bronze: DataFrame) -> DataFrame:
     """The flight ids on several bronze rows, and how those rows differ in their times."""
     return (

@@ -1,0 +1,37 @@
+"""Plain DuckDB statements of what the queries return, which the tests compare them with.
+
+A statement lies in the ``sql`` folder beside its query's code. Its ``-- uses:`` line names other
+statements that it reads, each optionally under another name (``response_text AS incoming_text``).
+They are written for clarity, not speed, and leave out clock times and random ids.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def _text(name: str) -> str:
+    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
+        return path.read_text(encoding="utf-8")
+    raise KeyError(f"There is no statement named {name}")
+
+
+def _gather(text: str, relations: dict[str, str]) -> None:
+    for line in _USES.findall(text):
+        for use in line.split(", "):
+            name, _, alias = use.partition(" AS ")
+            _gather(_text(name), relations)
+            relations.setdefault(alias or name, _text(name))
+
+
+def reference_sql(name: str) -> str:
+    """The named statement with all that it uses, ready to run on views of the input tables."""
+    relations: dict[str, str] = {}
+    _gather(_text(name), relations)
+    if not relations:
+        return _text(name)
+    definitions = ",\n".join(f"{alias} AS (\n{text})" for alias, text in relations.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{_text(name)})"
