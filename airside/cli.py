@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from airside.catalog import all_queries
-from airside.ingest.bronze import create_bronze, export_bronze, publish_bronze
+from airside.ingest.bronze import export_bronze, publish_bronze
 from airside.models import build
 from airside.models.staging import stg_flights
 from airside.plans import elt
@@ -94,7 +94,9 @@ def live(args: argparse.Namespace) -> None:
 
 def build_models(args: argparse.Namespace) -> None:
     """Build all models, or the selected ones, from stored bronze."""
-    build.describe_models(build.build_models(_warehouse(args), args.select)).show()
+    warehouse = _warehouse(args)
+    build.build_models(warehouse, args.select)
+    build.describe_models(warehouse, args.select).show()
 
 
 def check(args: argparse.Namespace) -> int:

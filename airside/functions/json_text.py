@@ -25,7 +25,7 @@ def is_json_object(text: Column) -> Column:
     pair = parse_json(
         F.concat(F.lit("["), text, F.lit(',{"_end":"reached"}]')), "array<struct<_end: string>>"
     )
-    complete = pair["_end"] == F.array(F.lit(None), F.lit("reached"))
+    complete = F.slice(pair["_end"], 2, 2) == F.array(F.lit("reached"))
     return F.coalesce(text.rlike(r"^\s*\{") & complete, F.lit(False))
 
 

@@ -71,11 +71,11 @@ def load_bronze(
     be repeated without adding rows. With ``out_of_order``, a batch does not replace rows of the
     same or a higher batch, so the result is the same in whatever order loads are made.
     """
-    table = warehouse.bronze
-    winners = winning_batches(incoming.records, incoming.verdicts, key)
+    table, keep = warehouse.bronze, incoming.scratch.keep
+    winners = keep(winning_batches(incoming.records, incoming.verdicts, key))
     if out_of_order and table.exists():
-        winners = _newer_than_stored(winners, table.read(), key)
-    survivors = surviving_records(incoming.records, incoming.scratch.keep(winners))
+        winners = keep(_newer_than_stored(winners, table.read(), key))
+    survivors = surviving_records(incoming.records, winners)
     if incoming.may_hold_copies:
         survivors = survivors.distinct()
 
@@ -89,16 +89,15 @@ def load_bronze(
 
 
 def _newer_than_stored(winners: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    loaded = stored.where("batch_id IS NOT NULL")
-    newest = loaded.groupBy(*key).agg(F.max("batch_id").alias("stored_batch"))
-    compared = attach(winners, newest, key)
-    return compared.where("stored_batch IS NULL OR stored_batch < batch_id").drop("stored_batch")
+    loaded = stored.where("batch_id IS NOT NULL").selectExpr(*key, "batch_id AS stored_batch")
+    outdated = attach(loaded, winners, key, "inner").where("batch_id <= stored_batch")
+    return attach(winners, outdated.select(*key).distinct(), key, "left_anti")
 
 
-def publish_bronze(warehouse: Warehouse) -> DataFrame:
+def publish_bronze(warehouse: Warehouse) -> None:
     """Publish the 45 bronze columns of the current table as ``bronze.flights``."""
     statement = f"SELECT {', '.join(BRONZE_COLUMNS)} FROM ({warehouse.bronze.select_statement()})"
-    return warehouse.publish("bronze", "flights", statement)
+    warehouse.publish("bronze", "flights", statement)
 
 
 def query_bronze(bronze: DataFrame, statement: str) -> DataFrame:

@@ -38,7 +38,8 @@ def cluster_airports(reports: DataFrame, clusters: int = 4, min_legs: int = 20)
         .agg(F.count("*").alias("departures"), *shares)
         .where(F.col("departures") >= min_legs)
     )
-    if profiles.isEmpty():
+    # K-means needs at least two different points.
+    if not profiles.select(F.min(F.struct(*blocks)) < F.max(F.struct(*blocks))).first()[0]:
         return profiles.selectExpr("dep_iata", "departures", "0 AS cluster", "0D AS distance")
 
     vectors = VectorAssembler(inputCols=list(blocks), outputCol="features").transform(profiles)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from airside.functions.times import utc_now
 from airside.models import marts, staging
+from airside.operators.parallel import run_together
 from airside.sources.inputs import Inputs
+from airside.sources.scratch import scratch_space
 from airside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,78 +47,81 @@ class BronzeSource:
         return cls(inputs.bronze, f"SELECT * FROM parquet.`{inputs.path('bronze_flights')}`")
 
 
-@contextmanager
-def shared_staging(source: BronzeSource, readers: int) -> Iterator[DataFrame]:
-    """The staging rows, cached for the length of the block if several jobs will read them."""
-    rows = staging.stg_flights(source.rows)
-    if readers < 2:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _layer(name: str) -> str:
+    return "staging" if name == STAGING_MODEL else "marts"
 
 
-def publish_staging(warehouse: Warehouse, source: BronzeSource) -> DataFrame:
-    """Define the view ``staging.stg_flights`` and return it."""
+def _publish_staging(warehouse: Warehouse, source: BronzeSource) -> None:
     statement = staging.stg_flights_statement(source.statement, source.rows.columns)
-    return warehouse.publish("staging", STAGING_MODEL, statement)
-
-
-def build_marts(
-    warehouse: Warehouse, staged: DataFrame, names: Sequence[str] = tuple(MARTS)
-) -> dict[str, DataFrame]:
-    """Overwrite and publish the named marts. One that fails does not hold up the others."""
-    built_at = utc_now()
-    published, errors = {}, {}
-    for name in names:
-        try:
-            warehouse.table("marts", name).overwrite(MARTS[name](staged, built_at))
-            published[name] = warehouse.publish_table("marts", name)
-            log.info("Built %s", warehouse.catalog_name("marts", name))
-        except Exception as error:
-            log.exception("Could not build %s", name)
-            errors[name] = error
-    if errors:
-        raise BuildError(f"Could not build {', '.join(errors)}") from next(iter(errors.values()))
-    return published
+    warehouse.publish("staging", STAGING_MODEL, statement)
 
 
 def build_models(
-    warehouse: Warehouse, select: Sequence[str] = MODELS, source: BronzeSource | None = None
-) -> dict[str, DataFrame]:
-    """Build the selected models, by default from the warehouse's bronze, and return them."""
+    warehouse: Warehouse,
+    select: Sequence[str] = MODELS,
+    source: BronzeSource | None = None,
+    check: Callable[[DataFrame], object] | None = None,
+) -> None:
+    """Build and publish the selected models, by default from the warehouse's bronze table.
+
+    The marts depend only on staging, so it is computed once and they are built side by side, along
+    with ``check``, which is given the staging rows. One that fails does not hold up the others.
+    """
     if unknown := sorted(set(select) - set(MODELS)):
         raise ValueError(f"Unknown models {unknown}; choose from {list(MODELS)}")
     source = source or BronzeSource.of_warehouse(warehouse)
-    published = {}
-    if STAGING_MODEL in select:
-        published[STAGING_MODEL] = publish_staging(warehouse, source)
-    names = [name for name in MARTS if name in select]
-    with shared_staging(source, readers=len(names)) as staged:
-        return published | build_marts(warehouse, staged, names)
+    built_at = utc_now()
+
+    def build(name: str, staged: DataFrame) -> None:
+        if name == STAGING_MODEL:
+            _publish_staging(warehouse, source)
+        else:
+            warehouse.table("marts", name).overwrite(MARTS[name](staged, built_at))
+            warehouse.publish_table("marts", name)
+        log.info("Built %s", warehouse.catalog_name(_layer(name), name))
+
+    jobs = {name: partial(build, name) for name in select} | ({"tests": check} if check else {})
+    with scratch_space(warehouse.spark) as scratch:
+        rows = staging.stg_flights(source.rows)
+        if len(jobs.keys() - {STAGING_MODEL}) > 1:
+            rows = scratch.keep(rows)
+        results = run_together(warehouse.spark, *(partial(job, rows) for job in jobs.values()))
+
+    errors = {
+        name: error
+        for name, result in zip(jobs, results, strict=True)
+        if (error := result.exception())
+    }
+    for name, error in errors.items():
+        log.error("Could not build %s", name, exc_info=error)
+    if errors:
+        raise BuildError(f"Could not build {', '.join(errors)}") from next(iter(errors.values()))
 
 
 def publish_stored_models(warehouse: Warehouse) -> None:
     """Publish staging and the marts built earlier, for a session that has no metastore."""
-    publish_staging(warehouse, BronzeSource.of_warehouse(warehouse))
+    _publish_staging(warehouse, BronzeSource.of_warehouse(warehouse))
     for name in MARTS:
         if warehouse.table("marts", name).exists():
             warehouse.publish_table("marts", name)
 
 
-def describe_models(published: dict[str, DataFrame]) -> DataFrame:
+def read_model(warehouse: Warehouse, name: str) -> DataFrame:
+    """A model as it is published in the catalog."""
+    return warehouse.published(_layer(name), name)
+
+
+def describe_models(warehouse: Warehouse, names: Sequence[str] = MODELS) -> DataFrame:
     """The layer, kind and size of each published model."""
 
-    def describe(name: str, rows: DataFrame) -> DataFrame:
-        layer, kind = ("staging", "view") if name == STAGING_MODEL else ("marts", "table")
+    def describe(name: str) -> DataFrame:
+        rows = read_model(warehouse, name)
         return rows.selectExpr(
             f"'{name}' AS model",
-            f"'{layer}' AS layer",
-            f"'{kind}' AS materialized",
+            f"'{_layer(name)}' AS layer",
+            f"'{'table' if name in MARTS else 'view'}' AS materialized",
             "count(*) AS row_count",
             f"{len(rows.columns)} AS column_count",
         )
 
-    return reduce(DataFrame.union, (describe(name, rows) for name, rows in published.items()))
+    return reduce(DataFrame.union, map(describe, names))

@@ -39,21 +39,16 @@ def leg_histories(reports: DataFrame, *columns: str) -> OrderedGroups:
 
 def fct_flight_legs(reports: DataFrame) -> DataFrame:
     """One fact row per leg: its last known state, and when and how often it was reported."""
-    state = {
-        **{
-            name: F.col(name) for name in ("airline_iata", "dep_iata", "arr_iata", "flight_status")
-        },
+    derived = {
         "is_codeshare": ~is_operated(),
         "scheduled_hours": hours_between("dep_scheduled", "arr_scheduled"),
         "departure_delay": departure_delay(),
         "arrival_delay": arrival_delay(),
     }
+    state = ["airline_iata", "dep_iata", "arr_iata", "flight_status", *derived]
     return (
-        leg_reports(reports)
-        .withColumns(state)
-        .select(*LEG, *REPORT_ORDER, *state)
-        .distinct()
-        .groupBy(*LEG)
+        leg_histories(reports.withColumns(derived), *state)
+        .rows.groupBy(*LEG)
         .agg(
             F.max_by(F.struct(*state), F.struct(*REPORT_ORDER)).alias("last"),
             F.count("*").alias("reports"),

@@ -12,9 +12,14 @@ from airside.sources.scratch import materialize, scratch_space
 from airside.sources.warehouse import Warehouse
 
 
-def _build(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    source = build.BronzeSource.of_inputs(Inputs(spark, data_dir))
-    return build.build_models(Warehouse.trial(spark), names, source)
+def _build(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    warehouse = Warehouse.trial(spark)
+    build.build_models(warehouse, names, build.BronzeSource.of_inputs(Inputs(spark, data_dir)))
+    return warehouse
+
+
+def _model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return build.read_model(_build(spark, data_dir, name), name)
 
 
 def _upsert_records(warehouse: Warehouse, inputs: Inputs) -> Load:
@@ -30,22 +35,22 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the staging view: the latest valid bronze row of each flight."""
-    return _build(spark, data_dir, "stg_flights")["stg_flights"]
+    return _model(spark, data_dir, "stg_flights")
 
 
 def fct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the fact table: each flight's key, duration, delays and status label."""
-    return _build(spark, data_dir, "fct_flights")["fct_flights"]
+    return _model(spark, data_dir, "fct_flights")
 
 
 def dim_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the airline dimension: one id, ICAO code and name per IATA code."""
-    return _build(spark, data_dir, "dim_airlines")["dim_airlines"]
+    return _model(spark, data_dir, "dim_airlines")
 
 
 def dim_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the airport dimension, airports seen in both roles first."""
-    return marts.by_appearance(_build(spark, data_dir, "dim_airports")["dim_airports"])
+    return marts.by_appearance(_model(spark, data_dir, "dim_airports"))
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,7 +169,9 @@ def order_groups(
     )
     piece = F.struct(_SLICE, *key)
     ends = sliced.groupBy(_SLICE).agg(F.array(F.min(piece), F.max(piece)).alias("ends"))
-    return OrderedGroups(sliced, key, order, cut_groups=ends.select(F.inline("ends")))
+    # One task per slice; hashing the slices would now and then give a task several full ones.
+    spread = sliced.repartitionById(partitions, _SLICE)
+    return OrderedGroups(spread, key, order, cut_groups=ends.select(F.inline("ends")))
 
 
 def _has_hot_group(census: DataFrame, partitions: int) -> bool:

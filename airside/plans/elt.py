@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from airside.ingest.bronze import create_bronze, load_bronze, publish_bronze
 from airside.ingest.incoming import from_responses
 from airside.ingest.run_log import load_marker, polls_after, save_marker
 from airside.models import build
+from airside.operators.parallel import run_together
 from airside.quality.model_tests import run_staging_tests
 from airside.sources.client import FeedOptions, Transport, over_http
 from airside.sources.feed import request_polls
@@ -29,20 +31,16 @@ class Markers:
     new: datetime | None
 
 
-def finish_run(warehouse: Warehouse, loaded_until: datetime | None) -> DataFrame:
-    """Rebuild the models from bronze, test them, save the marker and return the fact table.
+def finish_run(warehouse: Warehouse, loaded_until: datetime | None) -> None:
+    """Publish bronze, rebuild the models from it, test them and save the marker.
 
     A failed test only warns. A failed build raises, so the marker stays where it was.
     """
-    source = build.BronzeSource.of_warehouse(warehouse)
-    publish_bronze(warehouse)
-    build.publish_staging(warehouse, source)
-    with build.shared_staging(source, readers=len(build.MARTS) + 1) as staged:
-        published = build.build_marts(warehouse, staged)
-        run_staging_tests(warehouse, staged)
+    models = partial(build.build_models, warehouse, check=partial(run_staging_tests, warehouse))
+    for job in run_together(warehouse.spark, partial(publish_bronze, warehouse), models):
+        job.result()
     if loaded_until:
         save_marker(warehouse, loaded_until)
-    return published["fct_flights"]
 
 
 def run(
@@ -63,7 +61,8 @@ def run(
             return None
         create_bronze(warehouse, initial_bronze)
         load_bronze(warehouse, incoming)
-    return finish_run(warehouse, incoming.last_retrieved_at)
+    finish_run(warehouse, incoming.last_retrieved_at)
+    return build.read_model(warehouse, "fct_flights")
 
 
 def resume(responses: DataFrame, warehouse: Warehouse) -> Markers:

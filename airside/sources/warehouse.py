@@ -46,19 +46,18 @@ class Warehouse:
     def catalog_name(self, layer: str, name: str) -> str:
         return f"{self._schema_prefix}{layer}.{name}"
 
-    def publish(self, layer: str, name: str, statement: str) -> DataFrame:
-        """Define a catalog view by a SELECT statement and return the view.
-
-        With a metastore, other sessions and tools see the view too.
-        """
-        view = self.catalog_name(layer, name)
+    def publish(self, layer: str, name: str, statement: str) -> None:
+        """Define a catalog view by a SELECT. With a metastore, other sessions and tools see it."""
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self._schema_prefix}{layer} LOCATION {{folder}}",
             folder=f"{self.root}/{layer}",
         )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement}")
-        return self.spark.table(view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(layer, name)} AS {statement}")
 
-    def publish_table(self, layer: str, name: str) -> DataFrame:
+    def publish_table(self, layer: str, name: str) -> None:
         """Point a stored table's catalog name at its current rows."""
-        return self.publish(layer, name, self.table(layer, name).select_statement())
+        self.publish(layer, name, self.table(layer, name).select_statement())
+
+    def published(self, layer: str, name: str) -> DataFrame:
+        """What SQL sees under the name."""
+        return self.spark.table(self.catalog_name(layer, name))

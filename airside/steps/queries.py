@@ -167,7 +167,9 @@ def check_bronze_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog view through which SQL sees a warehouse's bronze table."""
-    return bronze.publish_bronze(_with_bronze(spark, data_dir))
+    warehouse = _with_bronze(spark, data_dir)
+    bronze.publish_bronze(warehouse)
+    return warehouse.published("bronze", "flights")
 
 
 def parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +217,8 @@ def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging stored and published as a table, for a session that reads it many times."""
     warehouse = Warehouse.trial(spark)
     warehouse.table("staging", "stored_flights").overwrite(_staged(spark, data_dir))
-    return warehouse.publish_table("staging", "stored_flights")
+    warehouse.publish_table("staging", "stored_flights")
+    return warehouse.published("staging", "stored_flights")
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airside.sources import files
-from airside.sources.scratch import Scratch, scratch_space
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,15 +26,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """One micro-batch: its rows, its number and scratch space that lasts while it is handled."""
-
-    rows: DataFrame
-    number: int
-    scratch: Scratch
-
-
 def arriving(
     spark: SparkSession, path: str, schema: StructType, files_per_delivery: int = 10_000
 ) -> DataFrame:
@@ -67,26 +56,18 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 def start(
     stream: DataFrame,
     checkpoint: str,
-    handle: Callable[[Delivery], object],
+    handle: Callable[[DataFrame, int], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start calling ``handle`` with the new or changed rows of each delivery.
+    """Start calling ``handle`` with each delivery's new or changed rows and its number.
 
     With ``every``, such as ``"1 minute"``, the job keeps running; without, it stops when the files
     that are there have been handled. After a stop, the unfinished delivery comes again.
     """
-    spark = stream.sparkSession
-
-    def on_batch(rows: DataFrame, number: int) -> None:
-        # Writing the rows evaluates the stream's state exactly once, and hands them to the main
-        # session, in which adaptive execution is on.
-        with scratch_space(spark) as scratch:
-            handle(Delivery(scratch.keep(rows), number, scratch))
-
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
-        return writer.foreachBatch(on_batch).start()
+    with _state_defaults(stream.sparkSession):
+        return writer.foreachBatch(handle).start()
 
 
 @contextmanager

@@ -21,29 +21,37 @@ from airside.models.airports import in_departure_regions
 from airside.models.legs import LEG, REPORT_ORDER, leg_reports
 from airside.models.staging import valid_rows
 from airside.operators.keyed import attach
+from airside.sources.scratch import Scratch, scratch_space
 from airside.sources.tables import Table, no_rows
 from airside.sources.warehouse import Warehouse
 from airside.streaming import deliveries
-from airside.streaming.deliveries import Delivery, first_sightings
+from airside.streaming.deliveries import first_sightings
+
+
+@dataclass(frozen=True)
+class Totals:
+    """How new reports become table rows, and how several rows for one key are folded together."""
+
+    summarize: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A table in the ``live`` layer and the stream of changes that feeds it.
 
-    The rows of a delivery pass through ``summarize``. If there is a ``combine``, it then folds
-    them together with the stored rows of their keys. The result replaces those keys' rows, or is
-    appended if the table has no key.
+    A delivery's rows replace the stored rows of their keys, or are appended if there is no key.
+    With ``totals``, they are first summarized and combined with those stored rows.
     """
 
     name: str
     changes: DataFrame
     key: Sequence[str] = ()
-    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    totals: Totals | None = None
 
     def table(self, warehouse: Warehouse) -> Table:
-        layout = self.summarize(no_rows(warehouse.spark, self.changes.schema)).schema
+        rows = no_rows(warehouse.spark, self.changes.schema)
+        layout = (self.totals.summarize(rows) if self.totals else rows).schema
         return warehouse.table("live", self.name, layout)
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -55,20 +63,30 @@ class LiveTable:
         """
         table = self.table(warehouse)
 
-        def store(delivery: Delivery) -> None:
-            if delivery.number == table.last_delivery():
-                return
-            rows = self.summarize(delivery.rows)
-            if self.combine and table.exists():
-                touched = attach(table.read(), rows.select(*self.key), self.key, "left_semi")
-                rows = self.combine(rows.unionByName(touched))
-            if self.key:
-                table.upsert(rows, self.key, delivery.number)
+        def store(rows: DataFrame, delivery: int) -> None:
+            if delivery == table.last_delivery():
+                # The table has these rows, but the stream's state advances only if they are read.
+                rows.write.format("noop").mode("append").save()
+            elif self.totals:
+                with scratch_space(warehouse.spark) as scratch:
+                    table.upsert(self._new_totals(rows, table, scratch), self.key, delivery)
+            elif self.key:
+                table.upsert(rows, self.key, delivery)
             else:
-                table.append(rows, delivery.number)
+                table.append(rows, delivery)
 
         return deliveries.start(self.changes, f"{table.path}/_checkpoint", store, every)
 
+    def _new_totals(self, rows: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
+        # Writing the rows evaluates the stream's state exactly once, and hands them to the main
+        # session, in which adaptive execution is on.
+        added = self.totals.summarize(scratch.keep(rows))
+        if not table.exists():
+            return added
+        added = scratch.keep(added)
+        touched = attach(table.read(), added.select(*self.key), self.key, "left_semi")
+        return self.totals.combine(added.unionByName(touched))
+
     def catch_up(self, warehouse: Warehouse) -> DataFrame:
         """Handle everything that has arrived, then return the stored table."""
         self.start(warehouse).awaitTermination()
@@ -187,7 +205,7 @@ def regional_windows(reports: DataFrame, regions: DataFrame, hours: int = 3) ->
             windowed.selectExpr("*", "span.start AS window_start", "span.end AS window_end")
         )
 
-    return LiveTable("regional_windows", changes, key, summarize, add_up)
+    return LiveTable("regional_windows", changes, key, Totals(summarize, add_up))
 
 
 def with_mean_delay(windows: DataFrame) -> DataFrame:
@@ -239,4 +257,5 @@ def tracking_sessions(reports: DataFrame, silence: timedelta = timedelta(hours=6
         block = F.window("session_start", f"{silence // timedelta(microseconds=1)} microseconds")
         return join_spans(total(instants, block))
 
-    return LiveTable("tracking_sessions", first_sightings(tracked), [aircraft], summarize, join_spans)
+    totals = Totals(summarize, join_spans)
+    return LiveTable("tracking_sessions", first_sightings(tracked), [aircraft], totals)

@@ -6,21 +6,25 @@ not, and a delivery that was stopped halfway can simply be handled again from it
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airside.ingest.bronze import load_bronze
-from airside.ingest.incoming import Incoming, from_responses
+from airside.ingest.incoming import from_responses
 from airside.plans.elt import finish_run
+from airside.sources.scratch import scratch_space
 from airside.sources.warehouse import Warehouse
 from airside.streaming import deliveries
-from airside.streaming.deliveries import Delivery
 
 
-def _load(warehouse: Warehouse, delivery: Delivery) -> Incoming:
-    incoming = from_responses(delivery.rows, delivery.scratch)
-    load_bronze(warehouse, incoming, out_of_order=True)
-    return incoming
+def _load(warehouse: Warehouse, delivered: DataFrame) -> datetime | None:
+    """Load one delivery and return the time of its latest poll."""
+    with scratch_space(warehouse.spark) as scratch:
+        incoming = from_responses(delivered, scratch)
+        load_bronze(warehouse, incoming, out_of_order=True)
+    return incoming.last_retrieved_at
 
 
 def start_ingest(
@@ -28,7 +32,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Validate each delivery's polls and upsert them into bronze."""
     checkpoint = warehouse.path("runs", "ingest_checkpoint")
-    return deliveries.start(responses, checkpoint, lambda each: _load(warehouse, each), every)
+    return deliveries.start(responses, checkpoint, lambda rows, _: _load(warehouse, rows), every)
 
 
 def start_elt(
@@ -36,8 +40,8 @@ def start_elt(
 ) -> StreamingQuery:
     """After each delivery's upsert, also rebuild the models, test them and save the marker."""
 
-    def load_and_build(delivery: Delivery) -> None:
-        finish_run(warehouse, _load(warehouse, delivery).last_retrieved_at)
+    def load_and_build(delivered: DataFrame, number: int) -> None:
+        finish_run(warehouse, _load(warehouse, delivered))
 
     checkpoint = warehouse.path("runs", "elt_checkpoint")
     return deliveries.start(responses, checkpoint, load_and_build, every)
