@@ -20,7 +20,7 @@ def departure_boards(reports: DataFrame) -> DataFrame:
         latest_legs(known)
         .where("dep_iata IS NOT NULL")
         .select(
-            *(*LEG, *board, "arr_iata", "dep_gate", "dep_estimated", "flight_status"),
+            *LEG, *board, "arr_iata", "dep_gate", "dep_estimated", "flight_status",
             F.col("data_retrieved_at").alias("known_at"),
         ),
         board,
@@ -28,8 +28,8 @@ def departure_boards(reports: DataFrame) -> DataFrame:
         census=known.select(*board).dropna(),
     ).scan(listed_above=rows_before())
     return boards.rows.selectExpr(
-        *(*LEG, *board, "int(listed_above + 1) AS board_position"),
-        *("arr_iata", "dep_gate", "dep_estimated", "flight_status", "known_at"),
+        *LEG, *board, "int(listed_above + 1) AS board_position",
+        "arr_iata", "dep_gate", "dep_estimated", "flight_status", "known_at",
     )
 
 
@@ -39,7 +39,7 @@ def gate_changes(reports: DataFrame) -> DataFrame:
         before=previous("dep_gate")
     )
     return history.rows.where("dep_gate != before.dep_gate").select(
-        *("report_id", *LEG, "dep_iata"),
+        "report_id", *LEG, "dep_iata",
         F.col("before.dep_gate").alias("old_gate"),
         F.col("dep_gate").alias("new_gate"),
         minutes_between("data_retrieved_at", "dep_scheduled").alias("notice_minutes"),

@@ -30,8 +30,8 @@ def star_report(fact: DataFrame, airlines: DataFrame, airports: DataFrame) -> Da
         totals.join(airlines.select("airline_iata", "airline_name"), "airline_iata", "left")
         .join(airport_names, "departure_airport_iata", "left")
         .select(
-            *("airline_iata", "departure_airport_iata", "airline_name", "airport_name"),
-            *("flights", "cancelled", "avg_departure_delay", "avg_arrival_delay"),
+            "airline_iata", "departure_airport_iata", "airline_name", "airport_name",
+            "flights", "cancelled", "avg_departure_delay", "avg_arrival_delay",
         )
     )
 
@@ -73,7 +73,7 @@ def regional_flights(bronze: DataFrame, airports: Sequence[str] = HOME_AIRPORTS)
         .select(
             "flight_id",
             direction.alias("direction"),
-            *("airline_iata", "dep_iata", "arr_iata", "dep_scheduled", "flight_status"),
+            "airline_iata", "dep_iata", "arr_iata", "dep_scheduled", "flight_status",
             departure_delay().alias("departure_delay"),
             arrival_delay().alias("arrival_delay"),
         )

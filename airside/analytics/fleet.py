@@ -49,7 +49,7 @@ def turnarounds(reports: DataFrame, longest: timedelta = _DAY) -> DataFrame:
     return rotations.rows.where(
         F.expr("inbound.arr_iata = dep_iata") & planned.between(0, longest.total_seconds())
     ).select(
-        *(*LEG, AIRCRAFT, "dep_iata"),
+        *LEG, AIRCRAFT, "dep_iata",
         F.col("inbound.flight_iata").alias("inbound_flight_iata"),
         in_minutes(planned).alias("planned_ground_minutes"),
         minutes_between("inbound.arr_actual", "dep_actual").alias("actual_ground_minutes"),
@@ -113,7 +113,7 @@ def delay_chains(reports: DataFrame, longest_stop: timedelta = timedelta(hours=6
         .scan(earlier_root=max_before("own_root"))
     )
     return rotations.rows.withColumn("root", F.coalesce("own_root", "earlier_root")).select(
-        *(*LEG, AIRCRAFT),
+        *LEG, AIRCRAFT,
         F.col("root.flight_iata").alias("root_flight_iata"),
         F.col("root.dep_scheduled").alias("root_dep_scheduled"),
         F.expr("int(position - root.position) AS depth"),

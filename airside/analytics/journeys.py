@@ -13,7 +13,7 @@ from airside.functions.flights import HOME_AIRPORTS, has_status, is_operated
 from airside.functions.times import duration, start_of_day
 from airside.models.legs import LEG, latest_legs
 from airside.operators.graphs import least_costs, page_rank
-from airside.operators.keyed import attach, first_per_key
+from airside.operators.keyed import first_per_key
 from airside.operators.ordered import order_groups, sum_before
 from airside.sources.scratch import materialize, scratch_space
 
@@ -53,7 +53,7 @@ def connection_options(
         .dropna(subset=["airport", "instant"])
         .where("NOT own OR airline_iata IS NOT NULL")
         .selectExpr(
-            *(*LEG, "landed", "event", "airport", "instant"),
+            *LEG, "landed", "event", "airport", "instant",
             "if(own, airline_iata, NULL) AS airline",
             "int(event = 'leaves') AS departs",
         ),

@@ -144,7 +144,7 @@ def delay_outliers(reports: DataFrame, min_legs: int = 10, spreads: int = 3) ->
         routes.scan(**quartiles)
         .rows.where(f"greatest(delay - q3, q1 - delay) > {spreads} * (q3 - q1)")
         .select(
-            *(*LEG, *ROUTE, in_minutes("delay").alias("arrival_delay"), "route_legs"),
+            *LEG, *ROUTE, in_minutes("delay").alias("arrival_delay"), "route_legs",
             *(in_minutes(name).alias(name) for name in quartiles),
         )
     )

@@ -1,7 +1,8 @@
 -- uses: regional_legs
 WITH cells AS (
     SELECT region_name, report_id,
-           unnest(['arrival_delay', 'departure_delay', 'departure_hour', 'scheduled_hours']) AS name,
+           unnest(['arrival_delay', 'departure_delay', 'departure_hour', 'scheduled_hours'])
+               AS name,
            unnest([arrival_delay, departure_delay, hour(dep_scheduled), scheduled_hours]) AS x
     FROM regional_legs
 )

@@ -1,7 +1,8 @@
 -- uses: latest_legs
 SELECT dep_iata, arr_iata, count(*) AS legs, avg(planned) AS avg_scheduled_minutes,
        quantile_cont(flown, 0.5) AS median_actual_minutes,
-       quantile_cont(flown, 0.9) AS p90_actual_minutes, count(*) FILTER (flown > planned) AS overruns
+       quantile_cont(flown, 0.9) AS p90_actual_minutes,
+       count(*) FILTER (flown > planned) AS overruns
 FROM (
     SELECT *, date_diff('microsecond', dep_scheduled, arr_scheduled) / 6e7 AS planned,
            date_diff('microsecond', dep_actual, arr_actual) / 6e7 AS flown

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from airside.catalog import all_queries
+from airside.ingest.batches import LENIENT, STRICT
 from airside.ingest.bronze import export_bronze, publish_bronze
 from airside.models import build
 from airside.models.staging import stg_flights
@@ -53,13 +54,15 @@ def run(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     read = warehouse.spark.read
     initial = read.schema(BRONZE_SCHEMA).parquet(args.initial) if args.initial else None
-    elt.run(read.schema(RESPONSES_SCHEMA).parquet(args.responses), warehouse, initial)
+    responses = read.schema(RESPONSES_SCHEMA).parquet(args.responses)
+    elt.run(responses, warehouse, initial, rules=args.rules)
 
 
 def resume(args: argparse.Namespace) -> None:
     """Load only the saved responses that came after the run marker."""
     warehouse = _warehouse(args)
-    elt.resume(warehouse.spark.read.schema(RESPONSES_SCHEMA).parquet(args.responses), warehouse)
+    responses = warehouse.spark.read.schema(RESPONSES_SCHEMA).parquet(args.responses)
+    elt.resume(responses, warehouse, args.rules)
 
 
 def poll(args: argparse.Namespace) -> int:
@@ -69,7 +72,7 @@ def poll(args: argparse.Namespace) -> int:
     options = FeedOptions(args.endpoint, key, args.limit, args.timeout)
     warehouse = _warehouse(args)
     landed = elt.land_responses(poll_now(warehouse.spark), warehouse, options)
-    elt.run(landed, warehouse, limit=options.limit)
+    elt.run(landed, warehouse, limit=options.limit, rules=args.rules)
     return int(landed.where("http_status = 200").isEmpty())
 
 
@@ -121,6 +124,13 @@ def export(args: argparse.Namespace) -> None:
     print(export_bronze(build.BronzeSource.of_warehouse(_warehouse(args)).rows, args.folder))
 
 
+def compact(args: argparse.Namespace) -> None:
+    """Rewrite a table as one folder, and print the folders that it no longer needs."""
+    table = _warehouse(args).table(args.layer, args.table)
+    table.compact()
+    print(*table.obsolete_folders(), sep="\n")
+
+
 def query(args: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
     _deliver(all_queries()[args.name](build_session(), args.data), args)
@@ -168,6 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("test", check).add_argument("--strict", action="store_true")
     command("export", export).add_argument("folder", type=_location)
+    compacting = command("compact", compact)
+    compacting.add_argument("layer")
+    compacting.add_argument("table")
     asking, querying = command("sql", sql), command("query", query, warehouse=False)
     asking.add_argument("statement")
     querying.add_argument("name", choices=all_queries(), metavar="name")
@@ -176,6 +189,15 @@ def _parser() -> argparse.ArgumentParser:
 
     for each in (running, resuming, streaming):
         each.add_argument("--responses", required=True, type=_location)
+    for each in (running, resuming, polling):
+        each.add_argument(
+            "--lenient",
+            dest="rules",
+            action="store_const",
+            const=LENIENT,
+            default=STRICT,
+            help="store bad values as null and keep flights that have only an ICAO code",
+        )
     for each in (streaming, keeping):
         each.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     for each in (asking, querying):

@@ -27,7 +27,7 @@ def _gather(text: str, relations: dict[str, str]) -> None:
             relations.setdefault(alias or name, _text(name))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The named statement with all that it uses, ready to run on views of the input tables."""
     relations: dict[str, str] = {}
     _gather(_text(name), relations)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.ingest.batches import accepted_records, assign_flight_ids
+from airside.ingest.batches import LoadRules, accepted_records, as_candidates, assign_flight_ids
 from airside.ingest.flatten import TARGET_TYPES, is_unconvertible, unnest, with_conversions
 from airside.ingest.incoming import flat_records, judge_copied_records
 from airside.operators.keyed import attach
@@ -27,8 +27,8 @@ def flight_id_assignments(records: DataFrame) -> DataFrame:
 def constraint_check(records: DataFrame) -> DataFrame:
     """Each batch against bronze's constraints: a flight id, and no operation listed twice."""
     # Conversion faults play no part here, so only the two scheduled times need converting.
-    flat = flat_records(records).withColumn("unconvertible", F.lit(0))
-    return judge_copied_records(flat).selectExpr(
+    candidates = as_candidates(flat_records(records), LoadRules(null_bad_values=True))
+    return judge_copied_records(candidates).selectExpr(
         "batch_id",
         "records",
         "records - keyed_records AS null_flight_ids",
@@ -66,11 +66,11 @@ def unconvertible_values(records: DataFrame) -> DataFrame:
 
 def first_replacements(records: DataFrame) -> DataFrame:
     """For each flight id that a load would write, its first accepted batch and that one's time."""
-    flat = flat_records(records)
+    candidates = as_candidates(flat_records(records))
     # The complement reverses the order of batch ids, so one maximum picks batch and time together.
     first = F.expr("max(struct(~batch_id AS reversed_id, data_retrieved_at))")
     return (
-        accepted_records(flat, judge_copied_records(flat))
+        accepted_records(candidates, judge_copied_records(candidates))
         .groupBy("flight_id")
         .agg(first.alias("first"))
         .selectExpr(

@@ -7,6 +7,7 @@ batches in one job, using aggregates and joins only, so a batch of any size is s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,37 @@ FLIGHT_KEY = ("flight_id",)
 OPERATION_KEY = ("flight_id", "dep_scheduled", "arr_scheduled")
 
 
-def _with_own_key(records: DataFrame) -> DataFrame:
-    """The best code that each record has. It counts only if the batch uses the same source."""
+@dataclass(frozen=True)
+class LoadRules:
+    """How forgiving a load is. By default it is strict.
+
+    ``null_bad_values`` stores an unconvertible value as null instead of rejecting its batch.
+    ``icao_per_record`` keys any record without an IATA code by its ICAO code, even in a batch
+    whose other records have IATA codes.
+    """
+
+    null_bad_values: bool = False
+    icao_per_record: bool = False
+
+
+STRICT = LoadRules()
+LENIENT = LoadRules(null_bad_values=True, icao_per_record=True)
+
+
+def as_candidates(records: DataFrame, rules: LoadRules = STRICT) -> DataFrame:
+    """Add the best ``flight_id`` that each record has, and its ``key_source``.
+
+    The id counts only if the record's batch turns out to use the same source. Judging and choosing
+    records, below, start from these candidates.
+    """
+    if rules.null_bad_values:
+        records = records.withColumn("unconvertible", F.lit(0))
+    best_code = "coalesce(flight_iata, flight_icao)"
+    first_choice = best_code if rules.icao_per_record else "flight_iata"
     return records.selectExpr(
         "*",
-        "coalesce(flight_iata, flight_icao) AS flight_id",
-        "if(flight_iata IS NULL, 'icao', 'iata') AS key_source",
+        f"{best_code} AS flight_id",
+        f"if({first_choice} IS NULL, 'icao', 'iata') AS key_source",
     )
 
 
@@ -43,7 +69,7 @@ def assign_flight_ids(records: DataFrame, batches: DataFrame | None = None) -> D
     )
 
 
-def judge_batches(records: DataFrame, per_batch: Sequence[str] = ()) -> DataFrame:
+def judge_batches(candidates: DataFrame, per_batch: Sequence[str] = ()) -> DataFrame:
     """One verdict per batch of distinct records, keeping its ``per_batch`` columns.
 
     A batch is ``accepted`` unless a keyed record has an unconvertible value or two keyed records
@@ -59,14 +85,10 @@ def judge_batches(records: DataFrame, per_batch: Sequence[str] = ()) -> DataFram
         "conflicting_records": f"if({repeated}, size, 0)",
     }
     by_iata = "bool_or(key_source = 'iata')"
-    operations = (
-        _with_own_key(records)
-        .groupBy("batch_id", *per_batch, "key_source", *OPERATION_KEY)
-        .agg(
-            F.count("record_seq").alias("size"),
-            F.sum("unconvertible").alias("unconvertible"),
-            F.max("data_retrieved_at").alias("retrieved_at"),
-        )
+    operations = candidates.groupBy("batch_id", *per_batch, "key_source", *OPERATION_KEY).agg(
+        F.count("record_seq").alias("size"),
+        F.sum("unconvertible").alias("unconvertible"),
+        F.max("data_retrieved_at").alias("retrieved_at"),
     )
     verdicts = operations.groupBy("batch_id", *per_batch).agg(
         F.max("retrieved_at").alias("retrieved_at"),
@@ -83,18 +105,18 @@ def judge_batches(records: DataFrame, per_batch: Sequence[str] = ()) -> DataFram
     return verdicts.withColumn("accepted", F.expr("unconvertible_values + repeated_triples = 0"))
 
 
-def accepted_records(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The keyed records of the accepted batches, with their ``flight_id``."""
+def accepted_records(candidates: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The keyed records of the accepted batches."""
     accepted = verdicts.where("accepted").select("batch_id", "key_source")
-    keyed = _with_own_key(records).where("flight_id IS NOT NULL")
+    keyed = candidates.where("flight_id IS NOT NULL")
     return attach(keyed, accepted, accepted.columns, "left_semi")
 
 
-def winning_batches(records: DataFrame, verdicts: DataFrame, key: Sequence[str]) -> DataFrame:
+def winning_batches(candidates: DataFrame, verdicts: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each key, the highest accepted batch that holds it, with that batch's key source."""
     by_iata = "max_by(key_source = 'iata', batch_id)"
     return (
-        accepted_records(records, verdicts)
+        accepted_records(candidates, verdicts)
         .groupBy(*key)
         .agg(
             F.max("batch_id").alias("batch_id"),
@@ -103,9 +125,9 @@ def winning_batches(records: DataFrame, verdicts: DataFrame, key: Sequence[str])
     )
 
 
-def surviving_records(records: DataFrame, winners: DataFrame) -> DataFrame:
+def surviving_records(candidates: DataFrame, winners: DataFrame) -> DataFrame:
     """The records left after every accepted batch, in turn, has replaced the rows of its keys.
 
     The winners are found from a few narrow columns, so this is the only join of the wide rows.
     """
-    return attach(_with_own_key(records), winners, winners.columns, "left_semi")
+    return attach(candidates, winners, winners.columns, "left_semi")

@@ -72,10 +72,10 @@ def load_bronze(
     same or a higher batch, so the result is the same in whatever order loads are made.
     """
     table, keep = warehouse.bronze, incoming.scratch.keep
-    winners = keep(winning_batches(incoming.records, incoming.verdicts, key))
+    winners = keep(winning_batches(incoming.candidates, incoming.verdicts, key))
     if out_of_order and table.exists():
         winners = keep(_newer_than_stored(winners, table.read(), key))
-    survivors = surviving_records(incoming.records, winners)
+    survivors = surviving_records(incoming.candidates, winners)
     if incoming.may_hold_copies:
         survivors = survivors.distinct()
 

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.ingest.batches import judge_batches
+from airside.ingest.batches import OPERATION_KEY, STRICT, LoadRules, as_candidates, judge_batches
 from airside.ingest.flatten import flatten
 from airside.ingest.responses import parse_records, unpack
 from airside.schemas import RECORD_SCHEMA
@@ -28,9 +28,9 @@ _POLL_AS_BATCH = {
 
 @dataclass(frozen=True)
 class Incoming:
-    """Flat records with one verdict per batch, valid while their scratch space is open."""
+    """Candidate records with one verdict per batch, valid while their scratch space is open."""
 
-    records: DataFrame
+    candidates: DataFrame
     verdicts: DataFrame
     scratch: Scratch
     may_hold_copies: bool
@@ -53,44 +53,46 @@ def flat_records(records: DataFrame) -> DataFrame:
     return flatten(renamed.withColumn("raw_json", as_json))
 
 
-def judge_polls(flat: DataFrame) -> DataFrame:
-    """Verdicts on ``flat_responses``, with each poll's status and failure."""
-    return judge_batches(flat, per_batch=["http_status", "failure"])
+def judge_polls(candidates: DataFrame) -> DataFrame:
+    """Verdicts on candidates from ``flat_responses``, with each poll's status and failure."""
+    return judge_batches(candidates, per_batch=["http_status", "failure"])
 
 
-def judge_copied_records(flat: DataFrame) -> DataFrame:
-    """Verdicts on flat records that may come twice and did not come from a request."""
-    judged = flat.select(
-        *("batch_id", "record_seq", "data_retrieved_at", "unconvertible"),
-        *("flight_iata", "flight_icao", "dep_scheduled", "arr_scheduled"),
+def judge_copied_records(candidates: DataFrame) -> DataFrame:
+    """Verdicts on candidates that may come twice and did not come from a request."""
+    judged = candidates.select(
+        "batch_id", "record_seq", "data_retrieved_at", "unconvertible", "key_source", *OPERATION_KEY
     )
     return judge_batches(judged.distinct()).selectExpr(
         "*", "CAST(NULL AS INT) AS http_status", "CAST(NULL AS STRING) AS failure"
     )
 
 
-def from_responses(responses: DataFrame, scratch: Scratch, limit: int | None = None) -> Incoming:
+def from_responses(
+    responses: DataFrame, scratch: Scratch, limit: int | None = None, rules: LoadRules = STRICT
+) -> Incoming:
     """Prepare raw responses. The JSON is parsed once; later passes read only what they need."""
-    flat = scratch.keep(flat_responses(responses, limit))
-    return _incoming(flat, judge_polls(flat), scratch, may_hold_copies=False)
+    candidates = as_candidates(scratch.keep(flat_responses(responses, limit)), rules)
+    return _incoming(candidates, judge_polls(candidates), scratch, may_hold_copies=False)
 
 
-def from_records(records: DataFrame, scratch: Scratch) -> Incoming:
+def from_records(records: DataFrame, scratch: Scratch, rules: LoadRules = STRICT) -> Incoming:
     """Prepare batches of decoded, still nested records."""
-    flat = flat_records(records)
-    return _incoming(flat, judge_copied_records(flat), scratch, may_hold_copies=True)
+    candidates = as_candidates(flat_records(records), rules)
+    return _incoming(candidates, judge_copied_records(candidates), scratch, may_hold_copies=True)
 
 
-def from_archive(reports: DataFrame, scratch: Scratch) -> Incoming:
+def from_archive(reports: DataFrame, scratch: Scratch, rules: LoadRules = STRICT) -> Incoming:
     """Prepare archived reports, which are flat and typed already and kept no JSON."""
     flat = reports.withColumnRenamed("report_id", "record_seq").selectExpr(
         "*", "0 AS unconvertible", "CAST(NULL AS STRING) AS raw_json"
     )
-    return _incoming(flat, judge_copied_records(flat), scratch, may_hold_copies=True)
+    candidates = as_candidates(flat, rules)
+    return _incoming(candidates, judge_copied_records(candidates), scratch, may_hold_copies=True)
 
 
 def _incoming(
-    flat: DataFrame, verdicts: DataFrame, scratch: Scratch, may_hold_copies: bool
+    candidates: DataFrame, verdicts: DataFrame, scratch: Scratch, may_hold_copies: bool
 ) -> Incoming:
     verdicts = scratch.keep(verdicts)
     totals = verdicts.selectExpr(
@@ -99,4 +101,4 @@ def _incoming(
         "coalesce(sum(records), 0) AS record_count",
         "max(retrieved_at) AS last_retrieved_at",
     ).first()
-    return Incoming(flat, verdicts, scratch, may_hold_copies, **totals.asDict())
+    return Incoming(candidates, verdicts, scratch, may_hold_copies, **totals.asDict())

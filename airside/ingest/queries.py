@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.ingest import audits, incoming, raw_json
-from airside.ingest.batches import FLIGHT_KEY, OPERATION_KEY
+from airside.ingest.batches import (
+    FLIGHT_KEY,
+    LENIENT,
+    OPERATION_KEY,
+    STRICT,
+    LoadRules,
+    as_candidates,
+)
 from airside.ingest.bronze import (
     POLL_LINEAGE,
     create_bronze,
@@ -70,11 +77,13 @@ def ingest_saved_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.bronze.read().selectExpr(*POLL_LINEAGE, *BRONZE_COLUMNS)
 
 
-def _upserted_bronze(spark: SparkSession, data_dir: str, key: Sequence[str]) -> DataFrame:
+def _upserted_bronze(
+    spark: SparkSession, data_dir: str, key: Sequence[str], rules: LoadRules = STRICT
+) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
     create_bronze(warehouse, inputs.bronze)
     with scratch_space(spark) as scratch:
-        load_bronze(warehouse, incoming.from_records(inputs.records, scratch), key)
+        load_bronze(warehouse, incoming.from_records(inputs.records, scratch, rules), key)
     return warehouse.bronze.read()
 
 
@@ -84,13 +93,19 @@ def upsert_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr(*_RECORD_LINEAGE, *BRONZE_COLUMNS)
 
 
+def lenient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert as much as can be saved: bad values become null and ICAO-only flights are kept."""
+    stored = _upserted_bronze(spark, data_dir, FLIGHT_KEY, LENIENT)
+    return stored.selectExpr(*_RECORD_LINEAGE, *BRONZE_COLUMNS)
+
+
 def upsert_by_flight_operation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert on flight and scheduled times, so that today's flight leaves yesterday's in place."""
     return _upserted_bronze(spark, data_dir, OPERATION_KEY).selectExpr(
         *_RECORD_LINEAGE,
         *OPERATION_KEY,
-        *("data_retrieved_at", "dep_iata", "arr_iata", "dep_actual", "arr_actual"),
-        *("dep_delay", "flight_status"),
+        "data_retrieved_at", "dep_iata", "arr_iata", "dep_actual", "arr_actual",
+        "dep_delay", "flight_status",
     )
 
 
@@ -148,11 +163,12 @@ def replaced_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each poll's outcome and record counts, and return the stored log."""
-    verdicts = incoming.judge_polls(incoming.flat_responses(Inputs(spark, data_dir).responses))
+    flat = incoming.flat_responses(Inputs(spark, data_dir).responses)
+    verdicts = incoming.judge_polls(as_candidates(flat))
     stored = log_batches(Warehouse.trial(spark), verdicts).read()
     return stored.selectExpr(
-        *("batch_id AS poll_id", "retrieved_at", "http_status", "outcome"),
-        *("records_fetched", "records_unkeyed", "rows_ingested"),
+        "batch_id AS poll_id", "retrieved_at", "http_status", "outcome",
+        "records_fetched", "records_unkeyed", "rows_ingested",
     )
 
 

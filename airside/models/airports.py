@@ -1,4 +1,4 @@
-"""Airport reference data, learned from the archive or taken from the regional lists."""
+"""Facts about airports, learned from the archive or taken from the regional lists."""
 
 from __future__ import annotations
 

@@ -67,7 +67,7 @@ def _versions(flights: DataFrame, *versions: str) -> DataFrame:
         flights.selectExpr("flight_id", f"inline(array({', '.join(versions)}))")
         .where("version IS NOT NULL")
         .selectExpr(
-            *("flight_id", "version", "state.*", "valid_from"),
+            "flight_id", "version", "state.*", "valid_from",
             "CAST(valid_to AS TIMESTAMP_NTZ) AS valid_to",
             "valid_to IS NULL AS is_current",
         )

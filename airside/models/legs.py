@@ -58,7 +58,7 @@ def fct_flight_legs(reports: DataFrame) -> DataFrame:
         .selectExpr(
             *LEG,
             "to_date(dep_scheduled) AS flight_date",
-            *("last.*", "reports", "first_seen", "last_seen"),
+            "last.*", "reports", "first_seen", "last_seen",
         )
     )
 

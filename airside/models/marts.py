@@ -14,27 +14,27 @@ from airside.operators.keyed import first_per_key
 
 # The columns of the fact table, in order.
 FACT_COLUMNS = (
-    *("flight_key", "flight_id", "flight_identifier"),
-    *("flight_iata", "flight_icao", "flight_number"),
-    *("aircraft_icao", "aircraft_iata", "aircraft_registration", "aircraft_type"),
-    *("airline_id", "airline_name", "airline_iata", "airline_icao"),
-    *("departure_airport_iata", "arrival_airport_iata"),
-    *("departure_scheduled_time", "arrival_scheduled_time", "scheduled_flight_duration_hours"),
-    *("departure_actual_time", "arrival_actual_time"),
-    *("departure_delay_minutes_actual", "arrival_delay_minutes_actual"),
-    *("departure_estimated_time", "arrival_estimated_time"),
-    *("dep_terminal", "dep_gate", "arr_terminal", "arr_gate"),
-    *("flight_status", "flight_status_description"),
+    "flight_key", "flight_id", "flight_identifier",
+    "flight_iata", "flight_icao", "flight_number",
+    "aircraft_icao", "aircraft_iata", "aircraft_registration", "aircraft_type",
+    "airline_id", "airline_name", "airline_iata", "airline_icao",
+    "departure_airport_iata", "arrival_airport_iata",
+    "departure_scheduled_time", "arrival_scheduled_time", "scheduled_flight_duration_hours",
+    "departure_actual_time", "arrival_actual_time",
+    "departure_delay_minutes_actual", "arrival_delay_minutes_actual",
+    "departure_estimated_time", "arrival_estimated_time",
+    "dep_terminal", "dep_gate", "arr_terminal", "arr_gate",
+    "flight_status", "flight_status_description",
     *QUALITY_FLAG_NAMES,
-    *("data_retrieved_at", "record_ingested_at", "fact_table_loaded_at"),
+    "data_retrieved_at", "record_ingested_at", "fact_table_loaded_at",
 )
 
 # The fact columns that show at a glance what a refresh did to a flight.
 FACT_SUMMARY = (
-    *("flight_key", "airline_iata", "departure_airport_iata", "arrival_airport_iata"),
-    *("departure_scheduled_time", "scheduled_flight_duration_hours"),
-    *("departure_delay_minutes_actual", "arrival_delay_minutes_actual"),
-    *("flight_status_description", "data_retrieved_at"),
+    "flight_key", "airline_iata", "departure_airport_iata", "arrival_airport_iata",
+    "departure_scheduled_time", "scheduled_flight_duration_hours",
+    "departure_delay_minutes_actual", "arrival_delay_minutes_actual",
+    "flight_status_description", "data_retrieved_at",
 )
 
 AIRLINE_COLUMNS = ("airline_id", "airline_iata", "airline_icao", "airline_name")

@@ -1,6 +1,6 @@
 -- uses: stg_flights
-SELECT COLUMNS(lambda c: NOT regexp_matches(
-           c, '_airport_(icao|name)$|_(serial|baggage|delay_minutes|timezone|updated_at)$|^ingested')),
+SELECT COLUMNS(lambda c: NOT regexp_matches(c,
+           '_airport_(icao|name)$|_(serial|baggage|delay_minutes|timezone|updated_at)$|^ingested')),
        md5(flight_id || '-'
            || coalesce(departure_scheduled_time::VARCHAR, '_dbt_utils_surrogate_key_null_'))
            AS flight_key,

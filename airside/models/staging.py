@@ -39,13 +39,13 @@ def _flight_end(short: str, end: str, *places: str) -> list[str]:
 
 
 _STAGING_COLUMNS = [
-    *("flight_id", FLIGHT_IDENTIFIER, "flight_iata", "flight_icao", "flight_number"),
+    "flight_id", FLIGHT_IDENTIFIER, "flight_iata", "flight_icao", "flight_number",
     *(f"aircraft_{field}" for field in ("icao", "iata", "registration", "serial", "type")),
     *(f"airline_{field}" for field in ("id", "name", "iata", "icao")),
     *_flight_end("dep", "departure", "terminal", "gate"),
     *_flight_end("arr", "arrival", "terminal", "gate", "baggage"),
-    *("flight_status", "flight_updated AS flight_status_updated_at"),
-    *("data_retrieved_at", "ingested_at"),
+    "flight_status", "flight_updated AS flight_status_updated_at",
+    "data_retrieved_at", "ingested_at",
     *QUALITY_FLAGS,
 ]
 

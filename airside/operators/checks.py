@@ -50,7 +50,7 @@ class Relationship:
 
 
 def check_relationships(child: DataFrame, relationships: Sequence[Relationship]) -> DataFrame:
-    """Test foreign keys in one pass. Rows are counted per value first, so only values are joined."""
+    """Test foreign keys in one pass. Rows are counted per value, and only values are joined."""
     cells = ", ".join(f"{n}, string({r.child_column})" for n, r in enumerate(relationships))
     used = (
         child.selectExpr(f"stack({len(relationships)}, {cells}) AS (test, value)")

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from airside.ingest.batches import STRICT, LoadRules
 from airside.ingest.bronze import create_bronze, load_bronze, publish_bronze
 from airside.ingest.incoming import from_responses
 from airside.ingest.run_log import load_marker, polls_after, save_marker
@@ -48,6 +49,7 @@ def run(
     warehouse: Warehouse,
     initial_bronze: DataFrame | None = None,
     limit: int | None = None,
+    rules: LoadRules = STRICT,
 ) -> DataFrame | None:
     """Load the responses, or the first ``limit`` records of each, and finish the run.
 
@@ -55,7 +57,7 @@ def run(
     fact table, or None if no poll yielded a record, in which case nothing was written.
     """
     with scratch_space(warehouse.spark) as scratch:
-        incoming = from_responses(responses, scratch, limit)
+        incoming = from_responses(responses, scratch, limit, rules)
         if not incoming.record_count:
             log.warning("None of %d polls yielded a record; nothing to do", incoming.batches)
             return None
@@ -65,7 +67,7 @@ def run(
     return build.read_model(warehouse, "fct_flights")
 
 
-def resume(responses: DataFrame, warehouse: Warehouse) -> Markers:
+def resume(responses: DataFrame, warehouse: Warehouse, rules: LoadRules = STRICT) -> Markers:
     """Load only the polls retrieved after the saved marker, then move the marker past them.
 
     The marker is saved last. A run that stops before that loads the same polls again, which
@@ -73,7 +75,7 @@ def resume(responses: DataFrame, warehouse: Warehouse) -> Markers:
     """
     old = load_marker(warehouse.markers.read())
     with scratch_space(warehouse.spark) as scratch:
-        pending = from_responses(polls_after(responses, old), scratch)
+        pending = from_responses(polls_after(responses, old), scratch, rules=rules)
         if not pending.batches:
             log.info("No polls are pending after %s", old)
             return Markers(old, old)

@@ -44,8 +44,8 @@ def resume_from_marker(
         .selectExpr(
             "if(batch_id IS NULL, 'stored', 'new') AS origin",
             "coalesce(batch_id || ':' || record_seq, record_id) AS source_id",
-            *("flight_id", "data_retrieved_at", "dep_iata", "arr_iata"),
-            *("dep_scheduled", "arr_scheduled", "dep_delay", "flight_status"),
+            "flight_id", "data_retrieved_at", "dep_iata", "arr_iata",
+            "dep_scheduled", "arr_scheduled", "dep_delay", "flight_status",
         )
         .withColumns(
             {"old_marker": time_literal(markers.old), "new_marker": time_literal(markers.new)}

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.functions.times import hours_between, start_of_hour
+from airside.functions.times import duration, hours_between, start_of_hour
 from airside.ingest.flatten import TARGET_TYPES
 from airside.operators.ordered import max_before, order_groups
 from airside.schemas import FEED_COLUMNS
@@ -46,7 +48,7 @@ def column_completeness(reports: DataFrame) -> DataFrame:
 
 
 def null_rate_alerts(reports: DataFrame, baseline_days: int = 7, factor: int = 2) -> DataFrame:
-    """Each key field's daily null rate, flagged if over ``factor`` times that of the days before."""
+    """Each key field's daily null rate, flagged if over ``factor`` times its recent rate."""
     cells = ", ".join(f"'{name}', {name}" for name in KEY_FIELDS)
     daily = (
         reports.selectExpr(
@@ -74,7 +76,7 @@ def null_rate_alerts(reports: DataFrame, baseline_days: int = 7, factor: int = 2
         for name in ("reports", "null_values")
     }
     return daily.withColumns(earlier).selectExpr(
-        *("report_date", "column_name", "reports", "null_values"),
+        "report_date", "column_name", "reports", "null_values",
         "null_values / reports AS null_rate",
         "double(earlier_null_values) / double(earlier_reports) AS baseline_rate",
         f"""coalesce(null_values * earlier_reports > {factor} * earlier_null_values * reports,
@@ -82,6 +84,28 @@ def null_rate_alerts(reports: DataFrame, baseline_days: int = 7, factor: int = 2
     )
 
 
+def source_freshness(bronze: DataFrame, stale_after: timedelta = timedelta(days=1)) -> DataFrame:
+    """How far each airline's stored flights lag behind the newest row of the whole table.
+
+    Bronze keeps a flight until a poll replaces it, so an airline that drops out of the feed goes
+    on showing in the marts with old data. A flight with no retrieval time counts as stale.
+    """
+    newest = bronze.agg(F.max("data_retrieved_at")).scalar()
+    is_fresh = F.col("retrieved_at") + duration(stale_after) >= F.col("newest")
+    return (
+        bronze.groupBy("airline_iata", "flight_id")
+        .agg(F.max("data_retrieved_at").alias("retrieved_at"))
+        .withColumn("newest", newest)
+        .groupBy("airline_iata")
+        .agg(
+            F.count("*").alias("flights"),
+            (F.count("*") - F.count_if(is_fresh)).alias("stale_flights"),
+            F.max("retrieved_at").alias("last_retrieved_at"),
+            hours_between(F.max("retrieved_at"), F.max("newest")).alias("hours_behind"),
+        )
+    )
+
+
 def poll_gaps(responses: DataFrame) -> DataFrame:
     """The runs of clock hours without a successful poll, and how many polls failed in each."""
     hours = responses.groupBy(start_of_hour("retrieved_at").alias("hour")).agg(

@@ -49,6 +49,11 @@ def feed_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.null_rate_alerts(Inputs(spark, data_dir).reports)
 
 
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airline, the stored flights that no poll has refreshed for over a day."""
+    return feed_health.source_freshness(Inputs(spark, data_dir).bronze)
+
+
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which the hourly schedule slipped or every poll failed."""
     return feed_health.poll_gaps(Inputs(spark, data_dir).responses)

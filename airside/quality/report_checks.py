@@ -17,7 +17,7 @@ def stale_reports(reports: DataFrame) -> DataFrame:
         newest_known=max_before("flight_updated"), next=following("report_id")
     )
     return history.rows.where("flight_updated < newest_known").select(
-        *("report_id", *LEG, "flight_status", "flight_updated", "newest_known"),
+        "report_id", *LEG, "flight_status", "flight_updated", "newest_known",
         minutes_between("flight_updated", "newest_known").alias("minutes_behind"),
         F.isnull("next").alias("is_last"),
     )

@@ -1,5 +1,6 @@
 -- uses: leg_reports
-SELECT airline_iata, date_diff('microsecond', data_retrieved_at, landing) // 3600000000 AS lead_hours,
+SELECT airline_iata,
+       date_diff('microsecond', data_retrieved_at, landing) // 3600000000 AS lead_hours,
        count(*) AS estimates, avg(miss) AS mean_error, avg(abs(miss)) AS mean_abs_error,
        count(*) FILTER (abs(miss) <= 15) AS within_15
 FROM (

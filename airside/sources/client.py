@@ -17,6 +17,8 @@ import pyarrow as pa
 Transport = Callable[[str, float, Mapping[str, Any]], tuple[int, str | None]]
 
 _HIDDEN_KEY = "[access key]"
+# A body can run to hundreds of kilobytes, so only this many are held at a time.
+_POLLS_PER_BATCH = 200
 
 
 @dataclass(frozen=True)
@@ -83,12 +85,14 @@ def answer_polls(
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of polls into batches of responses."""
     for batch in batches:
-        answers = [ask(poll, options, transport) for poll in batch.to_pylist()]
-        yield pa.record_batch(
-            {
-                "poll_id": batch["poll_id"],
-                "retrieved_at": batch["retrieved_at"],
-                "http_status": pa.array([status for status, _ in answers], pa.int32()),
-                "body": pa.array([body for _, body in answers], pa.string()),
-            }
-        )
+        for start in range(0, batch.num_rows, _POLLS_PER_BATCH):
+            polls = batch.slice(start, _POLLS_PER_BATCH)
+            answers = [ask(poll, options, transport) for poll in polls.to_pylist()]
+            yield pa.record_batch(
+                {
+                    "poll_id": polls["poll_id"],
+                    "retrieved_at": polls["retrieved_at"],
+                    "http_status": pa.array([status for status, _ in answers], pa.int32()),
+                    "body": pa.array([body for _, body in answers], pa.string()),
+                }
+            )

@@ -129,8 +129,8 @@ def drop_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log's entry for each waiting batch: its outcome, record counts and faults."""
-    flat = incoming.flat_records(Inputs(spark, data_dir).records)
-    return run_log.outcomes(incoming.judge_copied_records(flat)).drop("http_status")
+    candidates = batches.as_candidates(incoming.flat_records(Inputs(spark, data_dir).records))
+    return run_log.outcomes(incoming.judge_copied_records(candidates)).drop("http_status")
 
 
 def record_uuid(spark: SparkSession, data_dir: str) -> DataFrame:

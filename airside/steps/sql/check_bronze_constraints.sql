@@ -3,7 +3,8 @@ FROM (VALUES
     ('not_null', 'record_id', (SELECT count(*) - count(record_id) FROM bronze_flights)),
     ('not_null', 'flight_id', (SELECT count(*) - count(flight_id) FROM bronze_flights)),
     ('unique', 'record_id', (
-        SELECT count(*) FROM (SELECT 1 FROM bronze_flights GROUP BY record_id HAVING count(*) > 1))),
+        SELECT count(*)
+        FROM (SELECT 1 FROM bronze_flights GROUP BY record_id HAVING count(*) > 1))),
     ('unique', 'operation', (
         SELECT count(*)
         FROM (

@@ -103,8 +103,8 @@ def latest_flights(reports: DataFrame) -> LiveTable:
         .agg(F.max(F.struct(*recency, *state)).alias("latest"))
         .select("flight_iata", "latest.*")
         .select(
-            *("flight_iata", "report_id", "data_retrieved_at", "airline_iata"),
-            *("dep_iata", "arr_iata", "dep_scheduled", "flight_status"),
+            "flight_iata", "report_id", "data_retrieved_at", "airline_iata",
+            "dep_iata", "arr_iata", "dep_scheduled", "flight_status",
             departure_delay().alias("departure_delay"),
             arrival_delay().alias("arrival_delay"),
         )
@@ -140,8 +140,8 @@ def disruption_alerts(reports: DataFrame, delay_minutes: int = 60) -> LiveTable:
             F.max("data_retrieved_at").alias("last_seen_at"),
         )
         .selectExpr(
-            *(*key, "raised.report_id", "raised.data_retrieved_at AS raised_at"),
-            *("raised.dep_iata", "raised.dep_delay", "last_seen_at"),
+            *key, "raised.report_id", "raised.data_retrieved_at AS raised_at",
+            "raised.dep_iata", "raised.dep_delay", "last_seen_at",
         )
     )
     return LiveTable("disruption_alerts", changes, key)
@@ -163,8 +163,8 @@ def takeoffs_and_landings(reports: DataFrame) -> LiveTable:
         .where("takeoff IS NOT NULL")
         .selectExpr(
             *LEG,
-            *("takeoff.report_id AS takeoff_report_id", "takeoff.dep_actual"),
-            *("landing.report_id AS landing_report_id", "landing.arr_actual"),
+            "takeoff.report_id AS takeoff_report_id", "takeoff.dep_actual",
+            "landing.report_id AS landing_report_id", "landing.arr_actual",
         )
         .withColumn("flown_minutes", minutes_between("dep_actual", "arr_actual"))
     )
@@ -211,7 +211,7 @@ def regional_windows(reports: DataFrame, regions: DataFrame, hours: int = 3) ->
 def with_mean_delay(windows: DataFrame) -> DataFrame:
     """The stored ``regional_windows`` with the mean delay in place of its sum and count."""
     return windows.selectExpr(
-        *("region_name", "window_start", "window_end", "reports", "delayed_reports"),
+        "region_name", "window_start", "window_end", "reports", "delayed_reports",
         "try_divide(delay_sum, delays) AS avg_dep_delay",
         "max_dep_delay",
     )
@@ -251,8 +251,8 @@ def tracking_sessions(reports: DataFrame, silence: timedelta = timedelta(hours=6
     def summarize(new_reports: DataFrame) -> DataFrame:
         instants = new_reports.selectExpr(
             aircraft,
-            *("data_retrieved_at AS session_start", "data_retrieved_at AS session_end"),
-            *("1 AS reports", "int(active) AS active_reports"),
+            "data_retrieved_at AS session_start", "data_retrieved_at AS session_end",
+            "1 AS reports", "int(active) AS active_reports",
         )
         block = F.window("session_start", f"{silence // timedelta(microseconds=1)} microseconds")
         return join_spans(total(instants, block))

@@ -22,9 +22,9 @@ def poll_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.trial(spark)
     loads.start_ingest(_stream(spark, data_dir, "api_responses"), warehouse).awaitTermination()
     return warehouse.bronze.read().selectExpr(
-        *(*POLL_LINEAGE, "flight_id", "data_retrieved_at", "airline_id", "airline_iata"),
-        *("dep_iata", "arr_iata", "dep_scheduled", "dep_actual", "arr_scheduled", "arr_actual"),
-        *("dep_delay", "arr_delay", "flight_status", "flight_updated"),
+        *POLL_LINEAGE, "flight_id", "data_retrieved_at", "airline_id", "airline_iata",
+        "dep_iata", "arr_iata", "dep_scheduled", "dep_actual", "arr_scheduled", "arr_actual",
+        "dep_delay", "arr_delay", "flight_status", "flight_updated",
     )
 
 

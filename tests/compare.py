@@ -1,4 +1,4 @@
-"""Comparison of Spark results with expected rows and with the reference SQL."""
+"""Comparison of Spark results with expected rows and with the expected SQL."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-from airside.reference_sql import reference_sql
+from airside.expected_sql import expected_sql
 from airside.sources.inputs import INPUT_SCHEMAS
 
 # Clock times and random ids, which SQL cannot state. Tests of their own cover them.
@@ -81,7 +81,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(frame, name, data_dir):
     """The DataFrame has the rows of the named statement, which states all that can be stated."""
-    expected = duck(data_dir, reference_sql(name))
+    expected = duck(data_dir, expected_sql(name))
     assert set(frame.columns) - set(expected.column_names) <= VOLATILE_COLUMNS
     assert_same_rows(frame.toArrow(), expected)
     return expected.num_rows

@@ -47,6 +47,7 @@ def test_load_build_test_ask_and_export(spark, airside, tmp_path, place, prefix)
     airside("test", *place, "--strict", exit_code=1)
     tables = f"{prefix}marts.fct_flights JOIN {prefix}bronze.flights USING (flight_id)"
     assert "|2 " in airside("sql", *place, f"SELECT count(*) FROM {tables}")
+    assert "00000001-upsert" in airside("compact", *place, "bronze", "flights")
     exported = airside("export", *place, tmp_path / "exports").strip()
     assert spark.read.parquet(exported).count() == 2
 
@@ -61,7 +62,8 @@ def test_polling_needs_a_key_and_fails_when_refused(spark, airside, place, monke
     monkeypatch.setenv(cli.ACCESS_KEY_VARIABLE, "made-up-key")
     refused = spark.createDataFrame([response(1, status=401)], RESPONSES_SCHEMA)
     monkeypatch.setattr(cli, "poll_now", lambda _: refused)
-    monkeypatch.setattr(elt, "land_responses", partial(elt.land_responses, transport=from_recording))
+    replay = partial(elt.land_responses, transport=from_recording)
+    monkeypatch.setattr(elt, "land_responses", replay)
     airside(*arguments, exit_code=1)
 
 

@@ -96,7 +96,8 @@ def test_the_fact_table(first_run):
 
 
 def test_the_dimensions(first_run):
-    airlines, airports = (build.read_model(first_run[0], f"dim_{n}") for n in ("airlines", "airports"))
+    airlines = build.read_model(first_run[0], "dim_airlines")
+    airports = build.read_model(first_run[0], "dim_airports")
     assert rows_of(airlines.drop("dim_loaded_at")) == [
         (1, "TP", "TAP", "Alpha Air"),
         (8, None, None, "Yankee"),
@@ -124,8 +125,8 @@ def test_ids_and_clock_times(first_run):
     assert bronze.columns == BRONZE_COLUMNS
     assert len({uuid.UUID(text) for (text,) in rows_of(bronze, "record_id")}) == 5
     ((loaded,),) = set(rows_of(bronze, "ingested_at"))
-    stamps = {row[-1] for name in build.MARTS for row in build.read_model(warehouse, name).collect()}
-    (built,) = stamps
+    tables = [build.read_model(warehouse, name) for name in build.MARTS]
+    (built,) = {row[-1] for table in tables for row in table.collect()}
     assert started <= loaded <= built <= ended
 
 
@@ -170,7 +171,8 @@ def test_what_later_polls_replace_and_which_are_rejected(warehouse, caplog):
         *[("D", 5), ("D", 5), ("E", 1), ("F", 1), ("ICAO", 7)],
     ]
     logged = warehouse.table("runs", "load_log").read().where("outcome != 'loaded'")
-    assert rows_of(logged, "batch_id", "outcome") == [(4, "rejected"), (6, "rejected"), (8, "no_keys")]
+    outcomes = dict(rows_of(logged, "batch_id", "outcome"))
+    assert outcomes == {4: "rejected", 6: "rejected", 8: "no_keys"}
 
 
 def test_polls_without_records_write_nothing(spark, warehouse, tmp_path):

@@ -13,13 +13,13 @@ from airside.analytics import queries as analytics
 from airside.analytics import sketches
 from airside.learning import airports, delays
 from airside.learning.queries import HOLDOUT_START
-from airside.reference_sql import reference_sql
+from airside.expected_sql import expected_sql
 from airside.sources.inputs import Inputs
 from tests.builders import DAY, MINUTE, Awkward, at, data_folder, numbered_reports
 from tests.compare import duck, rows_of
 from tests.test_operators import solved_page_rank
 
-LEGS = f"({reference_sql('latest_legs')})"
+LEGS = f"({expected_sql('latest_legs')})"
 AWKWARD_HOLDOUT = date(2025, 3, 10)
 
 
@@ -43,7 +43,8 @@ def inputs(request, spark, data_root, awkward):
 
 
 def test_airport_rank_is_the_fixed_point(spark, inputs):
-    routes = f"SELECT dep_iata, arr_iata, count(*) FROM {LEGS} WHERE dep_iata <> arr_iata GROUP BY ALL"
+    routes = f"""SELECT dep_iata, arr_iata, count(*) FROM {LEGS}
+                 WHERE dep_iata <> arr_iata GROUP BY ALL"""
     edges = exact(inputs.folder, routes)
     ranked = analytics.airport_rank(spark, inputs.folder).collect()
     scores = {row.airport_iata: row.score for row in ranked}

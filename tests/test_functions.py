@@ -30,7 +30,9 @@ def test_integers_round_half_away_from_zero_and_fit_32_bits(spark):
         "2147483647.4": 2**31 - 1,
         "-2147483648": -(2**31),
         "1.23456785E7": 12345679,
-    } | dict.fromkeys([None, "", " ", "2147483647.5", "9" * 50, "12 min", "1e3", "NaN", "\t1", "1\n"])
+    }
+    others = [None, "", " ", "2147483647.5", "9" * 50, "12 min", "1e3", "NaN", "\t1", "1\n"]
+    expected |= dict.fromkeys(others)
     assert applied(spark, to_integer("text"), expected) == expected
 
 

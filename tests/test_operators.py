@@ -126,7 +126,8 @@ def solved_page_rank(edges):
     weights[weights.sum(axis=1) == 0] = 1
     passing = (weights / weights.sum(axis=1, keepdims=True)).T
     floor = np.full(len(nodes), 0.15 / len(nodes))
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * passing, floor), strict=True))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * passing, floor)
+    return dict(zip(nodes, scores, strict=True))
 
 
 @pytest.mark.parametrize(

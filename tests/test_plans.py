@@ -61,8 +61,8 @@ def test_the_marker_reaches_the_scan(inputs, plan):
 
 def test_reports_on_legs_read_only_their_columns(inputs, plan):
     assert columns_read(plan(traffic.busiest_routes(inputs.reports))) == {
-        *("report_id", "data_retrieved_at", "flight_iata", "dep_scheduled"),
-        *("airline_iata", "dep_iata", "arr_iata"),
+        "report_id", "data_retrieved_at", "flight_iata", "dep_scheduled",
+        "airline_iata", "dep_iata", "arr_iata",
     }
 
 
