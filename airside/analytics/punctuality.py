@@ -25,20 +25,20 @@ from airside.functions.times import (
 )
 from airside.models.airports import in_departure_regions
 from airside.models.legs import LEG, latest_legs
+from airside.operators.keyed import attach
 from airside.operators.ordered import (
     OrderedGroups,
     group_max,
     group_size,
-    max_before,
     order_groups,
-    previous,
     rows_before,
 )
+from airside.sources.scratch import materialize
 
 
 def airline_punctuality(reports: DataFrame) -> DataFrame:
     """Airlines ranked by their share of on-time arrivals. Equal shares have the same rank."""
-    airlines = (
+    airlines = materialize(
         latest_legs(reports)
         .withColumn("arrival_delay", arrival_delay())
         .groupBy("airline_iata")
@@ -53,19 +53,34 @@ def airline_punctuality(reports: DataFrame) -> DataFrame:
             F.avg("arrival_delay").alias("avg_arrival_delay"),
         )
     )
-    league = (
-        order_groups(
-            airlines.withColumn("standing", F.expr("coalesce(-on_time_rate, 1)")),
-            [],
-            ["standing", "airline_iata"],
-            census=reports.select("airline_iata").distinct().select(),
+    return attach(airlines, _ranks(airlines), ["on_time_rate"])
+
+
+def _ranks(airlines: DataFrame) -> DataFrame:
+    """The rank of each distinct on-time rate, without sorting all airlines in one task.
+
+    Rates are ranked within bands of one percent, and each band adds its size to all lower bands.
+    """
+    rates = (
+        airlines.where("on_time_rate IS NOT NULL")
+        .groupBy("on_time_rate", F.expr("floor(100 * on_time_rate) AS band"))
+        .agg(F.count("*").alias("n"))
+    )
+    higher_bands = (
+        rates.where("band > 0")
+        .selectExpr("explode(sequence(0, band - 1)) AS band", "n")
+        .groupBy("band")
+        .agg(F.sum("n").alias("in_higher_bands"))
+    )
+    from_the_top = Window.partitionBy("band").orderBy(F.desc("on_time_rate"))
+    return (
+        rates.withColumn("ahead_in_band", F.sum("n").over(from_the_top) - F.col("n"))
+        .join(higher_bands, "band", "left")
+        .selectExpr(
+            "on_time_rate",
+            "int(1 + ahead_in_band + coalesce(in_higher_bands, 0)) AS punctuality_rank",
         )
-        .scan(ahead=rows_before(), above=previous("standing"))
-        .derive(untied_rank=F.expr("if(above.standing <=> standing, NULL, ahead + 1)"))
-        .scan(tied_rank=max_before("untied_rank"))
     )
-    rank = "if(measured > 0, int(coalesce(untied_rank, tied_rank)), NULL) AS punctuality_rank"
-    return league.rows.selectExpr(*airlines.columns, rank)
 
 
 def airport_daily_performance(reports: DataFrame) -> DataFrame:

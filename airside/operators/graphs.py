@@ -28,9 +28,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     Each pass merges every node into its neighbour of lowest hash. The graph shrinks by a fraction
     each time, so the number of passes grows with the logarithm of its size, even for one long
     chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A node
-    without neighbours is given as a link to itself.
+    without neighbours is given as a link to itself. ``links`` is read twice.
     """
-    edges = scratch.keep(links.toDF("a", "b"))
+    edges = links.toDF("a", "b")
     merges = []
     for number in count():
         # Keeping the hash for a few passes lets a star collapse at once; changing it ends chains.

@@ -180,7 +180,7 @@ def _has_hot_group(census: DataFrame, partitions: int) -> bool:
     Groups are counted in hash buckets, so each task emits a bounded number of counters however
     many groups there are. The fullest bucket is at least as large as the largest group.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(0), *census.columns), F.lit(4 * partitions))
+    bucket = F.pmod(F.xxhash64(*census.columns), F.lit(4 * partitions))
     largest, total = census.groupBy(bucket).count().agg(F.max("count"), F.sum("count")).first()
     unsliced = int(census.sparkSession.conf.get(UNSLICED_ROWS_SETTING, str(_UNSLICED_ROWS)))
     return bool(total) and largest > max(unsliced, 2 * total / partitions)

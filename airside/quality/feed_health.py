@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from airside.functions.times import duration, hours_between, start_of_hour
 from airside.ingest.flatten import TARGET_TYPES
-from airside.operators.ordered import max_before, order_groups
 from airside.schemas import FEED_COLUMNS
 
 KEY_FIELDS = ("flight_iata", "dep_iata", "arr_iata", "flight_status")
@@ -112,12 +111,20 @@ def poll_gaps(responses: DataFrame) -> DataFrame:
         F.expr("bool_or(http_status <=> 200) AS covered"),
         F.expr("count(DISTINCT if(http_status <=> 200, NULL, poll_id)) AS failed"),
     )
-    timeline = order_groups(hours, [], ["hour"]).scan(
-        last_covered=max_before(F.expr("if(covered, hour, NULL)"))
+    # A window holds the hours of one year, and learns the last covered hour of each other year.
+    latest_covered = F.max(F.expr("if(covered, hour, NULL)"))
+    year_ends = hours.groupBy(F.year("hour")).agg(latest_covered.alias("end"))
+    year_so_far = (
+        Window.partitionBy(F.year("hour"))
+        .orderBy("hour")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    in_earlier_years = F.expr("array_max(filter(year_ends, end -> end < hour))")
     # The hours that follow one covered hour are a gap and the covered hour that ends it.
     return (
-        timeline.rows.groupBy(F.expr("last_covered + INTERVAL 1 HOUR AS gap_start"))
+        hours.withColumn("year_ends", year_ends.agg(F.array_agg("end")).scalar())
+        .withColumn("last_covered", F.coalesce(latest_covered.over(year_so_far), in_earlier_years))
+        .groupBy(F.expr("last_covered + INTERVAL 1 HOUR AS gap_start"))
         .agg(
             F.expr("max(if(covered, hour, NULL)) AS gap_end"),
             F.expr("sum(if(covered, 0, failed)) AS failed_polls"),

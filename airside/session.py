@@ -6,21 +6,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    # Joins leave the choice between a broadcast and a skew-split shuffle to measured sizes.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No job depends on the zone; it only keeps a caller's own SQL in step with the data.
-    "spark.sql.session.timeZone": "UTC",
+_STARTUP_SETTINGS = {
     # Recording the Python call site of every expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These apply only where the cluster's configuration says nothing.
+_SQL_DEFAULTS = {
+    # Split the partitions of a hot join key even if that costs the next step another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No job depends on the zone; it only keeps a caller's own SQL in step with the data.
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and parallelism come from ``spark-submit``."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("airside").config(map=chosen).getOrCreate()
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("airside").config(map=chosen).getOrCreate()
+    set_defaults(spark, _SQL_DEFAULTS)
+    return spark

@@ -39,9 +39,16 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFram
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, write them to a new folder and return them as read from there."""
+    """Compute the rows once and return them as read from a new folder.
+
+    The caller may read them at any time, so that folder stays until the application ends.
+    """
     spark = rows.sparkSession
-    return _write_and_read(spark, rows, new_folder(spark, "result"))
+    folder = new_folder(spark, "result")
+    written = _write_and_read(spark, rows, folder)
+    file_system, location = files.locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return written
 
 
 class Scratch:

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from airside.sources import files
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(r"(\d+)-(overwrite|append|upsert)(?:-by-([\w.]+))?(?:-delivery-(\d+))?")
 
 
@@ -88,9 +89,10 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         if not writes:
             return no_rows(self.spark, self._schema)
+        reader = self.spark.read.schema(self._layout(writes[-1]))
         if len(writes) == 1 or not writes[-1].key:
-            return self._read(writes)
-        parts = {f"part_{write.number}": self._read([write]) for write in writes}
+            return reader.parquet(*map(self._folder, writes))
+        parts = {f"part_{write.number}": reader.parquet(self._folder(write)) for write in writes}
         merge = _newest_rows([f"{{{name}}}" for name in parts], writes[-1].key)
         return self.spark.sql(merge, **parts)
 
@@ -139,20 +141,17 @@ class Table:
     def _write(
         self, rows: DataFrame, mode: str, key: tuple[str, ...], delivery: int | None
     ) -> DataFrame:
-        if self._schema is None:
-            self._schema = rows.schema
+        # Only an overwrite may change the columns of a table that has no declared schema.
+        newest = None if mode == "overwrite" else next(self._committed(), None)
+        if layout := (self._layout(newest) if newest else self._schema):
+            rows = rows.selectExpr(*layout.fieldNames()).to(layout.toNullable())
         number = 1 + max((write.number for write in self._started()), default=0)
-        write = _Write(number, mode, key, delivery)
-        (
-            rows.selectExpr(*self._schema.fieldNames())
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(self._folder(write))
-        )
-        return self._read([write])
+        folder = self._folder(_Write(number, mode, key, delivery))
+        rows.write.option(_MARK_SUCCESS, "true").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def _read(self, writes: Sequence[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*map(self._folder, writes))
+    def _layout(self, write: _Write) -> StructType:
+        return self._schema or self.spark.read.parquet(self._folder(write)).schema
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.name}"

@@ -6,14 +6,14 @@ count. State therefore grows with the number of keys and is kept on disk, in Roc
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from airside.session import set_defaults
 from airside.sources import files
 
 _STATE_DEFAULTS = {
@@ -66,18 +66,10 @@ def start(
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
-        return writer.foreachBatch(handle).start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session leaves open while a query copies its settings."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    # A query copies the settings when it starts, so the session can have its own back at once.
+    borrowed = set_defaults(stream.sparkSession, _STATE_DEFAULTS)
     try:
-        for name in unset:
-            spark.conf.set(name, _STATE_DEFAULTS[name])
-        yield
+        return writer.foreachBatch(handle).start()
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in borrowed:
+            stream.sparkSession.conf.unset(name)

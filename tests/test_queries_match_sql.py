@@ -22,17 +22,16 @@ QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 WITH_ORDERED_GROUPS = [
     "aircraft_turnarounds",
-    "airline_punctuality",
     "connection_options",
     "delay_chains",
     "delay_outliers",
     "departure_board_as_of",
     "estimate_accuracy",
+    "fct_flight_legs",
     "fleet_utilization",
     "flight_status_history",
     "gate_changes",
     "peak_airborne",
-    "poll_gaps",
     "route_block_times",
     "stale_reports",
     "status_transitions",

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airside.sources.scratch import scratch_space, shared_folder
@@ -55,6 +56,14 @@ def test_an_upsert_writes_only_its_own_rows(spark, table, frame):
     assert rows_of(spark.read.parquet(f"{table.path}/00000002-upsert-by-k")) == [("b", 3)]
 
 
+def test_an_upsert_is_matched_to_the_stored_columns_by_name(spark, table, frame):
+    table.overwrite(frame(("a", 1), ("b", 2)))
+    table.upsert(frame(("b", 3)).select("v", "k"), ["k"])
+    assert rows_of(spark.sql(table.select_statement())) == [("a", 1), ("b", 3)]
+    with pytest.raises(AnalysisException):
+        table.upsert(frame(("b", 4)).drop("v"), ["k"])
+
+
 def test_a_stopped_write_leaves_the_earlier_rows(table, frame):
     table.overwrite(frame(("a", 1)), delivery=0)
     broken = frame(("a", 2)).withColumn("v", F.raise_error(F.lit("stopped")).cast("int"))
