@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from airside.catalog import all_queries
 from airside.ingest.batches import LENIENT, STRICT
-from airside.ingest.bronze import export_bronze, publish_bronze
+from airside.ingest.bronze import export_bronze
 from airside.models import build
 from airside.models.staging import stg_flights
 from airside.plans import elt
@@ -114,8 +114,7 @@ def check(args: argparse.Namespace) -> int:
 def sql(args: argparse.Namespace) -> None:
     """Answer SQL on bronze.flights, staging.stg_flights and the tables in marts."""
     warehouse = _warehouse(args)
-    publish_bronze(warehouse)
-    build.publish_stored_models(warehouse)
+    build.publish_warehouse(warehouse)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -126,8 +125,11 @@ def export(args: argparse.Namespace) -> None:
 
 def compact(args: argparse.Namespace) -> None:
     """Rewrite a table as one folder, and print the folders that it no longer needs."""
-    table = _warehouse(args).table(args.layer, args.table)
+    warehouse = _warehouse(args)
+    table = warehouse.table(args.layer, args.table)
     table.compact()
+    if warehouse.bronze.exists():
+        build.publish_warehouse(warehouse)
     print(*table.obsolete_folders(), sep="\n")
 
 
@@ -210,4 +212,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("airside").setLevel(args.log_level)
-    return args.handler(args) or 0
+    try:
+        return args.handler(args) or 0
+    except (FileNotFoundError, build.BuildError) as error:
+        raise SystemExit(str(error)) from error

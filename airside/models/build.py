@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from airside.functions.times import utc_now
+from airside.ingest.bronze import publish_bronze
 from airside.models import marts, staging
 from airside.operators.parallel import run_together
 from airside.sources.inputs import Inputs
@@ -98,9 +99,16 @@ def build_models(
         raise BuildError(f"Could not build {', '.join(errors)}") from next(iter(errors.values()))
 
 
-def publish_stored_models(warehouse: Warehouse) -> None:
-    """Publish staging and the marts built earlier, for a session that has no metastore."""
-    _publish_staging(warehouse, BronzeSource.of_warehouse(warehouse))
+def publish_bronze_views(warehouse: Warehouse) -> None:
+    """Point ``bronze.flights`` and the staging view at the bronze rows as they are now."""
+    over_bronze = partial(_publish_staging, warehouse, BronzeSource.of_warehouse(warehouse))
+    for job in run_together(warehouse.spark, partial(publish_bronze, warehouse), over_bronze):
+        job.result()
+
+
+def publish_warehouse(warehouse: Warehouse) -> None:
+    """Publish bronze, staging and the marts built earlier, without building anything."""
+    publish_bronze_views(warehouse)
     for name in MARTS:
         if warehouse.table("marts", name).exists():
             warehouse.publish_table("marts", name)

@@ -80,6 +80,7 @@ def resume(responses: DataFrame, warehouse: Warehouse, rules: LoadRules = STRICT
             log.info("No polls are pending after %s", old)
             return Markers(old, old)
         load_bronze(warehouse, pending)
+    build.publish_bronze_views(warehouse)
     save_marker(warehouse, pending.last_retrieved_at)
     return Markers(old, pending.last_retrieved_at)
 

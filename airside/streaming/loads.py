@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airside.ingest.bronze import load_bronze
 from airside.ingest.incoming import from_responses
+from airside.models.build import publish_bronze_views
 from airside.plans.elt import finish_run
 from airside.sources.scratch import scratch_space
 from airside.sources.warehouse import Warehouse
@@ -31,8 +32,13 @@ def start_ingest(
     responses: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Validate each delivery's polls and upsert them into bronze."""
+
+    def load_and_publish(delivered: DataFrame, number: int) -> None:
+        _load(warehouse, delivered)
+        publish_bronze_views(warehouse)
+
     checkpoint = warehouse.path("runs", "ingest_checkpoint")
-    return deliveries.start(responses, checkpoint, lambda rows, _: _load(warehouse, rows), every)
+    return deliveries.start(responses, checkpoint, load_and_publish, every)
 
 
 def start_elt(

@@ -38,6 +38,8 @@ def place(tmp_path, prefix):
 def test_load_build_test_ask_and_export(spark, airside, tmp_path, place, prefix):
     saved = [response(1, record("A1"), record("A2", departure={"icao": "LPVR"}))]
     responses = f"{data_folder(tmp_path, api_responses=saved)}/api_responses.parquet"
+    with pytest.raises(SystemExit, match="No table has been written"):
+        airside("sql", *place, "SELECT 1")
     airside("resume", *place, "--responses", responses)
     assert "dim_airports" in airside("build", *place, "--select", "dim_airports")
     airside("run", *place, "--responses", responses)

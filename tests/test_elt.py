@@ -230,7 +230,7 @@ def test_a_resumed_run_can_stop_between_its_two_writes(spark, warehouse, monkeyp
         elt.resume(saved, warehouse)
     assert elt.resume(saved, warehouse) == elt.Markers(at("01:00"), at("03:00"))
     stored = rows_of(warehouse.bronze.read())
-    assert len(stored) == 6
+    assert len(stored) == warehouse.published("bronze", "flights").count() == 6
     assert elt.resume(saved, warehouse) == elt.Markers(at("03:00"), at("03:00"))
     assert rows_of(warehouse.bronze.read()) == stored
 
