@@ -28,10 +28,11 @@ POLL_LINEAGE = ("batch_id AS poll_id", "int(record_seq) AS position")
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that a load inserted, as stored, and their number."""
+    """The rows that a load inserted, as stored, and the version of bronze that it started from."""
 
     inserted: DataFrame
     row_count: int
+    version_before: int
 
 
 def conform(rows: DataFrame) -> DataFrame:
@@ -72,15 +73,18 @@ def load_bronze(
     same or a higher batch, so the result is the same in whatever order loads are made.
     """
     table, keep = warehouse.bronze, incoming.scratch.keep
+    version_before = table.version()
     winners = keep(winning_batches(incoming.candidates, incoming.verdicts, key))
-    if out_of_order and table.exists():
-        winners = keep(_newer_than_stored(winners, table.read(), key))
+    if out_of_order and version_before:
+        # When batches do come in order, Parquet's statistics let this skip the whole table.
+        rivals = table.read().where(F.col("batch_id") >= incoming.lowest_batch)
+        winners = keep(_newer_than_stored(winners, rivals, key))
     survivors = surviving_records(incoming.candidates, winners)
     if incoming.may_hold_copies:
         survivors = survivors.distinct()
 
     inserted = table.upsert(conform(with_audit_columns(survivors, utc_now())), key)
-    load = Load(inserted, inserted.count())
+    load = Load(inserted, inserted.count(), version_before)
     run_log = log_batches(warehouse, incoming.verdicts)
     log.info("Inserted %d rows into bronze from %d batches", load.row_count, incoming.batches)
     if incoming.rejected_batches:
@@ -89,7 +93,7 @@ def load_bronze(
 
 
 def _newer_than_stored(winners: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    loaded = stored.where("batch_id IS NOT NULL").selectExpr(*key, "batch_id AS stored_batch")
+    loaded = stored.selectExpr(*key, "batch_id AS stored_batch")
     outdated = attach(loaded, winners, key, "inner").where("batch_id <= stored_batch")
     return attach(winners, outdated.select(*key).distinct(), key, "left_anti")
 

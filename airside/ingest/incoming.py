@@ -35,6 +35,7 @@ class Incoming:
     scratch: Scratch
     may_hold_copies: bool
     batches: int
+    lowest_batch: int | None
     rejected_batches: int
     record_count: int
     last_retrieved_at: datetime | None
@@ -97,6 +98,7 @@ def _incoming(
     verdicts = scratch.keep(verdicts)
     totals = verdicts.selectExpr(
         "count(*) AS batches",
+        "min(batch_id) AS lowest_batch",
         "count_if(NOT accepted) AS rejected_batches",
         "coalesce(sum(records), 0) AS record_count",
         "max(retrieved_at) AS last_retrieved_at",

@@ -61,40 +61,41 @@ def build_models(
     warehouse: Warehouse,
     select: Sequence[str] = MODELS,
     source: BronzeSource | None = None,
+    *,
+    staged: DataFrame | None = None,
     check: Callable[[DataFrame], object] | None = None,
 ) -> None:
     """Build and publish the selected models, by default from the warehouse's bronze table.
 
-    The marts depend only on staging, so it is computed once and they are built side by side, along
-    with ``check``, which is given the staging rows. One that fails does not hold up the others.
+    The marts depend only on the staging rows. Those are computed once, unless they are passed as
+    ``staged``, and the marts and ``check`` then read them side by side. A model that fails is
+    logged and does not hold up the others.
     """
     if unknown := sorted(set(select) - set(MODELS)):
         raise ValueError(f"Unknown models {unknown}; choose from {list(MODELS)}")
     source = source or BronzeSource.of_warehouse(warehouse)
     built_at = utc_now()
-
-    def build(name: str, staged: DataFrame) -> None:
-        if name == STAGING_MODEL:
-            _publish_staging(warehouse, source)
-        else:
-            warehouse.table("marts", name).overwrite(MARTS[name](staged, built_at))
-            warehouse.publish_table("marts", name)
-        log.info("Built %s", warehouse.catalog_name(_layer(name), name))
-
-    jobs = {name: partial(build, name) for name in select} | ({"tests": check} if check else {})
+    errors: dict[str, Exception] = {}
+
+    def build(name: str, rows: DataFrame) -> None:
+        try:
+            if name in MARTS:
+                warehouse.table("marts", name).overwrite(MARTS[name](rows, built_at))
+                warehouse.publish_table("marts", name)
+            else:
+                _publish_staging(warehouse, source)
+            log.info("Built %s", warehouse.catalog_name(_layer(name), name))
+        except Exception as error:
+            log.exception("Could not build %s", name)
+            errors[name] = error
+
+    jobs = [partial(build, name) for name in MODELS if name in select] + ([check] if check else [])
     with scratch_space(warehouse.spark) as scratch:
-        rows = staging.stg_flights(source.rows)
-        if len(jobs.keys() - {STAGING_MODEL}) > 1:
-            rows = scratch.keep(rows)
-        results = run_together(warehouse.spark, *(partial(job, rows) for job in jobs.values()))
-
-    errors = {
-        name: error
-        for name, result in zip(jobs, results, strict=True)
-        if (error := result.exception())
-    }
-    for name, error in errors.items():
-        log.error("Could not build %s", name, exc_info=error)
+        if staged is None:
+            staged = staging.stg_flights(source.rows)
+            if len(MARTS.keys() & set(select)) + bool(check) > 1:
+                staged = scratch.keep(staged)
+        run_together(warehouse.spark, *(partial(job, staged) for job in jobs))
     if errors:
         raise BuildError(f"Could not build {', '.join(errors)}") from next(iter(errors.values()))
 
@@ -102,8 +103,7 @@ def build_models(
 def publish_bronze_views(warehouse: Warehouse) -> None:
     """Point ``bronze.flights`` and the staging view at the bronze rows as they are now."""
     over_bronze = partial(_publish_staging, warehouse, BronzeSource.of_warehouse(warehouse))
-    for job in run_together(warehouse.spark, partial(publish_bronze, warehouse), over_bronze):
-        job.result()
+    run_together(warehouse.spark, partial(publish_bronze, warehouse), over_bronze)
 
 
 def publish_warehouse(warehouse: Warehouse) -> None:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[Future[T]]:
-    """Submit the jobs at once, so that one's idle executors serve another, and wait for all.
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Submit the jobs at once, so that one's idle executors serve another.
 
-    Each job keeps the caller's job group and scheduler pool. A failure is held in its future.
+    Each job keeps the caller's job group and scheduler pool. All jobs run to their end; then the
+    first failure, if any, is raised.
     """
     with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        results = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for result in results:
+        result.result()

@@ -10,10 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from airside.ingest.batches import STRICT, LoadRules
-from airside.ingest.bronze import create_bronze, load_bronze, publish_bronze
+from airside.ingest.bronze import Load, create_bronze, load_bronze, publish_bronze
 from airside.ingest.incoming import from_responses
 from airside.ingest.run_log import load_marker, polls_after, save_marker
 from airside.models import build
+from airside.models.refresh import refresh_models
 from airside.operators.parallel import run_together
 from airside.quality.model_tests import run_staging_tests
 from airside.sources.client import FeedOptions, Transport, over_http
@@ -32,14 +33,20 @@ class Markers:
     new: datetime | None
 
 
-def finish_run(warehouse: Warehouse, loaded_until: datetime | None) -> None:
+def finish_run(
+    warehouse: Warehouse, loaded_until: datetime | None, only: Load | None = None
+) -> None:
     """Publish bronze, rebuild the models from it, test them and save the marker.
 
-    A failed test only warns. A failed build raises, so the marker stays where it was.
+    With ``only``, just that load's flights are rebuilt where possible. A failed test only warns. A
+    failed build raises, so the marker stays where it was.
     """
-    models = partial(build.build_models, warehouse, check=partial(run_staging_tests, warehouse))
-    for job in run_together(warehouse.spark, partial(publish_bronze, warehouse), models):
-        job.result()
+    rebuild = partial(refresh_models, load=only) if only else build.build_models
+    run_together(
+        warehouse.spark,
+        partial(rebuild, warehouse, check=partial(run_staging_tests, warehouse)),
+        partial(publish_bronze, warehouse),
+    )
     if loaded_until:
         save_marker(warehouse, loaded_until)
 

@@ -6,11 +6,11 @@ marker there:
 
     00000001-overwrite/
     00000002-upsert-by-flight_id/
-    00000003-upsert-by-flight_id-delivery-17/
+    00000003-upsert-by-flight_id-at-17/
 
 An upsert writes just the incoming rows, so its cost does not depend on the size of the table.
 Reading starts at the last overwrite and anti-joins the keys written since. A table has one writer
-at a time, and nothing is ever deleted here.
+at a time, and no file is ever deleted here.
 """
 
 from __future__ import annotations
@@ -20,12 +20,17 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from airside.sources import files
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_FOLDER_NAME = re.compile(r"(\d+)-(overwrite|append|upsert)(?:-by-([\w.]+))?(?:-delivery-(\d+))?")
+_FOLDER_NAME = re.compile(r"(\d+)-(overwrite|append|upsert)(?:-by-([\w.]+))?(?:-at-(\d+))?")
+# The number of the write that a row is read from.
+_WRITE_NUMBER = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
+# The last column of an upsert: true on a row that only names a key to remove.
+_REMOVED = "_removed"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -40,31 +45,31 @@ class _Write:
     number: int
     mode: str
     key: tuple[str, ...] = ()
-    delivery: int | None = None
+    progress: int | None = None
 
     @classmethod
     def from_name(cls, name: re.Match[str]) -> _Write:
-        number, mode, key, delivery = name.groups()
+        number, mode, key, progress = name.groups()
         return cls(
             int(number),
             mode,
             tuple(key.split(".")) if key else (),
-            int(delivery) if delivery else None,
+            int(progress) if progress else None,
         )
 
     @property
     def name(self) -> str:
         key = f"-by-{'.'.join(self.key)}" if self.key else ""
-        delivery = "" if self.delivery is None else f"-delivery-{self.delivery}"
-        return f"{self.number:08d}-{self.mode}{key}{delivery}"
+        progress = "" if self.progress is None else f"-at-{self.progress}"
+        return f"{self.number:08d}-{self.mode}{key}{progress}"
 
 
 class Table:
     """A table at ``path``. With a ``schema``, a table that was never written reads as empty.
 
-    Each write method returns the rows it wrote, as stored, and takes the number of the stream
-    ``delivery`` that it belongs to, if any. After ``compact_after`` upserts, the next one first
-    rewrites the table as a single folder, which keeps reading cheap.
+    Each write method returns the rows it wrote, as stored. Its ``progress`` is any number by which
+    the caller can later tell how far the table got, such as that of a stream's delivery. After
+    ``compact_after`` upserts, the next one first rewrites the table as a single folder.
     """
 
     def __init__(
@@ -79,59 +84,86 @@ class Table:
         self._schema = schema
         self._compact_after = compact_after
 
+    def version(self) -> int:
+        """A number that grows with every finished write; 0 before the first."""
+        return next((write.number for write in self._committed()), 0)
+
     def exists(self) -> bool:
-        return next(self._committed(), None) is not None
+        return self.version() > 0
+
+    def progress(self) -> int | None:
+        """The ``progress`` of the newest finished write that was given one."""
+        return next((w.progress for w in self._committed() if w.progress is not None), None)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame that was returned."""
-        writes = self._live()
-        if not writes and self._schema is None:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        if not writes:
+        if self._schema and not self.exists():
             return no_rows(self.spark, self._schema)
-        reader = self.spark.read.schema(self._layout(writes[-1]))
-        if len(writes) == 1 or not writes[-1].key:
+        base, upserts = self._parts()
+        layout = self._layout((base + upserts)[-1])
+
+        def scan(writes: Sequence[_Write], *extra: StructField) -> DataFrame:
+            reader = self.spark.read.schema(StructType([*layout, *extra]))
             return reader.parquet(*map(self._folder, writes))
-        parts = {f"part_{write.number}": reader.parquet(self._folder(write)) for write in writes}
-        merge = _newest_rows([f"{{{name}}}" for name in parts], writes[-1].key)
-        return self.spark.sql(merge, **parts)
+
+        if not upserts:
+            return scan(base)
+        changes = scan(upserts, StructField(_REMOVED, BooleanType()))
+        return self.spark.sql(
+            _current_rows(base, upserts),
+            base=scan(base) if base else None,
+            upserts=changes.selectExpr("*", f"{_WRITE_NUMBER} AS _number"),
+        )
 
     def select_statement(self) -> str:
         """SQL for the current rows, from which a catalog view can be defined."""
-        writes = self._live()
-        if not writes:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        parts = [f"parquet.`{self._folder(write)}`" for write in writes]
-        return _newest_rows(parts, writes[-1].key)
 
-    def overwrite(self, rows: DataFrame, delivery: int | None = None) -> DataFrame:
+        def relation(writes: Sequence[_Write]) -> str:
+            return f"parquet.`{self.path}/{{{','.join(write.name for write in writes)}}}`"
+
+        base, upserts = self._parts()
+        return _current_rows(base, upserts).format(
+            base=relation(base),
+            upserts=f"(SELECT *, {_WRITE_NUMBER} AS _number FROM {relation(upserts)})",
+        )
+
+    def overwrite(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
         """Replace the whole table. ``rows`` may be derived from it."""
-        return self._write(rows, "overwrite", (), delivery)
+        return self._write(_conform(rows, self._schema), "overwrite", (), progress)
 
-    def append(self, rows: DataFrame, delivery: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
         """Add the rows and keep all stored ones."""
         newest = next(self._committed(), None)
         if newest and newest.mode == "upsert":
             self.compact()
-        return self._write(rows, "append", (), delivery)
+        return self._write(_conform(rows, self._layout(newest)), "append", (), progress)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], delivery: int | None = None) -> DataFrame:
-        """Replace all stored rows of each key in ``rows`` by all of that key's new rows.
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        progress: int | None = None,
+        remove: DataFrame | None = None,
+    ) -> DataFrame:
+        """Remove all stored rows with a key that is in ``rows`` or ``remove``, and add ``rows``.
 
         A key may have several rows on either side, and nulls in it equal each other.
         """
-        pending = [write for write in self._live() if write.mode != "overwrite"]
-        if len(pending) >= self._compact_after or any(w.key != tuple(key) for w in pending):
+        live = self._live()
+        keys = [write.key for write in live if write.mode == "upsert"]
+        if len(keys) >= self._compact_after or set(keys) - {tuple(key)}:
             self.compact()
-        return self._write(rows, "upsert", tuple(key), delivery)
+        rows = _conform(rows, self._layout(live[-1] if live else None))
+        rows = rows.withColumn(_REMOVED, F.lit(False))
+        if remove is not None:
+            removals = remove.select(*key, F.lit(True).alias(_REMOVED))
+            rows = rows.unionByName(removals, allowMissingColumns=True)
+        written = self._write(rows, "upsert", tuple(key), progress)
+        return written.where(f"NOT {_REMOVED}").drop(_REMOVED)
 
     def compact(self) -> None:
         """Rewrite the current rows as one plain Parquet folder."""
-        self.overwrite(self.read())
-
-    def last_delivery(self) -> int | None:
-        """The number of the newest stream delivery that is stored in full."""
-        return next((w.delivery for w in self._committed() if w.delivery is not None), None)
+        self.overwrite(self.read(), self.progress())
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current rows no longer depend on, for a retention policy to remove."""
@@ -139,19 +171,18 @@ class Table:
         return [self._folder(w) for w in self._started() if live and w.number < live[0].number]
 
     def _write(
-        self, rows: DataFrame, mode: str, key: tuple[str, ...], delivery: int | None
+        self, rows: DataFrame, mode: str, key: tuple[str, ...], progress: int | None
     ) -> DataFrame:
-        # Only an overwrite may change the columns of a table that has no declared schema.
-        newest = None if mode == "overwrite" else next(self._committed(), None)
-        if layout := (self._layout(newest) if newest else self._schema):
-            rows = rows.selectExpr(*layout.fieldNames()).to(layout.toNullable())
         number = 1 + max((write.number for write in self._started()), default=0)
-        folder = self._folder(_Write(number, mode, key, delivery))
+        folder = self._folder(_Write(number, mode, key, progress))
         rows.write.option(_MARK_SUCCESS, "true").parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def _layout(self, write: _Write) -> StructType:
-        return self._schema or self.spark.read.parquet(self._folder(write)).schema
+    def _layout(self, write: _Write | None) -> StructType | None:
+        """The declared schema, or else the one that the write has."""
+        if self._schema or write is None:
+            return self._schema
+        return self.spark.read.parquet(self._folder(write)).drop(_REMOVED).schema
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.name}"
@@ -176,20 +207,35 @@ class Table:
                 break
         return writes[::-1]
 
+    def _parts(self) -> tuple[list[_Write], list[_Write]]:
+        """The live writes that simply hold rows, and the upserts that follow them."""
+        if not (live := self._live()):
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        return [w for w in live if w.mode != "upsert"], [w for w in live if w.mode == "upsert"]
+
+
+def _conform(rows: DataFrame, layout: StructType | None) -> DataFrame:
+    return rows.selectExpr(*layout.fieldNames()).to(layout.toNullable()) if layout else rows
+
 
-def _newest_rows(parts: Sequence[str], key: Sequence[str]) -> str:
-    """SQL that takes each key's rows from the last of the relations that holds the key."""
-    if len(parts) == 1 or not key:
-        return " UNION ALL ".join(f"SELECT * FROM {part}" for part in parts)
-    numbered = [f"SELECT *, {number} AS _part FROM {part}" for number, part in enumerate(parts)]
-    key_list = ", ".join(key)
-    same_key = " AND ".join(f"earlier.{name} <=> later.{name}" for name in key)
-    return f"""
-        SELECT * EXCEPT (_part)
-        FROM ({" UNION ALL ".join(numbered[:-1])}) AS earlier
-        LEFT ANTI JOIN (
-            SELECT {key_list}, max(_part) AS _last_part
-            FROM ({" UNION ALL ".join(numbered[1:])})
-            GROUP BY {key_list}
-        ) AS later ON {same_key} AND _part < _last_part
-        UNION ALL SELECT * FROM {parts[-1]}"""
+def _current_rows(base: Sequence[_Write], upserts: Sequence[_Write]) -> str:
+    """A SQL template that takes each key's rows from its last write.
+
+    It reads ``{base}`` and ``{upserts}``; the latter has each row's write as ``_number``.
+    """
+    if not upserts:
+        return "SELECT * FROM {base}"
+    key = ", ".join(upserts[-1].key)
+    same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in upserts[-1].key)
+    unless_rewritten = f"""
+        AS stored LEFT ANTI JOIN (
+            SELECT {key}, max(_number) AS _last FROM {{upserts}} GROUP BY {key}
+        ) AS later ON {same_key}"""
+    statement = f"""
+        SELECT * EXCEPT ({_REMOVED}, _number)
+        FROM (SELECT * FROM {{upserts}} WHERE NOT {_REMOVED})"""
+    if len(upserts) > 1:
+        statement += f"{unless_rewritten} AND _number < _last"
+    if base:
+        statement += f" UNION ALL SELECT * FROM {{base}} {unless_rewritten}"
+    return statement

@@ -21,7 +21,7 @@ from airside.models.airports import in_departure_regions
 from airside.models.legs import LEG, REPORT_ORDER, leg_reports
 from airside.models.staging import valid_rows
 from airside.operators.keyed import attach
-from airside.sources.scratch import Scratch, scratch_space
+from airside.sources.scratch import scratch_space
 from airside.sources.tables import Table, no_rows
 from airside.sources.warehouse import Warehouse
 from airside.streaming import deliveries
@@ -30,9 +30,14 @@ from airside.streaming.deliveries import first_sightings
 
 @dataclass(frozen=True)
 class Totals:
-    """How new reports become table rows, and how several rows for one key are folded together."""
+    """How a table adds up reports.
+
+    ``summarize`` turns new reports into table rows, ``affected(stored, added)`` picks the stored
+    rows that those bear on, and ``combine`` folds the two kinds together.
+    """
 
     summarize: Callable[[DataFrame], DataFrame]
+    affected: Callable[[DataFrame, DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
 
@@ -41,7 +46,7 @@ class LiveTable:
     """A table in the ``live`` layer and the stream of changes that feeds it.
 
     A delivery's rows replace the stored rows of their keys, or are appended if there is no key.
-    With ``totals``, they are first summarized and combined with those stored rows.
+    With ``totals``, they are summarized, and combined with the stored rows that they replace.
     """
 
     name: str
@@ -64,12 +69,11 @@ class LiveTable:
         table = self.table(warehouse)
 
         def store(rows: DataFrame, delivery: int) -> None:
-            if delivery == table.last_delivery():
+            if delivery == table.progress():
                 # The table has these rows, but the stream's state advances only if they are read.
                 rows.write.format("noop").mode("append").save()
             elif self.totals:
-                with scratch_space(warehouse.spark) as scratch:
-                    table.upsert(self._new_totals(rows, table, scratch), self.key, delivery)
+                self._add_to_totals(table, rows, delivery)
             elif self.key:
                 table.upsert(rows, self.key, delivery)
             else:
@@ -77,15 +81,16 @@ class LiveTable:
 
         return deliveries.start(self.changes, f"{table.path}/_checkpoint", store, every)
 
-    def _new_totals(self, rows: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
-        # Writing the rows evaluates the stream's state exactly once, and hands them to the main
-        # session, in which adaptive execution is on.
-        added = self.totals.summarize(scratch.keep(rows))
-        if not table.exists():
-            return added
-        added = scratch.keep(added)
-        touched = attach(table.read(), added.select(*self.key), self.key, "left_semi")
-        return self.totals.combine(added.unionByName(touched))
+    def _add_to_totals(self, table: Table, rows: DataFrame, delivery: int) -> None:
+        with scratch_space(table.spark) as scratch:
+            # Writing the rows evaluates the stream's state exactly once, and hands them to the
+            # main session, in which adaptive execution is on.
+            totals, replaced = self.totals.summarize(scratch.keep(rows)), None
+            if table.exists():
+                added = scratch.keep(totals)
+                replaced = scratch.keep(self.totals.affected(table.read(), added))
+                totals = self.totals.combine(added.unionByName(replaced))
+            table.upsert(totals, self.key, delivery, remove=replaced)
 
     def catch_up(self, warehouse: Warehouse) -> DataFrame:
         """Handle everything that has arrived, then return the stored table."""
@@ -205,7 +210,10 @@ def regional_windows(reports: DataFrame, regions: DataFrame, hours: int = 3) ->
             windowed.selectExpr("*", "span.start AS window_start", "span.end AS window_end")
         )
 
-    return LiveTable("regional_windows", changes, key, Totals(summarize, add_up))
+    def same_windows(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return stored.join(added, key, "left_semi")
+
+    return LiveTable("regional_windows", changes, key, Totals(summarize, same_windows, add_up))
 
 
 def with_mean_delay(windows: DataFrame) -> DataFrame:
@@ -222,7 +230,7 @@ def tracking_sessions(reports: DataFrame, silence: timedelta = timedelta(hours=6
 
     Reports are first totalled in fixed blocks as long as the silence, which cannot hold a gap. An
     aircraft thus has at most one new span and one stored session per block, however many reports
-    it has. Its sessions are replaced together, since a late report can join two of them.
+    it has. A late report can join two stored sessions, which are then replaced by one.
     """
     aircraft = "aircraft_registration"
     tracked = reports.where(F.isnotnull(aircraft)).select(
@@ -257,5 +265,17 @@ def tracking_sessions(reports: DataFrame, silence: timedelta = timedelta(hours=6
         block = F.window("session_start", f"{silence // timedelta(microseconds=1)} microseconds")
         return join_spans(total(instants, block))
 
-    totals = Totals(summarize, join_spans)
-    return LiveTable("tracking_sessions", first_sightings(tracked), [aircraft], totals)
+    def within_reach(stored: DataFrame, added: DataFrame) -> DataFrame:
+        reach = added.groupBy(aircraft).agg(
+            (F.min("session_start") - duration(silence)).alias("earliest"),
+            (F.max("session_end") + duration(silence)).alias("latest"),
+        )
+        return (
+            attach(stored, reach, [aircraft], "inner")
+            .where("session_end >= earliest AND session_start <= latest")
+            .drop("earliest", "latest")
+        )
+
+    key = [aircraft, "session_start"]
+    totals = Totals(summarize, within_reach, join_spans)
+    return LiveTable("tracking_sessions", first_sightings(tracked), key, totals)

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from airside.ingest.bronze import load_bronze
+from airside.ingest.bronze import Load, load_bronze
 from airside.ingest.incoming import from_responses
 from airside.models.build import publish_bronze_views
 from airside.plans.elt import finish_run
@@ -20,12 +20,11 @@ from airside.sources.warehouse import Warehouse
 from airside.streaming import deliveries
 
 
-def _load(warehouse: Warehouse, delivered: DataFrame) -> datetime | None:
-    """Load one delivery and return the time of its latest poll."""
+def _load(warehouse: Warehouse, delivered: DataFrame) -> tuple[datetime | None, Load]:
+    """Load one delivery; return the time of its latest poll and what it inserted."""
     with scratch_space(warehouse.spark) as scratch:
         incoming = from_responses(delivered, scratch)
-        load_bronze(warehouse, incoming, out_of_order=True)
-    return incoming.last_retrieved_at
+        return incoming.last_retrieved_at, load_bronze(warehouse, incoming, out_of_order=True)
 
 
 def start_ingest(
@@ -44,10 +43,11 @@ def start_ingest(
 def start_elt(
     responses: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """After each delivery's upsert, also rebuild the models, test them and save the marker."""
+    """After each delivery's upsert, also refresh the models, test them and save the marker."""
 
     def load_and_build(delivered: DataFrame, number: int) -> None:
-        finish_run(warehouse, _load(warehouse, delivered))
+        loaded_until, load = _load(warehouse, delivered)
+        finish_run(warehouse, loaded_until, only=load)
 
     checkpoint = warehouse.path("runs", "elt_checkpoint")
     return deliveries.start(responses, checkpoint, load_and_build, every)

@@ -108,16 +108,29 @@ def test_the_marts_catch_up_after_a_stop_between_bronze_and_marts(
 ):
     responses, inbox = tables["api_responses"], tmp_path / "inbox"
     create_bronze(warehouse, inputs.bronze)
-    deliver(inbox, "api_responses", responses[0::2])
-    stream = arriving(spark, str(inbox), RESPONSES_SCHEMA)
+    deliver(inbox, "api_responses", responses[0::4])
+    stream = arriving(spark, str(inbox), RESPONSES_SCHEMA, files_per_delivery=1)
     loads.start_elt(stream, warehouse).awaitTermination()
 
-    deliver(inbox, "api_responses", responses[1::2])
+    deliver(inbox, "api_responses", responses[1::4])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(loads, "_load", stop_after(loads._load))
         loads.start_elt(stream, warehouse).awaitTermination()
+    deliver(inbox, "api_responses", responses[2::4])
+    deliver(inbox, "api_responses", responses[3::4])
     loads.start_elt(stream, warehouse).awaitTermination()
 
+    # The fact is rebuilt at first and after the stop, and only merged into from then on.
+    writes = sorted(Path(warehouse.path("marts", "fct_flights")).iterdir())
+    assert [write.name.split("-")[1] for write in writes] == ["overwrite"] * 2 + ["upsert"] * 2
     assert_matches_sql(build.read_model(warehouse, "fct_flights"), "elt_full_run", inputs.folder)
+
+    def models():
+        stamps = ("dim_loaded_at", "fact_table_loaded_at")
+        return [rows_of(build.read_model(warehouse, name).drop(*stamps)) for name in build.MODELS]
+
+    refreshed = models()
+    build.build_models(warehouse)
+    assert refreshed == models()
     assert load_marker(warehouse.markers.read()) == max(r["retrieved_at"] for r in responses)
     assert warehouse.table("runs", "quality_report").read().count() == 5

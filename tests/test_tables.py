@@ -53,7 +53,15 @@ def test_any_sequence_of_writes_equals_the_same_on_a_list(spark, table, frame):
 def test_an_upsert_writes_only_its_own_rows(spark, table, frame):
     table.overwrite(frame(("a", 1), ("b", 2)))
     table.upsert(frame(("b", 3)), ["k"])
-    assert rows_of(spark.read.parquet(f"{table.path}/00000002-upsert-by-k")) == [("b", 3)]
+    assert rows_of(spark.read.parquet(f"{table.path}/00000002-upsert-by-k"), "k", "v") == [("b", 3)]
+
+
+def test_an_upsert_can_remove_keys_and_a_later_one_bring_them_back(spark, table, frame):
+    table.overwrite(frame(("a", 1), ("b", 2), (None, 3), ("c", 4)))
+    written = table.upsert(frame(("b", 5)), ["k"], remove=frame(("a", 0), ("b", 0), (None, 0)))
+    assert (rows_of(written), rows_of(table.read())) == ([("b", 5)], [("b", 5), ("c", 4)])
+    table.upsert(frame(("a", 6)), ["k"], remove=frame(("b", 0)))
+    assert rows_of(spark.sql(table.select_statement())) == [("a", 6), ("c", 4)]
 
 
 def test_an_upsert_is_matched_to_the_stored_columns_by_name(spark, table, frame):
@@ -65,27 +73,27 @@ def test_an_upsert_is_matched_to_the_stored_columns_by_name(spark, table, frame)
 
 
 def test_a_stopped_write_leaves_the_earlier_rows(table, frame):
-    table.overwrite(frame(("a", 1)), delivery=0)
+    table.overwrite(frame(("a", 1)), progress=0)
     broken = frame(("a", 2)).withColumn("v", F.raise_error(F.lit("stopped")).cast("int"))
     with pytest.raises(Exception, match="stopped"):
-        table.overwrite(broken, delivery=1)
+        table.overwrite(broken, progress=1)
     # A process that dies leaves its files but no success marker.
-    table.overwrite(frame(("a", 3)), delivery=1)
-    next(Path(table.path).glob("*-delivery-1/_SUCCESS")).unlink()
+    table.overwrite(frame(("a", 3)), progress=1)
+    next(Path(table.path).glob("*-at-1/_SUCCESS")).unlink()
 
-    assert (rows_of(table.read()), table.last_delivery()) == ([("a", 1)], 0)
-    table.upsert(frame(("b", 4)), ["k"], delivery=1)
-    assert (rows_of(table.read()), table.last_delivery()) == ([("a", 1), ("b", 4)], 1)
+    assert (rows_of(table.read()), table.progress()) == ([("a", 1)], 0)
+    table.upsert(frame(("b", 4)), ["k"], progress=1)
+    assert (rows_of(table.read()), table.progress()) == ([("a", 1), ("b", 4)], 1)
 
 
 def test_compaction_keeps_readers_and_names_what_can_go(table, frame):
     table.overwrite(frame(("a", 1)))
     earlier = table.read()
-    table.upsert(frame(("a", 2)), ["k"], delivery=7)
+    table.upsert(frame(("a", 2)), ["k"], progress=7)
     assert table.obsolete_folders() == []
     table.compact()
     assert (rows_of(earlier), rows_of(table.read())) == ([("a", 1)], [("a", 2)])
-    assert (len(table.obsolete_folders()), table.last_delivery()) == (2, 7)
+    assert (len(table.obsolete_folders()), table.progress()) == (2, 7)
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, frame):
