@@ -38,45 +38,41 @@ def connection_options(
     closes = arrival + duration(longest + timedelta(microseconds=1))
     actual = F.col("arr_actual")
     ready = F.when(actual > arrival, F.least(actual + duration(shortest), closes))
-    events = """stack(7, 'leaves', dep_iata, false, dep_scheduled,
-                         'leaves', dep_iata, true, dep_scheduled,
-                         'opens', arr_iata, false, opens,
-                         'opens', arr_iata, true, opens,
-                         'closes', arr_iata, false, closes,
-                         'closes', arr_iata, true, closes,
-                         'ready', arr_iata, false, ready) AS (event, airport, own, instant)"""
-    timelines = order_groups(
+    events = """stack(7, 'leaves', dep_iata, NULL, dep_scheduled,
+                         'opens', arr_iata, NULL, opens,
+                         'closes', arr_iata, NULL, closes,
+                         'ready', arr_iata, NULL, ready,
+                         'own_leaves', dep_iata, airline_iata, dep_scheduled,
+                         'own_opens', arr_iata, airline_iata, opens,
+                         'own_closes', arr_iata, airline_iata, closes)
+                AS (event, airport, airline, instant)"""
+    marked = (
         latest_legs(reports)
         .where(is_operated() & ~has_status("cancelled"))
         .withColumns({"opens": opens, "closes": closes, "ready": ready})
-        .selectExpr(*LEG, "airline_iata", "arr_actual IS NOT NULL AS landed", events)
+        .selectExpr(*LEG, "arr_actual IS NOT NULL AS landed", events)
         .dropna(subset=["airport", "instant"])
-        .where("NOT own OR airline_iata IS NOT NULL")
-        .selectExpr(
-            *LEG, "landed", "event", "airport", "instant",
-            "if(own, airline_iata, NULL) AS airline",
-            "int(event = 'leaves') AS departs",
-        ),
+        .where("airline IS NOT NULL OR NOT startswith(event, 'own')")
+        .withColumn("departs", F.expr("int(endswith(event, 'leaves'))"))
+    )
+    # At one instant marks come first, so each counts the departures strictly before it.
+    timelines = order_groups(
+        marked,
         ["airport", "airline"],
         ["instant", "departs", *LEG, "event"],
         census=reports.select(F.explode(F.array(*ROUTE))).dropna(),
     ).scan(gone=sum_before("departs"))
-
-    def gone_at(event: str, timeline: str = "airline IS NULL") -> str:
-        return f"max(gone) FILTER (WHERE event = '{event}' AND {timeline})"
-
-    own = "airline IS NOT NULL"
+    marks = ("opens", "closes", "ready", "own_opens", "own_closes")
     return (
         timelines.rows.where("departs = 0")
-        .groupBy(*LEG, F.col("airport").alias("arr_iata"))
-        .agg(
-            F.expr(f"{gone_at('closes')} - {gone_at('opens')} AS connections"),
-            F.expr(f"coalesce({gone_at('closes', own)} - {gone_at('opens', own)}, 0)").alias(
-                "same_airline"
-            ),
-            F.expr(
-                f"if(bool_or(landed), coalesce({gone_at('ready')} - {gone_at('opens')}, 0), NULL)"
-            ).alias("missed"),
+        .groupBy(*LEG, "airport", "landed")
+        .agg(*(F.expr(f"max(if(event = '{mark}', gone, NULL)) AS {mark}") for mark in marks))
+        .selectExpr(
+            *LEG,
+            "airport AS arr_iata",
+            "closes - opens AS connections",
+            "coalesce(own_closes - own_opens, 0) AS same_airline",
+            "if(landed, coalesce(ready - opens, 0), NULL) AS missed",
         )
     )
 

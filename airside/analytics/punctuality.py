@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.analytics.traffic import ROUTE
@@ -26,13 +26,7 @@ from airside.functions.times import (
 from airside.models.airports import in_departure_regions
 from airside.models.legs import LEG, latest_legs
 from airside.operators.keyed import attach
-from airside.operators.ordered import (
-    OrderedGroups,
-    group_max,
-    group_size,
-    order_groups,
-    rows_before,
-)
+from airside.operators.quantiles import histogram, interpolated, nearest_rank
 from airside.sources.scratch import materialize
 
 
@@ -104,44 +98,28 @@ def airport_daily_performance(reports: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_by_route(legs: DataFrame, value: str, reports: DataFrame) -> OrderedGroups:
-    """Number each route's legs by ``value``: the basis of exact quantiles without a list."""
-    routes = order_groups(legs, ROUTE, [value, *LEG], census=reports.select(*ROUTE).dropna())
-    return routes.scan(position=rows_before(), route_legs=group_size())
-
-
-def _interpolated_quantile(value: str, quantile: str) -> Column:
-    """Aggregates rows of ``_sorted_by_route`` to the value at a position between two of them."""
-    below, above = (
-        f"max(if(position = {rounded}({quantile} * (route_legs - 1)), {value}, NULL))"
-        for rounded in ("floor", "ceil")
-    )
-    fraction = f"({quantile} * (count(*) - 1)) % 1"
-    return F.expr(f"{below} + {fraction} * ({above} - {below})")
-
-
 def route_block_times(reports: DataFrame) -> DataFrame:
     """Scheduled against actual durations on each route, with exact median and 90th percentile."""
     legs = (
         latest_legs(reports)
         .select(
-            *LEG,
             *ROUTE,
             seconds_between("dep_scheduled", "arr_scheduled").alias("planned"),
             seconds_between("dep_actual", "arr_actual").alias("flown"),
         )
-        .dropna()
+        .dropna(subset=ROUTE)
         .where("planned > 0 AND flown > 0")
     )
+    totals = [F.sum("planned").alias("planned"), F.expr("count_if(flown > planned) AS overruns")]
     return (
-        _sorted_by_route(legs, "flown", reports)
-        .rows.groupBy(*ROUTE)
+        histogram(legs, ROUTE, "flown", *totals)
+        .groupBy(*ROUTE)
         .agg(
-            F.count("*").alias("legs"),
-            F.avg(in_minutes("planned")).alias("avg_scheduled_minutes"),
-            in_minutes(_interpolated_quantile("flown", "0.5")).alias("median_actual_minutes"),
-            in_minutes(_interpolated_quantile("flown", "0.9")).alias("p90_actual_minutes"),
-            F.expr("count_if(flown > planned) AS overruns"),
+            F.sum("n").alias("legs"),
+            (in_minutes(F.sum("planned")) / F.sum("n")).alias("avg_scheduled_minutes"),
+            in_minutes(interpolated(0.5)).alias("median_actual_minutes"),
+            in_minutes(interpolated(0.9)).alias("p90_actual_minutes"),
+            F.sum("overruns").alias("overruns"),
         )
     )
 
@@ -149,18 +127,23 @@ def route_block_times(reports: DataFrame) -> DataFrame:
 def delay_outliers(reports: DataFrame, min_legs: int = 10, spreads: int = 3) -> DataFrame:
     """Legs whose arrival delay is over ``spreads`` interquartile ranges outside their route's."""
     delay = seconds_between("arr_scheduled", "arr_actual").alias("delay")
-    legs = latest_legs(reports).select(*LEG, *ROUTE, delay).dropna()
-    quartiles = {
-        f"q{n}": group_max(F.expr(f"if(position + 1 = ({n} * route_legs + 3) DIV 4, delay, NULL)"))
-        for n in (1, 3)
-    }
-    routes = _sorted_by_route(legs, "delay", reports).where(f"route_legs >= {min_legs}")
+    legs = materialize(latest_legs(reports).select(*LEG, *ROUTE, delay).dropna())
+    quartiles = materialize(
+        histogram(legs, ROUTE, "delay")
+        .groupBy(*ROUTE)
+        .agg(
+            F.sum("n").alias("route_legs"),
+            nearest_rank(0.25).alias("q1"),
+            nearest_rank(0.75).alias("q3"),
+        )
+        .where(F.col("route_legs") >= min_legs)
+    )
     return (
-        routes.scan(**quartiles)
-        .rows.where(f"greatest(delay - q3, q1 - delay) > {spreads} * (q3 - q1)")
+        legs.join(quartiles, list(ROUTE))
+        .where(f"greatest(delay - q3, q1 - delay) > {spreads} * (q3 - q1)")
         .select(
             *LEG, *ROUTE, in_minutes("delay").alias("arrival_delay"), "route_legs",
-            *(in_minutes(name).alias(name) for name in quartiles),
+            in_minutes("q1").alias("q1"), in_minutes("q3").alias("q3"),
         )
     )
 

@@ -83,9 +83,14 @@ def group_max(value: Column | str) -> Scan:
     return _whole_group(F.max, as_column(value))
 
 
+def group_sum(value: Column | str) -> Scan:
+    """The sum over the whole group."""
+    return _whole_group(F.sum, as_column(value))
+
+
 def group_size() -> Scan:
     """The number of rows in the whole group."""
-    return _whole_group(F.sum, F.lit(1))
+    return group_sum(F.lit(1))
 
 
 def _whole_group(aggregate: Callable[[Column], Column], value: Column) -> Scan:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airside.operators import ordered
+from airside.operators import ordered, quantiles
 from airside.operators.graphs import connected_components, least_costs, page_rank
 from airside.operators.keyed import attach
 from airside.sources.scratch import scratch_space
@@ -86,6 +86,20 @@ def test_a_hot_key_is_split_when_its_own_totals_are_attached(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("quantile", [0, 0.25, 0.9, 1])
+def test_quantiles_equal_those_of_the_sorted_values(spark, quantile):
+    chance = random.Random(3)
+    groups = {size: [chance.randrange(-9, 60) for _ in range(size)] for size in (1, 2, 4, 11, 300)}
+    rows = spark.createDataFrame([(k, v) for k in groups for v in groups[k]], "k int, v int")
+    limits = {ordered.UNSLICED_ROWS_SETTING: 10, "spark.sql.shuffle.partitions": 20}
+    with settings(spark, limits):
+        by_key = quantiles.histogram(rows, ["k"], "v").groupBy("k")
+        found = by_key.agg(quantiles.nearest_rank(quantile), quantiles.interpolated(quantile))
+        for key, nearest, between in found.collect():
+            assert nearest == np.quantile(groups[key], quantile, method="inverted_cdf")
+            assert float(between) == pytest.approx(np.quantile(groups[key], quantile))
+
+
 def test_components_of_a_long_chain_a_star_and_random_links(spark, scratch):
     chance = random.Random(2)
     links = [(f"chain{n:04d}", f"chain{n + 1:04d}") for n in range(1500)]
