@@ -6,6 +6,7 @@ count. State therefore grows with the number of keys and is kept on disk, in Roc
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ _STATE_DEFAULTS = {
     # Keeping the row count up to date costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Starting a query changes the session's settings for a moment.
+_STARTING = threading.Lock()
 
 
 def arriving(
@@ -67,9 +70,10 @@ def start(
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the settings when it starts, so the session can have its own back at once.
-    borrowed = set_defaults(stream.sparkSession, _STATE_DEFAULTS)
-    try:
-        return writer.foreachBatch(handle).start()
-    finally:
-        for name in borrowed:
-            stream.sparkSession.conf.unset(name)
+    with _STARTING:
+        borrowed = set_defaults(stream.sparkSession, _STATE_DEFAULTS)
+        try:
+            return writer.foreachBatch(handle).start()
+        finally:
+            for name in borrowed:
+                stream.sparkSession.conf.unset(name)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import DataFrame
 
 from airside.expected_sql import expected_sql
 from airside.sources.inputs import INPUT_SCHEMAS
@@ -79,12 +80,12 @@ def assert_same_rows(actual, expected):
     assert len(got) == len(wanted)
 
 
-def assert_matches_sql(frame, name, data_dir):
-    """The DataFrame has the rows of the named statement, which states all that can be stated."""
+def assert_matches_sql(result, name, data_dir):
+    """A DataFrame or Arrow table has the rows of the named statement, which states all it can."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = duck(data_dir, expected_sql(name))
-    assert set(frame.columns) - set(expected.column_names) <= VOLATILE_COLUMNS
-    assert_same_rows(frame.toArrow(), expected)
-    return expected.num_rows
+    assert set(actual.column_names) - set(expected.column_names) <= VOLATILE_COLUMNS
+    assert_same_rows(actual, expected)
 
 
 @contextmanager

@@ -1,7 +1,9 @@
-"""Every query that SQL can state is compared with that SQL, on ordinary and on awkward data."""
+"""Every query that SQL can state is compared with that SQL, on three kinds of data."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airside.catalog import all_queries
@@ -38,25 +40,62 @@ WITH_ORDERED_GROUPS = [
 ]
 
 
+def run_ahead(request, spark, folder):
+    """Start the queries of all selected tests that use the fixture; small jobs overlap well."""
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield folder, {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("awkward"), **Awkward(seed=1).tables())
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return data_folder(tmp_path_factory.mktemp("empty"))
+def on_sample(request, spark, data_root):
+    yield from run_ahead(request, spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    yield from run_ahead(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, tmp_path_factory):
+    yield from run_ahead(request, spark, data_folder(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), name, folder)
+def test_on_sample_data(on_sample, name):
+    folder, results = on_sample
+    assert_matches_sql(results[name].result(), name, folder)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_data(spark, awkward_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir) > 0
+def test_on_awkward_data(on_awkward, name):
+    folder, results = on_awkward
+    assert_matches_sql(results[name].result(), name, folder)
+    assert results[name].result().num_rows > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(on_empty, name):
+    folder, results = on_empty
+    if name in WITHOUT_SQL:
+        assert results[name].result().num_rows == 0
+    else:
+        assert_matches_sql(results[name].result(), name, folder)
 
 
 @pytest.mark.parametrize("name", WITH_ORDERED_GROUPS)
@@ -64,12 +103,3 @@ def test_with_groups_cut_into_slices(spark, awkward_dir, name, monkeypatch):
     monkeypatch.setattr("airside.operators.ordered._has_hot_group", lambda *_: True)
     with settings(spark, {"spark.sql.shuffle.partitions": "23"}):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in WITHOUT_SQL:
-        assert result.isEmpty()
-    else:
-        assert_matches_sql(result, name, empty_dir)
