@@ -112,7 +112,7 @@ def check(args: argparse.Namespace) -> int:
 
 
 def sql(args: argparse.Namespace) -> None:
-    """Answer SQL on bronze.flights, staging.stg_flights and the tables in marts."""
+    """Answer SQL on bronze.flights, staging.stg_flights and the tables in marts, live and runs."""
     warehouse = _warehouse(args)
     build.publish_warehouse(warehouse)
     _deliver(warehouse.spark.sql(args.statement), args)
@@ -128,8 +128,7 @@ def compact(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     table = warehouse.table(args.layer, args.table)
     table.compact()
-    if warehouse.bronze.exists():
-        build.publish_warehouse(warehouse)
+    build.publish_warehouse(warehouse)
     print(*table.obsolete_folders(), sep="\n")
 
 

@@ -107,11 +107,12 @@ def publish_bronze_views(warehouse: Warehouse) -> None:
 
 
 def publish_warehouse(warehouse: Warehouse) -> None:
-    """Publish bronze, staging and the marts built earlier, without building anything."""
-    publish_bronze_views(warehouse)
-    for name in MARTS:
-        if warehouse.table("marts", name).exists():
-            warehouse.publish_table("marts", name)
+    """Publish everything that the warehouse holds, without building anything."""
+    if warehouse.bronze.exists():
+        publish_bronze_views(warehouse)
+    for layer in ("marts", "live", "runs"):
+        for name in warehouse.table_names(layer):
+            warehouse.publish_table(layer, name)
 
 
 def read_model(warehouse: Warehouse, name: str) -> DataFrame:

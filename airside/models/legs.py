@@ -16,6 +16,7 @@ from airside.functions.flights import arrival_delay, departure_delay, is_operate
 from airside.functions.times import hours_between, time_literal
 from airside.operators.keyed import first_per_key
 from airside.operators.ordered import OrderedGroups, order_groups
+from airside.sources.partitioned import PartitionedTable
 
 LEG = ("flight_iata", "dep_scheduled")
 REPORT_ORDER = ("data_retrieved_at", "report_id")
@@ -73,15 +74,9 @@ def refresh_flight_legs(
     if dates is not None:
         reports = _scheduled_on(reports, dates)
     facts = fct_flight_legs(reports)
-    (
-        # Rebalancing gives each day few files, and still splits a day that is too big for a task.
-        facts.hint("rebalance", "flight_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("flight_date")
-        .parquet(path)
-    )
-    return reports.sparkSession.read.schema(facts.schema).parquet(path).select(*facts.columns)
+    table = PartitionedTable(reports.sparkSession, path, facts.schema, "flight_date")
+    table.rewrite_parts(facts)
+    return table.read()
 
 
 def _scheduled_on(reports: DataFrame, dates: Sequence[date]) -> DataFrame:

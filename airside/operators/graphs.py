@@ -42,7 +42,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             .agg(F.min("lowest")["node"].alias("merged"))
         )
         merges.append(merge)
-        edges = scratch.keep(_contract(edges, merge))
+        edges = scratch.keep(_merged_edges(edges, merge))
         if edges.isEmpty():
             break
 
@@ -59,7 +59,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return attach(labels, names, ["merged"]).drop("merged")
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in "ab":
         edges = attach(edges, merge.toDF(end, f"new_{end}"), [end])
     return (

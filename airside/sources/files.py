@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -28,3 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.isFile(location)
+
+
+def write_complete(writer: DataFrameWriter, folder: str) -> None:
+    """Write Parquet to a new folder and then mark it complete, whatever the cluster's default."""
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/_SUCCESS")

@@ -25,7 +25,6 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from airside.sources import files
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(r"(\d+)-(overwrite|append|upsert)(?:-by-([\w.]+))?(?:-at-(\d+))?")
 # The number of the write that a row is read from.
 _WRITE_NUMBER = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
@@ -175,7 +174,7 @@ class Table:
     ) -> DataFrame:
         number = 1 + max((write.number for write in self._started()), default=0)
         folder = self._folder(_Write(number, mode, key, progress))
-        rows.write.option(_MARK_SUCCESS, "true").parquet(folder)
+        files.write_complete(rows.write, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _layout(self, write: _Write | None) -> StructType | None:
@@ -195,7 +194,7 @@ class Table:
     def _committed(self) -> Iterator[_Write]:
         """The finished writes, newest first."""
         for write in reversed(self._started()):
-            if files.exists(self.spark, f"{self._folder(write)}/_SUCCESS"):
+            if files.is_complete(self.spark, self._folder(write)):
                 yield write
 
     def _live(self) -> list[_Write]:

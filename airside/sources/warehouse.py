@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airside.schemas import MARKERS_SCHEMA, STORED_BRONZE_SCHEMA
+from airside.sources import files
 from airside.sources.scratch import new_folder
 from airside.sources.tables import Table
 
@@ -35,6 +36,11 @@ class Warehouse:
     def table(self, layer: str, name: str, schema: StructType | None = None) -> Table:
         return Table(self.spark, self.path(layer, name), schema)
 
+    def table_names(self, layer: str) -> list[str]:
+        """The tables that have been written in a layer."""
+        folders = files.list_names(self.spark, f"{self.root}/{layer}")
+        return sorted(name for name in folders if self.table(layer, name).exists())
+
     @property
     def bronze(self) -> Table:
         return self.table("bronze", "flights", STORED_BRONZE_SCHEMA)

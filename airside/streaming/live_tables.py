@@ -2,7 +2,7 @@
 
 Each function describes one table; ``LiveTable.start`` keeps it. The final rows do not depend on
 the order of arrival, the size of deliveries, repeated reports or restarts, and a delivery writes
-only the rows that it changes.
+only the rows of the keys that it touches.
 """
 
 from __future__ import annotations

@@ -39,7 +39,7 @@ def test_load_build_test_ask_and_export(spark, airside, tmp_path, place, prefix)
     saved = [response(1, record("A1"), record("A2", departure={"icao": "LPVR"}))]
     responses = f"{data_folder(tmp_path, api_responses=saved)}/api_responses.parquet"
     with pytest.raises(SystemExit, match="No table has been written"):
-        airside("sql", *place, "SELECT 1")
+        airside("build", *place)
     airside("resume", *place, "--responses", responses)
     assert "dim_airports" in airside("build", *place, "--select", "dim_airports")
     airside("run", *place, "--responses", responses)
@@ -49,6 +49,7 @@ def test_load_build_test_ask_and_export(spark, airside, tmp_path, place, prefix)
     airside("test", *place, "--strict", exit_code=1)
     tables = f"{prefix}marts.fct_flights JOIN {prefix}bronze.flights USING (flight_id)"
     assert "|2 " in airside("sql", *place, f"SELECT count(*) FROM {tables}")
+    assert "loaded" in airside("sql", *place, f"SELECT outcome FROM {prefix}runs.load_log")
     assert "00000001-upsert" in airside("compact", *place, "bronze", "flights")
     exported = airside("export", *place, tmp_path / "exports").strip()
     assert spark.read.parquet(exported).count() == 2
@@ -69,11 +70,11 @@ def test_polling_needs_a_key_and_fails_when_refused(spark, airside, place, monke
     airside(*arguments, exit_code=1)
 
 
-def test_live_tables_and_named_queries(spark, airside, tmp_path, place):
+def test_live_tables_and_named_queries(spark, airside, tmp_path, place, prefix):
     leg = {"flight_iata": "A1", "dep_scheduled": at("10:00"), "dep_iata": "LIS", "arr_iata": "OPO"}
     data = data_folder(tmp_path, flight_reports=numbered_reports([leg]))
     airside("live", "latest_flights", *place, "--reports", f"{data}/flight_reports.parquet")
-    assert spark.read.parquet(f"{tmp_path}/warehouse/live/latest_flights/0*").count() == 1
+    assert "A1" in airside("sql", *place, f"SELECT * FROM {prefix}live.latest_flights")
 
     assert "busiest_routes: The ten busiest routes" in airside("list")
     airside("query", "busiest_routes", "--data", data, "--output", tmp_path / "routes")

@@ -65,7 +65,7 @@ def test_merging_into_the_fact_again_adds_no_rows(spark, warehouse):
         ]
 
 
-def test_rewriting_one_day_of_legs_leaves_the_others_untouched(spark, tmp_path):
+def test_rewriting_one_day_of_legs_leaves_the_others_untouched(spark, tmp_path, capsys):
     def reports(status):
         days = ("2024-03-01T23:59", "2024-03-02T00:00")
         rows = [{"flight_iata": "A", "dep_scheduled": at(d), "flight_status": status} for d in days]
@@ -73,11 +73,15 @@ def test_rewriting_one_day_of_legs_leaves_the_others_untouched(spark, tmp_path):
 
     path = str(tmp_path / "legs")
     legs.refresh_flight_legs(reports("scheduled"), path)
-    other_day = set(Path(path, "flight_date=2024-03-02").iterdir())
     stored = legs.refresh_flight_legs(reports("landed"), path, [date(2024, 3, 1)])
 
     assert rows_of(stored, "flight_date", "flight_status") == [
         (date(2024, 3, 1), "landed"),
         (date(2024, 3, 2), "scheduled"),
     ]
-    assert set(Path(path, "flight_date=2024-03-02").iterdir()) == other_day
+    assert {Path(file).parts[-3:-1] for file in stored.inputFiles()} == {
+        ("write=2", "flight_date=2024-03-01"),
+        ("write=1", "flight_date=2024-03-02"),
+    }
+    stored.where("flight_date = DATE '2024-03-01'").explain("formatted")
+    assert "PartitionFilters: [isnotnull(flight_date" in capsys.readouterr().out
