@@ -124,12 +124,18 @@ def export(args: argparse.Namespace) -> None:
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Rewrite a table as one folder, and print the folders that it no longer needs."""
+    """Rewrite a table as one folder, which makes it cheaper to read."""
     warehouse = _warehouse(args)
-    table = warehouse.table(args.layer, args.table)
-    table.compact()
+    warehouse.table(args.layer, args.table).compact()
     build.publish_warehouse(warehouse)
-    print(*table.obsolete_folders(), sep="\n")
+
+
+def obsolete(args: argparse.Namespace) -> None:
+    """Print the folders that no table or view needs any more. Nothing is removed."""
+    warehouse = _warehouse(args)
+    build.publish_warehouse(warehouse)
+    for folder in warehouse.obsolete_folders():
+        print(folder)
 
 
 def query(args: argparse.Namespace) -> None:
@@ -182,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     compacting = command("compact", compact)
     compacting.add_argument("layer")
     compacting.add_argument("table")
+    command("obsolete", obsolete)
     asking, querying = command("sql", sql), command("query", query, warehouse=False)
     asking.add_argument("statement")
     querying.add_argument("name", choices=all_queries(), metavar="name")

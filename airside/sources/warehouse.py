@@ -12,6 +12,8 @@ from airside.sources import files
 from airside.sources.scratch import new_folder
 from airside.sources.tables import Table
 
+LAYERS = ("bronze", "staging", "marts", "live", "runs")
+
 
 class Warehouse:
     """Tables stored at ``<root>/<layer>/<name>`` and published as ``<prefix><layer>.<name>``.
@@ -41,6 +43,11 @@ class Warehouse:
         folders = files.list_names(self.spark, f"{self.root}/{layer}")
         return sorted(name for name in folders if self.table(layer, name).exists())
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders, of all tables, that hold only replaced rows."""
+        tables = [self.table(layer, name) for layer in LAYERS for name in self.table_names(layer)]
+        return [folder for table in tables for folder in table.obsolete_folders()]
+
     @property
     def bronze(self) -> Table:
         return self.table("bronze", "flights", STORED_BRONZE_SCHEMA)

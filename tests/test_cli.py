@@ -50,7 +50,9 @@ def test_load_build_test_ask_and_export(spark, airside, tmp_path, place, prefix)
     tables = f"{prefix}marts.fct_flights JOIN {prefix}bronze.flights USING (flight_id)"
     assert "|2 " in airside("sql", *place, f"SELECT count(*) FROM {tables}")
     assert "loaded" in airside("sql", *place, f"SELECT outcome FROM {prefix}runs.load_log")
-    assert "00000001-upsert" in airside("compact", *place, "bronze", "flights")
+    assert "bronze/flights" not in airside("obsolete", *place)
+    airside("compact", *place, "bronze", "flights")
+    assert "bronze/flights/00000001-upsert" in airside("obsolete", *place)
     exported = airside("export", *place, tmp_path / "exports").strip()
     assert spark.read.parquet(exported).count() == 2
 

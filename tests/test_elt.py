@@ -13,6 +13,7 @@ from airside.ingest.bronze import create_bronze, export_bronze, load_bronze
 from airside.ingest.incoming import from_responses
 from airside.ingest.run_log import load_marker
 from airside.models import build, marts, staging
+from airside.models.refresh import refresh_models
 from airside.plans import elt
 from airside.schemas import BRONZE_COLUMNS, FEED_PATHS, RESPONSES_SCHEMA
 from airside.sources.inputs import Inputs
@@ -208,6 +209,15 @@ def test_a_failed_build_keeps_the_old_table_and_the_marker(spark, warehouse, mon
     assert load_marker(warehouse.markers.read()) == FIRST_POLL["retrieved_at"]
 
 
+def test_a_refresh_drops_a_flight_that_lost_its_last_valid_row(warehouse):
+    refresh_models(warehouse, load(warehouse, FIRST_POLL))
+    refresh_models(warehouse, load(warehouse, response(2, record("YY6", arrival=None))))
+    assert warehouse.table("marts", "fct_flights").obsolete_folders() == []
+    fact, airports = (build.read_model(warehouse, n) for n in ("fct_flights", "dim_airports"))
+    assert rows_of(fact, "flight_id") == [("TP1",), ("TP2",), ("ZZ5",)]
+    assert ("PDL",) not in rows_of(airports, "airport_iata")
+
+
 def test_one_model_can_be_built_alone(warehouse):
     load(warehouse, FIRST_POLL)
     build.build_models(warehouse, ["dim_airlines"])
