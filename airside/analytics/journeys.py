@@ -32,6 +32,9 @@ def connection_options(
     airport has a timeline of its departures, and another for each airline. An arrival puts marks
     on them where its window opens and closes and where its passengers are really ready; the number
     of departures between two marks is a difference of running counts.
+
+    Timelines are kept per day on which windows open, which spreads a hub over many tasks. A
+    departure soon after midnight is therefore on the previous day's timeline too.
     """
     arrival = F.when(F.expr("arr_scheduled > dep_scheduled"), F.col("arr_scheduled"))
     opens = arrival + duration(shortest)
@@ -46,21 +49,29 @@ def connection_options(
                          'own_opens', arr_iata, airline_iata, opens,
                          'own_closes', arr_iata, airline_iata, closes)
                 AS (event, airport, airline, instant)"""
+    instant = F.col("instant")
+    first_day, last_day = (
+        F.unix_date(F.to_date(F.when(F.col("departs") == 1, time).otherwise(F.col("opens"))))
+        for time in (instant - duration(longest - shortest), instant)
+    )
     marked = (
         latest_legs(reports)
         .where(is_operated() & ~has_status("cancelled"))
         .withColumns({"opens": opens, "closes": closes, "ready": ready})
-        .selectExpr(*LEG, "arr_actual IS NOT NULL AS landed", events)
+        .selectExpr(*LEG, "opens", "arr_actual IS NOT NULL AS landed", events)
         .dropna(subset=["airport", "instant"])
         .where("airline IS NOT NULL OR NOT startswith(event, 'own')")
         .withColumn("departs", F.expr("int(endswith(event, 'leaves'))"))
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .drop("opens")
     )
+    both_ends = "stack(2, dep_iata, to_date(dep_scheduled), arr_iata, to_date(arr_scheduled))"
     # At one instant marks come first, so each counts the departures strictly before it.
     timelines = order_groups(
         marked,
-        ["airport", "airline"],
+        ["airport", "day", "airline"],
         ["instant", "departs", *LEG, "event"],
-        census=reports.select(F.explode(F.array(*ROUTE))).dropna(),
+        census=reports.selectExpr(both_ends).dropna(),
     ).scan(gone=sum_before("departs"))
     marks = ("opens", "closes", "ready", "own_opens", "own_closes")
     return (

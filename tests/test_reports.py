@@ -43,6 +43,17 @@ def test_connections_include_both_ends_of_the_window(reports):
     assert rows_of(found, "connections", "same_airline", "missed") == [(3, 1, 1)]
 
 
+def test_connections_reach_across_midnight(reports):
+    onward = ["23:59:59.999999", "2024-03-02T03:14:59.999999", "2024-03-02T03:15"]
+    table = reports(
+        leg("A1", "OPO-LIS", "22:00", "23:14:59.999999", late=(0, 1)),
+        leg("A2", "OPO-LIS", "22:00", "23:15", late=(0, None)),
+        *(leg(f"B{n}", "LIS-FNC", time, "2024-03-02T09:00") for n, time in enumerate(onward)),
+    )
+    found = journeys.connection_options(table).where("arr_iata = 'LIS'")
+    assert rows_of(found, "flight_iata", "connections", "missed") == [("A1", 2, 1), ("A2", 2, None)]
+
+
 def test_a_journey_with_more_legs_can_arrive_first(reports):
     table = reports(
         leg("A1", "LIS-CCC", "08:00", "20:00"),
