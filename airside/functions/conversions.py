@@ -12,8 +12,7 @@ _SECONDS = r"(?::[0-5]\d(?:\.\d+)?)?"
 _TIMESTAMP = rf"^({_DATE}(?:[T ]{_CLOCK}{_SECONDS})?)(?:(?<!-\d\d)(?:Z|[+-]{_CLOCK}))?\z"
 # The spelling of nearly all times in the feed.
 _PLAIN_UTC = r"^[12]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\+00:00\z"
-# The last form is how Spark's JSON reader spells very large and very small fractional numbers.
-_DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+|\d\.\d+E-?\d{1,2})\z"
+_DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
 
 def to_integer(column: str) -> Column:

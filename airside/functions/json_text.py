@@ -1,14 +1,38 @@
-"""Strict reading of JSON text with Spark's built-in parser."""
+"""Strict reading of JSON text with Spark's built-in parser.
+
+Left to itself, that parser ignores whatever follows the first value, passes fractional numbers
+through a double, and keeps the earlier value of a repeated key if the later one has another type.
+A usual text is parsed once; only one that shows a sign of these cases is read again, with care.
+"""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+
+from airside.functions.binding import bound
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# The start of a JSON string whose text begins with a brace, written plainly or escaped.
-_QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
+# A word that no text can know, and so cannot forge.
+_MARK = f"m{secrets.token_hex(16)}"
+_FAULT = f"{_MARK}_fault"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAULT,
+}
+
+# The start of a JSON string whose text begins with a brace or bracket, written plainly or escaped.
+_QUOTED_OPENING = r'"(?:[{\[]|\\u00[57][bB])'
+_END_OF_VALUE = r"(?=\s*+[,}\]])"
+_NO_INTEGER = r"(?:-0|-?\d++[.eE][-+eE\d]*+)"
+_SURVIVES_A_DOUBLE = r"-?(?:[1-9]\d{0,6}|0(?!\.000))\.(?:0|\d{0,6}[1-9])"
+_RESPELLED = rf"[:,\[]\s*+(?={_NO_INTEGER}{_END_OF_VALUE})(?!{_SURVIVES_A_DOUBLE}{_END_OF_VALUE})"
+# Group 1 runs from the last match, past whole strings, to the number in group 2.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_NO_INTEGER})(?:\d++|[^"]))*+)([-+.eE\d]++)'
+_MARKED_NUMBER = rf'(?:\\")?{_MARK}([-+.eE\d]++){_MARK}(?:\\")?'
 
 
 def parse_json(text: Column, schema: DataType | str) -> Column:
@@ -16,30 +40,79 @@ def parse_json(text: Column, schema: DataType | str) -> Column:
     return F.from_json(text, schema, _STANDARD_JSON)
 
 
+def _parse_framed(text: Column, schema: StructType) -> Column:
+    """Parse the text with an end mark behind it, which makes the parser read all of it."""
+    element = StructType([*schema, StructField(_MARK, BooleanType())])
+    frame = StructType().add(_MARK, ArrayType(element)).add(_FAULT, StringType())
+    before, after = F.lit(f'{{"{_MARK}":['), F.lit(f',{{"{_MARK}":true}}]}}')
+    return parse_json(F.concat(before, text, after), frame)
+
+
+def _is_flawless(framed: Column) -> Column:
+    """Whether the frame held one object, all of whose members had the declared types."""
+    only_the_mark_follows = F.slice(framed[_MARK][_MARK], 2, 2).eqNullSafe(F.lit([True]))
+    return framed[_FAULT].isNull() & only_the_mark_follows & F.get(framed[_MARK], 0).isNotNull()
+
+
 def is_json_object(text: Column) -> Column:
-    """Whether the text is one complete JSON object and nothing else. Never null.
+    """Whether the text is one complete JSON object and nothing else. Never null."""
+    return bound(_parse_framed(text, StructType()), _is_flawless)
 
-    The parser stops after the first value, so it would miss anything that follows the object.
-    Parsing the text as the first element of an array makes it read to the end.
-    """
-    pair = parse_json(
-        F.concat(F.lit("["), text, F.lit(',{"_end":"reached"}]')), "array<struct<_end: string>>"
+
+def _with_numbers_as_written(text: Column, schema: StructType) -> Column:
+    """Parse into text leaves, with the numbers disguised as marked strings on the way."""
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    unmarked = F.regexp_replace(F.to_json(parse_json(quoted, schema)), _MARKED_NUMBER, "$1")
+    return parse_json(unmarked, schema)
+
+
+def _without_quoted_openings(text: Column) -> Column:
+    """The text with no string that could pass for an object or array once it loses its quotes."""
+    return F.regexp_replace(text, _QUOTED_OPENING, '" ')
+
+
+def _last_values(text: Column, parsed: Column, schema: StructType) -> Column:
+    """``parsed`` without the nested members whose last value is of another type."""
+    as_text = StructType([StructField(field.name, StringType()) for field in schema])
+
+    def member(both: Column, field: StructField) -> Column:
+        value = both["parsed"][field.name]
+        if isinstance(field.dataType, StringType):
+            return value
+        opening = "[" if isinstance(field.dataType, ArrayType) else "{"
+        return F.when(both["last"][field.name].startswith(opening), value)
+
+    last = parse_json(_without_quoted_openings(text), as_text)
+    return bound(
+        F.struct(parsed.alias("parsed"), last.alias("last")),
+        lambda both: F.struct(*(member(both, field).alias(field.name) for field in schema)),
     )
-    complete = F.slice(pair["_end"], 2, 2) == F.array(F.lit("reached"))
-    return F.coalesce(text.rlike(r"^\s*\{") & complete, F.lit(False))
 
 
-def array_elements(text: Column, member: str) -> Column:
-    """The text of each element of the array under ``member``; null if that is no array."""
-    return parse_json(text, f"{member} array<string>")[member]
+def read_object(text: Column, schema: StructType, exact_numbers: bool = True) -> Column:
+    """The members of a JSON object; null unless the text is one complete object and nothing else.
+
+    Of a repeated key the last value counts, and a nested member of another type is null. With
+    ``exact_numbers``, for which all leaves must be text, numbers are kept as they are written.
+    """
+    parsed = _with_numbers_as_written(text, schema) if exact_numbers else parse_json(text, schema)
+    respelled = text.rlike(_RESPELLED) if exact_numbers else F.lit(False)
+
+    def members(framed: Column) -> Column:
+        first = F.get(framed[_MARK], 0)
+        usual = F.struct(*(first[name].alias(name) for name in schema.fieldNames()))
+        return F.when(_is_flawless(framed) & ~respelled, usual)
+
+    with_care = F.when(is_json_object(text), _last_values(text, parsed, schema))
+    return F.coalesce(bound(_parse_framed(text, schema), members), with_care)
 
 
 def element_openings(text: Column, member: str, elements: Column) -> Column:
-    """A twin of ``array_elements`` in which only JSON objects start with a brace.
+    """A twin of the ``elements`` of array ``member`` in which only objects start with a brace.
 
     String elements lose their quotes, so one that spells an object looks like an object. The rare
     text that may hold such a string is read a second time with those braces blanked.
     """
-    blanked = F.regexp_replace(text, _QUOTED_BRACE, '" ')
-    ambiguous = text.contains('"{') | text.contains('"\\u007')
-    return F.when(ambiguous, array_elements(blanked, member)).otherwise(elements)
+    blanked = parse_json(_without_quoted_openings(text), f"{member} array<string>")[member]
+    ambiguous = elements.isNotNull() & (text.contains('"{') | text.contains('"\\u007'))
+    return F.when(ambiguous, blanked).otherwise(elements)

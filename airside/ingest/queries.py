@@ -58,7 +58,7 @@ def fetch_flight_feed(
     """
     fetched = fetch(Inputs(spark, data_dir).responses, options, from_recording)
     Warehouse.trial(spark).table("runs", "failed_requests").append(fetched.failures)
-    parsed = parse_records(fetched.records, "flight struct<iata: string>, flight_status string")
+    parsed = parse_records(fetched.records, ["flight", "flight_status"])
     return parsed.selectExpr(
         "poll_id",
         "position",

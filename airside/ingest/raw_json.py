@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
-from airside.functions.json_text import is_json_object, parse_json
+from airside.functions.json_text import parse_json, read_object
 from airside.operators.keyed import attach
 from airside.schemas import FEED_PATHS, SECTION_FIELDS
 from airside.sources.warehouse import Warehouse
 
 KNOWN_PATHS = (*SECTION_FIELDS, *FEED_PATHS.values())
-_MEMBERS = "map<string, string>"
+_MEMBERS = MapType(StringType(), StringType())
 
 
 def _unknown_members() -> Column:
@@ -29,7 +30,7 @@ def _unknown_members() -> Column:
 def unknown_keys(bronze: DataFrame) -> DataFrame:
     """The keys at the top or directly inside a section that survive only in ``raw_json``."""
     raw = F.col("raw_json")
-    sections = ", ".join(f"{section} {_MEMBERS}" for section in SECTION_FIELDS)
+    sections = StructType([StructField(section, _MEMBERS) for section in SECTION_FIELDS])
     # Of a key that is repeated within one record, only the last occurrence counts.
     last_occurrences = """
         if(size(array_distinct(members.path)) = size(members), members,
@@ -37,8 +38,8 @@ def unknown_keys(bronze: DataFrame) -> DataFrame:
                   (m, i) -> NOT array_contains(slice(members.path, i + 2, size(members)), m.path)))
     """
     return (
-        bronze.withColumn("raw_json", F.when(is_json_object(raw), raw))
-        .withColumns({"top": parse_json(raw, _MEMBERS), "sections": parse_json(raw, sections)})
+        bronze.withColumn("sections", read_object(raw, sections, exact_numbers=False))
+        .withColumn("top", F.when(F.isnotnull("sections"), parse_json(raw, _MEMBERS)))
         .withColumn("members", _unknown_members())
         .selectExpr("data_retrieved_at", f"inline({last_occurrences})")
         .groupBy("path")
@@ -53,10 +54,10 @@ def unknown_keys(bronze: DataFrame) -> DataFrame:
 
 def fill_from_raw_json(bronze: DataFrame, column: str, section: str, field: str) -> DataFrame:
     """Fill the nulls of a text column with ``section.field`` where that is a JSON string."""
-    raw = F.col("raw_json")
     # A variant keeps the JSON type, which tells the string "42" from the number 42.
-    value = parse_json(raw, f"{section} struct<{field}: variant>")[section][field]
-    usable = F.expr("schema_of_variant(_value) <=> 'STRING'") & is_json_object(raw)
+    schema = StructType().add(section, StructType().add(field, VariantType()))
+    value = read_object(F.col("raw_json"), schema, exact_numbers=False)[section][field]
+    usable = F.expr("schema_of_variant(_value) <=> 'STRING'")
     return (
         bronze.withColumn("_value", value)
         .withColumn(column, F.coalesce(column, F.when(usable, F.col("_value").cast("string"))))

@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from airside.functions.json_text import (
-    array_elements,
-    element_openings,
-    is_json_object,
-    parse_json,
-)
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from airside.functions.json_text import element_openings, read_object
 from airside.schemas import RECORD_SCHEMA
 from airside.sources.client import FeedOptions, Transport, over_http
 from airside.sources.feed import request_polls
@@ -23,6 +19,7 @@ from airside.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 _POLL = ["poll_id", "retrieved_at", "http_status", "failure"]
+_ENVELOPE = StructType().add("data", ArrayType(StringType()))
 
 
 def unpack(responses: DataFrame, limit: int | None = None) -> DataFrame:
@@ -30,32 +27,31 @@ def unpack(responses: DataFrame, limit: int | None = None) -> DataFrame:
 
     ``position`` and ``record_json`` are null where the element is no JSON object. A poll without
     elements keeps one such row, so that it can be logged; its ``failure`` is ``http_error``,
-    ``bad_body`` or, if it was merely empty, null.
+    ``bad_body`` or, if it was merely empty, null. All columns but ``body`` stay.
     """
-    body = F.col("body")
-    failure = F.when(F.expr("NOT http_status <=> 200"), "http_error").when(
-        ~is_json_object(body), "bad_body"
-    )
+    poll = [*(name for name in responses.columns if name != "body"), "failure"]
+    body, answered = F.col("body"), F.expr("http_status <=> 200")
+    failure = F.when(~answered, "http_error").when(F.isnull("envelope"), "bad_body")
     elements = F.arrays_zip("text", "opening")
     if limit is not None:
         elements = F.slice(elements, 1, limit)
     return (
-        responses.withColumn("failure", failure)
-        .withColumn("body", F.when(F.isnull("failure"), body))
-        .withColumn("text", array_elements(body, "data"))
+        responses.withColumn("envelope", F.when(answered, read_object(body, _ENVELOPE)))
+        .withColumns({"failure": failure, "text": F.col("envelope.data")})
         .withColumn("opening", element_openings(body, "data", F.col("text")))
-        .select(*_POLL, F.posexplode_outer(elements).alias("index", "element"))
+        .select(*poll, F.posexplode_outer(elements).alias("index", "element"))
         .selectExpr(
-            *_POLL,
+            *poll,
             "if(startswith(element.opening, '{'), index, NULL) AS position",
             "if(startswith(element.opening, '{'), element.text, NULL) AS record_json",
         )
     )
 
 
-def parse_records(unpacked: DataFrame, schema: StructType | str = RECORD_SCHEMA) -> DataFrame:
-    """Add the members of ``record_json`` as columns. A section that is no object becomes null."""
-    parsed = unpacked.withColumn("_record", parse_json(F.col("record_json"), schema))
+def parse_records(unpacked: DataFrame, members: Sequence[str] | None = None) -> DataFrame:
+    """Add all or some members of ``record_json`` as columns. A section of another type is null."""
+    schema = StructType([RECORD_SCHEMA[name] for name in members or RECORD_SCHEMA.fieldNames()])
+    parsed = unpacked.withColumn("_record", read_object(F.col("record_json"), schema))
     return parsed.selectExpr(*unpacked.columns, "_record.*")
 
 

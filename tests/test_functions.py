@@ -29,10 +29,9 @@ def test_integers_round_half_away_from_zero_and_fit_32_bits(spark):
         "3.": 3,
         "2147483647.4": 2**31 - 1,
         "-2147483648": -(2**31),
-        "1.23456785E7": 12345679,
     }
     others = [None, "", " ", "2147483647.5", "9" * 50, "12 min", "1e3", "NaN", "\t1", "1\n"]
-    expected |= dict.fromkeys(others)
+    expected |= dict.fromkeys([*others, "1.5E3", "1.5e3", "1E3"])
     assert applied(spark, to_integer("text"), expected) == expected
 
 
@@ -63,6 +62,7 @@ def test_only_one_complete_object_is_a_json_object(spark):
     objects = ["{}", ' \n{"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"_end": "reached"}']
     others = [None, "", "null", "[{}]", '"{}"', "{", "{} x", "{}{}", "{},{}", "{}]", '{"a": 1,}']
     others += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\\q"}', "<html>"]
+    others += ['{"a": 1},{"_end":"reached"}] junk', '{}], "a": [{}', "{}]}", '{"a": [1']
     expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     assert applied(spark, is_json_object(F.col("text")), expected) == expected
 
