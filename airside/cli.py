@@ -69,10 +69,13 @@ def poll(args: argparse.Namespace) -> int:
     """Poll the live service once and do the whole run on its answer; exit 1 if it refuses."""
     if not (key := os.environ.get(ACCESS_KEY_VARIABLE)):
         raise SystemExit(f"Set {ACCESS_KEY_VARIABLE} to the service's access key.")
-    options = FeedOptions(args.endpoint, key, args.limit, args.timeout)
+    try:
+        options = FeedOptions(args.endpoint, key, args.limit, args.timeout)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
     warehouse = _warehouse(args)
     landed = elt.land_responses(poll_now(warehouse.spark), warehouse, options)
-    elt.run(landed, warehouse, limit=options.limit, rules=args.rules)
+    elt.run(landed, warehouse, rules=args.rules)
     return int(landed.where("http_status = 200").isEmpty())
 
 

@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.ingest.batches import LoadRules, accepted_records, as_candidates, assign_flight_ids
+from airside.ingest.batches import (
+    LoadRules,
+    accepted_records,
+    as_candidates,
+    assign_flight_ids,
+    key_sources,
+)
 from airside.ingest.flatten import TARGET_TYPES, is_unconvertible, unnest, with_conversions
-from airside.ingest.incoming import flat_records, judge_copied_records
+from airside.ingest.incoming import flat_records, judge
 from airside.operators.keyed import attach
 
 
 def flight_id_assignments(records: DataFrame) -> DataFrame:
     """Each record's flight id, whether it is kept, and whether its ICAO code could save it."""
     codes = unnest(records).select("record_seq", "batch_id", "flight_iata", "flight_icao")
-    return assign_flight_ids(codes.distinct(), batches=codes).selectExpr(
+    sources = key_sources(as_candidates(codes))
+    return assign_flight_ids(as_candidates(codes.distinct()), sources).selectExpr(
         "record_seq",
         "batch_id",
         "key_source",
@@ -28,7 +35,7 @@ def constraint_check(records: DataFrame) -> DataFrame:
     """Each batch against bronze's constraints: a flight id, and no operation listed twice."""
     # Conversion faults play no part here, so only the two scheduled times need converting.
     candidates = as_candidates(flat_records(records), LoadRules(null_bad_values=True))
-    return judge_copied_records(candidates).selectExpr(
+    return judge(candidates).selectExpr(
         "batch_id",
         "records",
         "records - keyed_records AS null_flight_ids",
@@ -54,7 +61,7 @@ def unconvertible_values(records: DataFrame) -> DataFrame:
         .where("column_name IS NOT NULL")
         .distinct()
     )
-    return assign_flight_ids(listed, batches=text).selectExpr(
+    return assign_flight_ids(as_candidates(listed), key_sources(as_candidates(text))).selectExpr(
         "record_seq",
         "column_name",
         "batch_id",
@@ -70,7 +77,7 @@ def first_replacements(records: DataFrame) -> DataFrame:
     # The complement reverses the order of batch ids, so one maximum picks batch and time together.
     first = F.expr("max(struct(~batch_id AS reversed_id, data_retrieved_at))")
     return (
-        accepted_records(candidates, judge_copied_records(candidates))
+        accepted_records(candidates, judge(candidates))
         .groupBy("flight_id")
         .agg(first.alias("first"))
         .selectExpr(

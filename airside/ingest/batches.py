@@ -17,6 +17,11 @@ from airside.operators.keyed import attach
 # What a load replaces: all rows of a flight code, or only those with the same scheduled times.
 FLIGHT_KEY = ("flight_id",)
 OPERATION_KEY = ("flight_id", "dep_scheduled", "arr_scheduled")
+# Rows that agree in these columns are copies of one record.
+RECORD_KEY = ("batch_id", "record_seq")
+
+# An aggregate over a batch's candidates: IATA codes key it unless none of its records has one.
+_BATCH_KEY_SOURCE = "if(bool_or(key_source = 'iata'), 'iata', 'icao')"
 
 
 @dataclass(frozen=True)
@@ -53,20 +58,24 @@ def as_candidates(records: DataFrame, rules: LoadRules = STRICT) -> DataFrame:
     )
 
 
-def assign_flight_ids(records: DataFrame, batches: DataFrame | None = None) -> DataFrame:
-    """Add ``key_source`` and ``flight_id``.
+def key_sources(candidates: DataFrame) -> DataFrame:
+    """Each batch's ``key_source`` alone, where the rest of its verdict is not needed."""
+    return candidates.groupBy("batch_id").agg(F.expr(f"{_BATCH_KEY_SOURCE} AS key_source"))
+
 
-    A batch is keyed by IATA codes unless none of its records has one; only then are ICAO codes
-    used. So in a mixed batch a record with only an ICAO code gets no id. If ``records`` is a
-    selection, pass the whole batches as ``batches``.
+def assign_flight_ids(candidates: DataFrame, batches: DataFrame) -> DataFrame:
+    """The candidates of ``batches`` under their batch's ``key_source``.
+
+    A record without a code of that source loses its ``flight_id``: in a mixed batch, one that has
+    only an ICAO code.
     """
-    whole = records if batches is None else batches
-    sources = whole.groupBy("batch_id").agg(
-        F.expr("if(count(flight_iata) = 0, 'icao', 'iata') AS key_source")
-    )
-    return attach(records, sources, ["batch_id"]).withColumn(
-        "flight_id", F.expr("if(key_source = 'iata', flight_iata, flight_icao)")
-    )
+    sources = batches.selectExpr("batch_id", "key_source AS _batch_source")
+    settled = {
+        "flight_id": F.expr("if(key_source = _batch_source, flight_id, NULL)"),
+        "key_source": F.col("_batch_source"),
+    }
+    matched = attach(candidates, sources, ["batch_id"], "inner")
+    return matched.withColumns(settled).drop("_batch_source")
 
 
 def judge_batches(candidates: DataFrame, per_batch: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +93,7 @@ def judge_batches(candidates: DataFrame, per_batch: Sequence[str] = ()) -> DataF
         "repeated_triples": f"if({repeated}, 1, 0)",
         "conflicting_records": f"if({repeated}, size, 0)",
     }
-    by_iata = "bool_or(key_source = 'iata')"
+    by_iata = f"{_BATCH_KEY_SOURCE} = 'iata'"
     operations = candidates.groupBy("batch_id", *per_batch, "key_source", *OPERATION_KEY).agg(
         F.count("record_seq").alias("size"),
         F.sum("unconvertible").alias("unconvertible"),
@@ -92,7 +101,7 @@ def judge_batches(candidates: DataFrame, per_batch: Sequence[str] = ()) -> DataF
     )
     verdicts = operations.groupBy("batch_id", *per_batch).agg(
         F.max("retrieved_at").alias("retrieved_at"),
-        F.expr(f"if({by_iata}, 'iata', 'icao') AS key_source"),
+        F.expr(f"{_BATCH_KEY_SOURCE} AS key_source"),
         F.sum("size").alias("records"),
         *(
             F.expr(
@@ -107,27 +116,17 @@ def judge_batches(candidates: DataFrame, per_batch: Sequence[str] = ()) -> DataF
 
 def accepted_records(candidates: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The keyed records of the accepted batches."""
-    accepted = verdicts.where("accepted").select("batch_id", "key_source")
-    keyed = candidates.where("flight_id IS NOT NULL")
-    return attach(keyed, accepted, accepted.columns, "left_semi")
+    return assign_flight_ids(candidates, verdicts.where("accepted")).where("flight_id IS NOT NULL")
 
 
-def winning_batches(candidates: DataFrame, verdicts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each key, the highest accepted batch that holds it, with that batch's key source."""
+def winning_batches(accepted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key of the accepted records, the highest batch that holds it, and its key source."""
     by_iata = "max_by(key_source = 'iata', batch_id)"
-    return (
-        accepted_records(candidates, verdicts)
-        .groupBy(*key)
-        .agg(
-            F.max("batch_id").alias("batch_id"),
-            F.expr(f"if({by_iata}, 'iata', 'icao') AS key_source"),
-        )
+    return accepted.groupBy(*key).agg(
+        F.max("batch_id").alias("batch_id"), F.expr(f"if({by_iata}, 'iata', 'icao') AS key_source")
     )
 
 
 def surviving_records(candidates: DataFrame, winners: DataFrame) -> DataFrame:
-    """The records left after every accepted batch, in turn, has replaced the rows of its keys.
-
-    The winners are found from a few narrow columns, so this is the only join of the wide rows.
-    """
-    return attach(candidates, winners, winners.columns, "left_semi")
+    """The ``RECORD_KEY`` of what is left after each batch in turn has replaced its keys' rows."""
+    return attach(candidates, winners, winners.columns, "left_semi").select(*RECORD_KEY)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.times import time_literal, utc_now
-from airside.ingest.batches import FLIGHT_KEY, surviving_records, winning_batches
+from airside.ingest.batches import FLIGHT_KEY, accepted_records, surviving_records, winning_batches
 from airside.ingest.incoming import Incoming
 from airside.ingest.run_log import log_batches
 from airside.operators.keyed import attach
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 # The lineage columns of a row that was loaded from a response, under the response's names.
 POLL_LINEAGE = ("batch_id AS poll_id", "int(record_seq) AS position")
 
+_HIGHEST_BATCH = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Load:
@@ -59,29 +61,37 @@ def create_bronze(warehouse: Warehouse, initial: DataFrame | None = None) -> Non
         table.overwrite(table.read() if initial is None else conform(initial))
 
 
+def same_or_later_batch(stored: DataFrame, incoming: Incoming) -> DataFrame:
+    """Protects a stored row from batches up to its own, so loads can be made in any order."""
+    # When batches do come in order, Parquet's statistics let this skip the whole table.
+    rivals = stored.where(F.col("batch_id") >= incoming.lowest_batch)
+    return rivals.withColumn("outranks", F.col("batch_id"))
+
+
+def every_stored_row(stored: DataFrame, incoming: Incoming) -> DataFrame:
+    """Protects all stored rows from all batches, so a load adds only the keys that bronze lacks."""
+    return stored.withColumn("outranks", F.lit(_HIGHEST_BATCH))
+
+
 def load_bronze(
     warehouse: Warehouse,
     incoming: Incoming,
     key: Sequence[str] = FLIGHT_KEY,
     *,
-    out_of_order: bool = False,
+    protect: Callable[[DataFrame, Incoming], DataFrame] | None = None,
 ) -> Load:
     """Apply the accepted batches in order: each replaces all stored rows of its keys.
 
     The table is created if it is absent, and every batch's outcome goes to the run log. A load can
-    be repeated without adding rows. With ``out_of_order``, a batch does not replace rows of the
-    same or a higher batch, so the result is the same in whatever order loads are made.
+    be repeated without adding rows. ``protect`` gives the stored rows whose keys are exempt, each
+    with the highest batch that it ``outranks``.
     """
     table, keep = warehouse.bronze, incoming.scratch.keep
     version_before = table.version()
-    winners = keep(winning_batches(incoming.candidates, incoming.verdicts, key))
-    if out_of_order and version_before:
-        # When batches do come in order, Parquet's statistics let this skip the whole table.
-        rivals = table.read().where(F.col("batch_id") >= incoming.lowest_batch)
-        winners = keep(_newer_than_stored(winners, rivals, key))
-    survivors = surviving_records(incoming.candidates, winners)
-    if incoming.may_hold_copies:
-        survivors = survivors.distinct()
+    winners = winning_batches(accepted_records(incoming.candidates, incoming.verdicts), key)
+    if protect and version_before:
+        winners = _not_outranked(keep(winners), protect(table.read(), incoming), key)
+    survivors = incoming.records(keep(surviving_records(incoming.candidates, winners)))
 
     inserted = table.upsert(conform(with_audit_columns(survivors, utc_now())), key)
     load = Load(inserted, inserted.count(), version_before)
@@ -92,10 +102,10 @@ def load_bronze(
     return load
 
 
-def _newer_than_stored(winners: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    loaded = stored.selectExpr(*key, "batch_id AS stored_batch")
-    outdated = attach(loaded, winners, key, "inner").where("batch_id <= stored_batch")
-    return attach(winners, outdated.select(*key).distinct(), key, "left_anti")
+def _not_outranked(winners: DataFrame, protected: DataFrame, key: Sequence[str]) -> DataFrame:
+    contested = attach(protected.select(*key, "outranks"), winners, key, "inner")
+    lost = contested.where("batch_id <= outranks").select(*key).distinct()
+    return attach(winners, lost, key, "left_anti")
 
 
 def publish_bronze(warehouse: Warehouse) -> None:

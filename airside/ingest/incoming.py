@@ -5,15 +5,24 @@ Nothing here touches the warehouse, so every batch is validated before bronze ch
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.ingest.batches import OPERATION_KEY, STRICT, LoadRules, as_candidates, judge_batches
+from airside.ingest.batches import (
+    OPERATION_KEY,
+    RECORD_KEY,
+    STRICT,
+    LoadRules,
+    as_candidates,
+    judge_batches,
+)
 from airside.ingest.flatten import flatten
 from airside.ingest.responses import parse_records, unpack
+from airside.operators.keyed import first_per_key
 from airside.schemas import RECORD_SCHEMA
 from airside.sources.scratch import Scratch
 
@@ -24,27 +33,41 @@ _POLL_AS_BATCH = {
     "retrieved_at": "data_retrieved_at",
     "record_json": "raw_json",
 }
+# What a poll says about its request, with the columns' types. Other batches have nulls here.
+_REQUEST = {"http_status": "int", "failure": "string"}
 
 
 @dataclass(frozen=True)
 class Incoming:
-    """Candidate records with one verdict per batch, valid while their scratch space is open."""
+    """Candidate records with one verdict per batch, valid while their scratch space is open.
 
+    ``prepare`` turns any rows of ``source`` into candidates. Both may hold copies of a record.
+    """
+
+    source: DataFrame
+    prepare: Callable[[DataFrame], DataFrame]
     candidates: DataFrame
     verdicts: DataFrame
     scratch: Scratch
-    may_hold_copies: bool
     batches: int
     lowest_batch: int | None
     rejected_batches: int
     record_count: int
     last_retrieved_at: datetime | None
 
+    def records(self, keys: DataFrame) -> DataFrame:
+        """The whole candidates for rows of ``RECORD_KEY``, each once.
+
+        All decisions are made on a few narrow columns, so only this step moves wide rows. The join
+        and the removal of copies share one shuffle by record, which spreads any flight or batch.
+        """
+        chosen = self.source.join(keys, list(RECORD_KEY), "left_semi")
+        return self.prepare(first_per_key(chosen, RECORD_KEY, ["record_seq"]))
 
-def flat_responses(responses: DataFrame, limit: int | None = None) -> DataFrame:
-    """The flat records of distinct polls, with a row without ``record_seq`` for an empty poll."""
-    unpacked = unpack(responses.dropDuplicates(["poll_id"]), limit)
-    return flatten(parse_records(unpacked).withColumnsRenamed(_POLL_AS_BATCH))
+
+def flat_responses(responses: DataFrame) -> DataFrame:
+    """The flat records of polls, and a row without ``record_seq`` for an empty one. Copies stay."""
+    return flatten(parse_records(unpack(responses)).withColumnsRenamed(_POLL_AS_BATCH))
 
 
 def flat_records(records: DataFrame) -> DataFrame:
@@ -54,48 +77,41 @@ def flat_records(records: DataFrame) -> DataFrame:
     return flatten(renamed.withColumn("raw_json", as_json))
 
 
-def judge_polls(candidates: DataFrame) -> DataFrame:
-    """Verdicts on candidates from ``flat_responses``, with each poll's status and failure."""
-    return judge_batches(candidates, per_batch=["http_status", "failure"])
-
-
-def judge_copied_records(candidates: DataFrame) -> DataFrame:
-    """Verdicts on candidates that may come twice and did not come from a request."""
-    judged = candidates.select(
-        "batch_id", "record_seq", "data_retrieved_at", "unconvertible", "key_source", *OPERATION_KEY
+def judge(candidates: DataFrame) -> DataFrame:
+    """One verdict per batch, with its request's status and failure. Copies count once."""
+    request = (
+        name if name in candidates.columns else f"CAST(NULL AS {kind}) AS {name}"
+        for name, kind in _REQUEST.items()
     )
-    return judge_batches(judged.distinct()).selectExpr(
-        "*", "CAST(NULL AS INT) AS http_status", "CAST(NULL AS STRING) AS failure"
+    judged = candidates.selectExpr(
+        *RECORD_KEY, *request, "data_retrieved_at", "unconvertible", "key_source", *OPERATION_KEY
     )
+    return judge_batches(judged.distinct(), per_batch=list(_REQUEST))
 
 
-def from_responses(
-    responses: DataFrame, scratch: Scratch, limit: int | None = None, rules: LoadRules = STRICT
-) -> Incoming:
-    """Prepare raw responses. The JSON is parsed once; later passes read only what they need."""
-    candidates = as_candidates(scratch.keep(flat_responses(responses, limit)), rules)
-    return _incoming(candidates, judge_polls(candidates), scratch, may_hold_copies=False)
+def from_responses(responses: DataFrame, scratch: Scratch, rules: LoadRules = STRICT) -> Incoming:
+    """Prepare all records of raw responses. Later passes read only the parsed columns they need."""
+    flat = scratch.keep(flat_responses(responses))
+    return _incoming(flat, lambda rows: as_candidates(rows, rules), scratch)
 
 
 def from_records(records: DataFrame, scratch: Scratch, rules: LoadRules = STRICT) -> Incoming:
     """Prepare batches of decoded, still nested records."""
-    candidates = as_candidates(flat_records(records), rules)
-    return _incoming(candidates, judge_copied_records(candidates), scratch, may_hold_copies=True)
+    return _incoming(records, lambda rows: as_candidates(flat_records(rows), rules), scratch)
 
 
 def from_archive(reports: DataFrame, scratch: Scratch, rules: LoadRules = STRICT) -> Incoming:
     """Prepare archived reports, which are flat and typed already and kept no JSON."""
-    flat = reports.withColumnRenamed("report_id", "record_seq").selectExpr(
-        "*", "0 AS unconvertible", "CAST(NULL AS STRING) AS raw_json"
-    )
-    candidates = as_candidates(flat, rules)
-    return _incoming(candidates, judge_copied_records(candidates), scratch, may_hold_copies=True)
+    renamed = reports.withColumnRenamed("report_id", "record_seq")
+    flat = renamed.withColumn("unconvertible", F.lit(0))
+    return _incoming(flat, lambda rows: as_candidates(rows, rules), scratch)
 
 
 def _incoming(
-    candidates: DataFrame, verdicts: DataFrame, scratch: Scratch, may_hold_copies: bool
+    source: DataFrame, prepare: Callable[[DataFrame], DataFrame], scratch: Scratch
 ) -> Incoming:
-    verdicts = scratch.keep(verdicts)
+    candidates = prepare(source)
+    verdicts = scratch.keep(judge(candidates))
     totals = verdicts.selectExpr(
         "count(*) AS batches",
         "min(batch_id) AS lowest_batch",
@@ -103,4 +119,4 @@ def _incoming(
         "coalesce(sum(records), 0) AS record_count",
         "max(retrieved_at) AS last_retrieved_at",
     ).first()
-    return Incoming(candidates, verdicts, scratch, may_hold_copies, **totals.asDict())
+    return Incoming(source, prepare, candidates, verdicts, scratch, **totals.asDict())

@@ -164,7 +164,7 @@ def replaced_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each poll's outcome and record counts, and return the stored log."""
     flat = incoming.flat_responses(Inputs(spark, data_dir).responses)
-    verdicts = incoming.judge_polls(as_candidates(flat))
+    verdicts = incoming.judge(as_candidates(flat))
     stored = log_batches(Warehouse.trial(spark), verdicts).read()
     return stored.selectExpr(
         "batch_id AS poll_id", "retrieved_at", "http_status", "outcome",

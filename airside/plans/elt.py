@@ -55,16 +55,15 @@ def run(
     responses: DataFrame,
     warehouse: Warehouse,
     initial_bronze: DataFrame | None = None,
-    limit: int | None = None,
     rules: LoadRules = STRICT,
 ) -> DataFrame | None:
-    """Load the responses, or the first ``limit`` records of each, and finish the run.
+    """Load every record of the responses and finish the run.
 
     If the warehouse has no bronze table yet, it starts as ``initial_bronze``. Returns the stored
     fact table, or None if no poll yielded a record, in which case nothing was written.
     """
     with scratch_space(warehouse.spark) as scratch:
-        incoming = from_responses(responses, scratch, limit, rules)
+        incoming = from_responses(responses, scratch, rules)
         if not incoming.record_count:
             log.warning("None of %d polls yielded a record; nothing to do", incoming.batches)
             return None
@@ -82,7 +81,7 @@ def resume(responses: DataFrame, warehouse: Warehouse, rules: LoadRules = STRICT
     """
     old = load_marker(warehouse.markers.read())
     with scratch_space(warehouse.spark) as scratch:
-        pending = from_responses(polls_after(responses, old), scratch, rules=rules)
+        pending = from_responses(polls_after(responses, old), scratch, rules)
         if not pending.batches:
             log.info("No polls are pending after %s", old)
             return Markers(old, old)

@@ -61,11 +61,12 @@ def fetch_live_feed(
 ) -> DataFrame:
     """Poll the service, keep its raw answers, load their records and return the rows inserted.
 
-    By default the saved responses answer in place of the service. Pass the service's options and
-    ``over_http`` to ask it for real; ``python -m airside poll`` does so for one poll.
+    The record limit is only asked of the service; whatever it answers is loaded whole. By default
+    the saved responses answer in place of the service. Pass the service's options and ``over_http``
+    to ask it for real; ``python -m airside poll`` does so for one poll.
     """
     warehouse = Warehouse.trial(spark)
     landed = elt.land_responses(Inputs(spark, data_dir).responses, warehouse, options, transport)
     with scratch_space(spark) as scratch:
-        load = load_bronze(warehouse, from_responses(landed, scratch, options.limit))
+        load = load_bronze(warehouse, from_responses(landed, scratch))
     return load.inserted.selectExpr(*POLL_LINEAGE, *BRONZE_COLUMNS)

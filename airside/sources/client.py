@@ -17,6 +17,8 @@ import pyarrow as pa
 Transport = Callable[[str, float, Mapping[str, Any]], tuple[int, str | None]]
 
 _HIDDEN_KEY = "[access key]"
+# A shorter key could occur in a good response by chance, and hiding it would spoil that response.
+_SHORTEST_KEY = 16
 # A body can run to hundreds of kilobytes, so only this many are held at a time.
 _POLLS_PER_BATCH = 200
 
@@ -36,6 +38,8 @@ class FeedOptions:
             raise ValueError("The endpoint must be an http(s) address without a query string.")
         if self.limit < 1 or self.timeout <= 0:
             raise ValueError("The record limit and the timeout must be positive.")
+        if 0 < len(self.access_key) < _SHORTEST_KEY:
+            raise ValueError(f"An access key must have at least {_SHORTEST_KEY} characters.")
 
     def url(self) -> str:
         """The address of one poll. It holds the access key and must not be logged."""

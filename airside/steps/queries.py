@@ -20,7 +20,7 @@ from airside.sources.feed import REHEARSAL, request_polls
 from airside.sources.inputs import Inputs
 from airside.sources.warehouse import Warehouse
 
-_RECORD = ("batch_id", "record_seq")
+_RECORD = batches.RECORD_KEY
 _AIRPORT = ("airport_iata", "airport_name")
 
 
@@ -35,8 +35,9 @@ def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    whole_batches = flatten.unnest(Inputs(spark, data_dir).records)
-    return batches.assign_flight_ids(_flat(spark, data_dir), whole_batches)
+    whole_batches = batches.as_candidates(flatten.unnest(Inputs(spark, data_dir).records))
+    candidates = batches.as_candidates(_flat(spark, data_dir))
+    return batches.assign_flight_ids(candidates, batches.key_sources(whole_batches))
 
 
 def _stamped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def drop_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log's entry for each waiting batch: its outcome, record counts and faults."""
     candidates = batches.as_candidates(incoming.flat_records(Inputs(spark, data_dir).records))
-    return run_log.outcomes(incoming.judge_copied_records(candidates)).drop("http_status")
+    return run_log.outcomes(incoming.judge(candidates)).drop("http_status")
 
 
 def record_uuid(spark: SparkSession, data_dir: str) -> DataFrame:

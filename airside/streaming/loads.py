@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from airside.ingest.bronze import Load, load_bronze
+from airside.ingest.bronze import Load, load_bronze, same_or_later_batch
 from airside.ingest.incoming import from_responses
 from airside.models.build import publish_bronze_views
 from airside.plans.elt import finish_run
@@ -24,7 +24,8 @@ def _load(warehouse: Warehouse, delivered: DataFrame) -> tuple[datetime | None,
     """Load one delivery; return the time of its latest poll and what it inserted."""
     with scratch_space(warehouse.spark) as scratch:
         incoming = from_responses(delivered, scratch)
-        return incoming.last_retrieved_at, load_bronze(warehouse, incoming, out_of_order=True)
+        load = load_bronze(warehouse, incoming, protect=same_or_later_batch)
+    return incoming.last_retrieved_at, load
 
 
 def start_ingest(

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Clocks change here on 9 March 2025, within the test data. No result may notice.
             "spark.sql.session.timeZone": "America/New_York",
@@ -37,3 +38,10 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex[:8]}_")
+
+
+@pytest.fixture
+def trial_warehouse(warehouse, monkeypatch) -> Warehouse:
+    """Makes the named queries write where the test can look."""
+    monkeypatch.setattr(Warehouse, "trial", lambda _: warehouse)
+    return warehouse

@@ -57,20 +57,25 @@ def test_load_build_test_ask_and_export(spark, airside, tmp_path, place, prefix)
     assert spark.read.parquet(exported).count() == 2
 
 
-def test_polling_needs_a_key_and_fails_when_refused(spark, airside, place, monkeypatch):
+def test_polling_needs_a_key_and_loads_the_whole_answer(spark, airside, place, prefix, monkeypatch):
     arguments = ["poll", *place, "--endpoint", "https://feed.invalid"]
     monkeypatch.delenv(cli.ACCESS_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.ACCESS_KEY_VARIABLE):
         airside(*arguments)
 
-    # The key is made up, and a saved refusal answers in place of the service.
-    monkeypatch.setenv(cli.ACCESS_KEY_VARIABLE, "made-up-key")
+    # The key is made up, and saved responses answer in place of the service.
+    monkeypatch.setenv(cli.ACCESS_KEY_VARIABLE, "made-up-key-for-the-test")
     refused = spark.createDataFrame([response(1, status=401)], RESPONSES_SCHEMA)
     monkeypatch.setattr(cli, "poll_now", lambda _: refused)
     replay = partial(elt.land_responses, transport=from_recording)
     monkeypatch.setattr(elt, "land_responses", replay)
     airside(*arguments, exit_code=1)
 
+    long = [response(2, *(record(f"A{n}") for n in range(130)))]
+    monkeypatch.setattr(cli, "poll_now", lambda _: spark.createDataFrame(long, RESPONSES_SCHEMA))
+    airside(*arguments)
+    assert spark.table(f"{prefix}bronze.flights").count() == 130
+
 
 def test_live_tables_and_named_queries(spark, airside, tmp_path, place, prefix):
     leg = {"flight_iata": "A1", "dep_scheduled": at("10:00"), "dep_iata": "LIS", "arr_iata": "OPO"}

@@ -8,7 +8,9 @@ from urllib import error, response as url_response
 
 import pytest
 
+from airside.ingest.queries import fetch_flight_feed, ingest_saved_responses
 from airside.ingest.responses import fetch
+from airside.plans.queries import fetch_live_feed
 from airside.sources import client
 from airside.sources.client import FeedOptions, ask, from_recording, over_http
 from airside.sources.feed import poll_now, request_polls
@@ -16,7 +18,7 @@ from airside.sources.inputs import Inputs
 from tests.builders import data_folder, record, response
 from tests.compare import rows_of
 
-KEY = "made-up key/1"
+KEY = "made-up key/1234"
 OPTIONS = FeedOptions("https://feed.invalid/v1/", KEY, limit=2)
 
 
@@ -29,7 +31,7 @@ def test_a_request_carries_the_key_the_limit_and_the_timeout(monkeypatch):
 
     monkeypatch.setattr(client.request, "urlopen", urlopen)
     assert ask({}, OPTIONS, over_http) == (200, '{"é": 1}')
-    assert calls == [("https://feed.invalid/v1/flights?access_key=made-up+key%2F1&limit=2", 30)]
+    assert calls == [("https://feed.invalid/v1/flights?access_key=made-up+key%2F1234&limit=2", 30)]
 
 
 def test_a_refusal_keeps_its_status_and_loses_the_key(monkeypatch):
@@ -81,3 +83,26 @@ def test_fetch_limits_records_and_reports_each_failure(spark, tmp_path, caplog):
 def test_the_key_is_not_in_the_query_plan(spark, capsys):
     request_polls(poll_now(spark), OPTIONS).explain(extended=True)
     assert "made-up" not in capsys.readouterr().out
+
+
+def test_a_short_key_is_refused_and_a_long_one_leaves_good_bodies_valid():
+    with pytest.raises(ValueError, match="at least 16"):
+        FeedOptions(OPTIONS.endpoint, "1234")
+    body = json.dumps({"data": [{"flight": {"number": 1234}}], "request": OPTIONS.url()})
+    _, hidden = ask({"http_status": 200, "body": body}, OPTIONS, from_recording)
+    assert json.loads(hidden)["data"] == json.loads(body)["data"] and "made-up" not in hidden
+
+
+def test_an_answer_longer_than_the_limit_is_loaded_whole(spark, tmp_path, trial_warehouse):
+    saved = [response(1, *(record(f"A{n}") for n in range(130))), response(2, status=429)]
+    data = data_folder(tmp_path / "data", api_responses=saved)
+    shown = ("poll_id", "position", "flight_id", "raw_json")
+
+    polled = rows_of(fetch_live_feed(spark, data), *shown)
+    logged = trial_warehouse.table("runs", "load_log").read()
+    assert rows_of(logged, "records_fetched", "rows_ingested") == [(0, 0), (130, 130)]
+    assert len(polled) == 130 and polled == rows_of(ingest_saved_responses(spark, data), *shown)
+
+    assert fetch_flight_feed(spark, data).count() == 100
+    failed = trial_warehouse.table("runs", "failed_requests").read()
+    assert rows_of(failed, "poll_id", "http_status", "failure") == [(2, 429, "http_error")]

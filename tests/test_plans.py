@@ -5,12 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from airside.analytics import journeys, traffic
-from airside.ingest import incoming, run_log
+from airside.functions import json_text
+from airside.ingest import bronze, incoming, run_log
 from airside.models import history, marts, staging
 from airside.sources.inputs import Inputs
-from tests.builders import at
+from airside.sources.scratch import scratch_space
+from tests.builders import at, data_folder, record, response
+from tests.compare import settings
 
 
 @pytest.fixture
@@ -49,10 +54,54 @@ def test_both_airport_roles_come_from_one_scan(inputs, plan):
     assert steps.count("Scan") == 1
 
 
-def test_responses_are_parsed_in_the_jvm_with_one_shuffle(inputs, plan):
+def test_responses_are_parsed_in_the_jvm_without_a_shuffle(inputs, plan):
     steps = operators(plan(incoming.flat_responses(inputs.responses)))
-    assert steps.count("Exchange") == 1
-    assert not [step for step in steps if re.search("Python|Pandas|Arrow", step)]
+    assert not [step for step in steps if re.search("Exchange|Python|Pandas|Arrow", step)]
+
+
+def test_a_usual_response_is_parsed_once_and_each_of_its_records_once(
+    spark, tmp_path, plan, monkeypatch
+):
+    def tripwire(text):
+        return F.when(text.isNotNull(), F.raise_error(F.lit("read again")).cast("string"))
+
+    # Every further parse is behind one of these two, which here fail if they are reached.
+    monkeypatch.setattr(json_text, "is_json_object", lambda text: tripwire(text).isNotNull())
+    monkeypatch.setattr(json_text, "_without_quoted_openings", tripwire)
+    saved = [response(1, record("A1", live={"speed": 812.25}), record("A2", aircraft=None), None)]
+    responses = Inputs(spark, data_folder(tmp_path, api_responses=saved)).responses
+    assert len(incoming.flat_responses(responses).collect()) == 3
+
+    monkeypatch.setattr(json_text, "is_json_object", lambda text: F.lit(False))
+    monkeypatch.setattr("airside.ingest.responses.element_openings", lambda *given: given[-1])
+    assert plan(incoming.flat_responses(responses)).count("from_json(") == 2
+
+
+@pytest.mark.parametrize(
+    ("prepare", "table", "wide", "record_key"),
+    [
+        (incoming.from_responses, "api_responses", "raw_json", "record_seq"),
+        (incoming.from_records, "flight_records", "aircraft", "record_seq"),
+        (incoming.from_archive, "flight_reports", "aircraft_type", "report_id"),
+    ],
+)
+def test_a_load_shuffles_wide_rows_once_and_by_record(
+    spark, inputs, warehouse, plan, monkeypatch, prepare, table, wide, record_key
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained_write(writer, path):
+        plans.append(plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with scratch_space(spark) as scratch:
+            bronze.load_bronze(warehouse, prepare(inputs.read(table), scratch))
+    exchanges = re.findall(r"\) Exchange\nInput.*?: (.*)\nArguments: (.*)", "".join(plans))
+    ((columns, keys),) = [found for found in exchanges if re.search(f"body#|{wide}#", found[0])]
+    assert re.findall(r"(\w+)#", keys) == ["batch_id", record_key]
+    assert ("raw_json" in columns) == (table == "api_responses")
 
 
 def test_the_marker_reaches_the_scan(inputs, plan):
