@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrameWriter, SparkSession
 
+SUCCESS_MARKER = "_SUCCESS"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,12 +21,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _paths(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one piece however many they are."""
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location))]
+
+
+def list_grandchildren(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """(subfolder, name) for everything directly inside a folder's subfolders."""
+    file_system, pattern = locate(spark, re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", folder) + "/*/*")
+    return [tuple(path.split("/")[-2:]) for path in _paths(spark, file_system.globStatus(pattern))]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -36,4 +59,4 @@ def write_complete(writer: DataFrameWriter, folder: str) -> None:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder}/_SUCCESS")
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -7,14 +7,24 @@ has a size that Spark knows when it decides whether to broadcast it.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.sources import files
 
+_MAKING_LOCAL_FOLDER = threading.Lock()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory[str]:
+    """A folder of this process alone, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="airside-", ignore_cleanup_errors=True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -22,10 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="airside-"))
-    return context.getCheckpointDir()
+    with _MAKING_LOCAL_FOLDER:
+        return f"file:{_local_folder().name}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

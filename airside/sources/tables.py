@@ -7,16 +7,18 @@ marker there:
     00000001-overwrite/
     00000002-upsert-by-flight_id/
     00000003-upsert-by-flight_id-at-17/
+    00000004-upsert-by-flight_id-from-2-at-17/
 
 An upsert writes just the incoming rows, so its cost does not depend on the size of the table.
-Reading starts at the last overwrite and anti-joins the keys written since. A table has one writer
-at a time, and no file is ever deleted here.
+Reading starts at the last overwrite and anti-joins the keys written since. Runs of later writes are
+merged into one that stands for all of them (``from-2``), which keeps the folders to read few. A
+table has one writer at a time, and no file is ever deleted here.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,9 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from airside.sources import files
 
-_FOLDER_NAME = re.compile(r"(\d+)-(overwrite|append|upsert)(?:-by-([\w.]+))?(?:-at-(\d+))?")
+_FOLDER_NAME = re.compile(
+    r"(\d+)-(overwrite|append|upsert)(?:-by-([\w.]+))?(?:-from-(\d+))?(?:-at-(\d+))?"
+)
 # The number of the write that a row is read from.
 _WRITE_NUMBER = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
 # The last column of an upsert: true on a row that only names a key to remove.
@@ -45,30 +49,42 @@ class _Write:
     mode: str
     key: tuple[str, ...] = ()
     progress: int | None = None
+    merged_from: int | None = None
 
     @classmethod
     def from_name(cls, name: re.Match[str]) -> _Write:
-        number, mode, key, progress = name.groups()
+        number, mode, key, merged_from, progress = name.groups()
         return cls(
             int(number),
             mode,
             tuple(key.split(".")) if key else (),
             int(progress) if progress else None,
+            int(merged_from) if merged_from else None,
         )
 
+    @property
+    def first(self) -> int:
+        """The earliest write that this one stands for."""
+        return 0 if self.mode == "overwrite" else self.merged_from or self.number
+
     @property
     def name(self) -> str:
         key = f"-by-{'.'.join(self.key)}" if self.key else ""
+        merged = f"-from-{self.merged_from}" if self.merged_from else ""
         progress = "" if self.progress is None else f"-at-{self.progress}"
-        return f"{self.number:08d}-{self.mode}{key}{progress}"
+        return f"{self.number:08d}-{self.mode}{key}{merged}{progress}"
 
 
 class Table:
     """A table at ``path``. With a ``schema``, a table that was never written reads as empty.
 
     Each write method returns the rows it wrote, as stored. Its ``progress`` is any number by which
-    the caller can later tell how far the table got, such as that of a stream's delivery. After
-    ``compact_after`` upserts, the next one first rewrites the table as a single folder.
+    the caller can later tell how far the table got, such as that of a stream's delivery.
+
+    Every ``merge_width`` appends or upserts are merged, and so are as many merged ones in turn.
+    After n writes, a row has thus been rewritten log n times and under ``merge_width`` times log n
+    folders are read. The first folder is left to ``compact``, which also runs by itself when the
+    key changes or an append follows an upsert.
     """
 
     def __init__(
@@ -76,43 +92,35 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
-        compact_after: int = 24,
+        merge_width: int = 8,
     ):
         self.spark = spark
         self.path = path
         self._schema = schema
-        self._compact_after = compact_after
+        self._merge_width = merge_width
 
     def version(self) -> int:
         """A number that grows with every finished write; 0 before the first."""
-        return next((write.number for write in self._committed()), 0)
+        return max((write.number for write in self._live()), default=0)
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def progress(self) -> int | None:
-        """The ``progress`` of the newest finished write that was given one."""
-        return next((w.progress for w in self._committed() if w.progress is not None), None)
+        """The last ``progress`` that was given, from the last overwrite on."""
+        return _last_progress(self._live())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame that was returned."""
-        if self._schema and not self.exists():
-            return no_rows(self.spark, self._schema)
-        base, upserts = self._parts()
-        layout = self._layout((base + upserts)[-1])
-
-        def scan(writes: Sequence[_Write], *extra: StructField) -> DataFrame:
-            reader = self.spark.read.schema(StructType([*layout, *extra]))
-            return reader.parquet(*map(self._folder, writes))
+        live = self._live()
+        return no_rows(self.spark, self._schema) if self._schema and not live else self._rows(live)
 
-        if not upserts:
-            return scan(base)
-        changes = scan(upserts, StructField(_REMOVED, BooleanType()))
-        return self.spark.sql(
-            _current_rows(base, upserts),
-            base=scan(base) if base else None,
-            upserts=changes.selectExpr("*", f"{_WRITE_NUMBER} AS _number"),
-        )
+    def changed_since(self, version: int | None, key: Sequence[str]) -> DataFrame:
+        """All current rows of the keys written after ``version``, and maybe of further keys."""
+        later = [write for write in self._live() if write.number > (version or 0)]
+        if not later:
+            return self.read().limit(0)
+        return self._rows(later) if {w.key for w in later} == {tuple(key)} else self.read()
 
     def select_statement(self) -> str:
         """SQL for the current rows, from which a catalog view can be defined."""
@@ -120,7 +128,7 @@ class Table:
         def relation(writes: Sequence[_Write]) -> str:
             return f"parquet.`{self.path}/{{{','.join(write.name for write in writes)}}}`"
 
-        base, upserts = self._parts()
+        base, upserts = self._parts(self._live())
         return _current_rows(base, upserts).format(
             base=relation(base),
             upserts=f"(SELECT *, {_WRITE_NUMBER} AS _number FROM {relation(upserts)})",
@@ -132,10 +140,7 @@ class Table:
 
     def append(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
         """Add the rows and keep all stored ones."""
-        newest = next(self._committed(), None)
-        if newest and newest.mode == "upsert":
-            self.compact()
-        return self._write(_conform(rows, self._layout(newest)), "append", (), progress)
+        return self._write(_conform(rows, self._make_way(())), "append", (), progress)
 
     def upsert(
         self,
@@ -148,12 +153,7 @@ class Table:
 
         A key may have several rows on either side, and nulls in it equal each other.
         """
-        live = self._live()
-        keys = [write.key for write in live if write.mode == "upsert"]
-        if len(keys) >= self._compact_after or set(keys) - {tuple(key)}:
-            self.compact()
-        rows = _conform(rows, self._layout(live[-1] if live else None))
-        rows = rows.withColumn(_REMOVED, F.lit(False))
+        rows = _conform(rows, self._make_way(tuple(key))).withColumn(_REMOVED, F.lit(False))
         if remove is not None:
             removals = remove.select(*key, F.lit(True).alias(_REMOVED))
             rows = rows.unionByName(removals, allowMissingColumns=True)
@@ -167,21 +167,70 @@ class Table:
     def obsolete_folders(self) -> list[str]:
         """Folders that the current rows no longer depend on, for a retention policy to remove."""
         live = self._live()
-        return [self._folder(w) for w in self._started() if live and w.number < live[0].number]
+        earlier = [write for write in self._started() if live and write.number < live[-1].number]
+        return [self._folder(write) for write in earlier if write not in live]
+
+    def _make_way(self, key: tuple[str, ...]) -> StructType | None:
+        """Merge what is due before an upsert by ``key``, or an append; give the table's columns."""
+        live = self._live()
+        layout = self._layout(live)
+        if any(write.key not in ((), key) for write in live):
+            self.compact()
+            return layout
+        while run := self._run_to_merge(live):
+            mode, rows = run[0].mode, self._scan(run, layout)
+            if mode == "upsert":
+                rows = self.spark.sql(_last_changes(run), upserts=rows)
+            self._write(rows, mode, run[0].key, _last_progress(run), run[0].first)
+            live = self._live()
+        return layout
+
+    def _run_to_merge(self, live: Sequence[_Write]) -> Sequence[_Write]:
+        """The last ``merge_width`` writes, if they are alike and stand for about as many each."""
+        run = live[1:][-self._merge_width :]
+        if len(run) < self._merge_width or run[0].mode != run[-1].mode:
+            return []
+        spans = [write.number - write.first + 1 for write in run]
+        return run if spans[0] <= sum(spans[1:]) else []
 
     def _write(
-        self, rows: DataFrame, mode: str, key: tuple[str, ...], progress: int | None
+        self,
+        rows: DataFrame,
+        mode: str,
+        key: tuple[str, ...],
+        progress: int | None,
+        merged_from: int | None = None,
     ) -> DataFrame:
         number = 1 + max((write.number for write in self._started()), default=0)
-        folder = self._folder(_Write(number, mode, key, progress))
+        folder = self._folder(_Write(number, mode, key, progress, merged_from))
         files.write_complete(rows.write, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def _layout(self, write: _Write | None) -> StructType | None:
-        """The declared schema, or else the one that the write has."""
-        if self._schema or write is None:
+    def _rows(self, writes: Sequence[_Write]) -> DataFrame:
+        base, upserts = self._parts(writes)
+        layout = self._layout(writes)
+        if not upserts:
+            return self._scan(base, layout)
+        return self.spark.sql(
+            _current_rows(base, upserts),
+            base=self._scan(base, layout) if base else None,
+            upserts=self._scan(upserts, layout),
+        )
+
+    def _scan(self, writes: Sequence[_Write], layout: StructType) -> DataFrame:
+        """All stored rows of the writes; those of upserts with their flag and ``_number``."""
+        folders = map(self._folder, writes)
+        if writes[0].mode != "upsert":
+            return self.spark.read.schema(layout).parquet(*folders)
+        flagged = StructType([*layout, StructField(_REMOVED, BooleanType())])
+        changes = self.spark.read.schema(flagged).parquet(*folders)
+        return changes.selectExpr("*", f"{_WRITE_NUMBER} AS _number")
+
+    def _layout(self, writes: Sequence[_Write]) -> StructType | None:
+        """The declared schema, or else the one that the last of the writes has."""
+        if self._schema or not writes:
             return self._schema
-        return self.spark.read.parquet(self._folder(write)).drop(_REMOVED).schema
+        return self.spark.read.parquet(self._folder(writes[-1])).drop(_REMOVED).schema
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.name}"
@@ -191,32 +240,48 @@ class Table:
         names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
         return sorted((_Write.from_name(name) for name in names if name), key=lambda w: w.number)
 
-    def _committed(self) -> Iterator[_Write]:
-        """The finished writes, newest first."""
-        for write in reversed(self._started()):
-            if files.is_complete(self.spark, self._folder(write)):
-                yield write
-
     def _live(self) -> list[_Write]:
-        """The finished writes from the last overwrite on, oldest first."""
-        writes = []
-        for write in self._committed():
-            writes.append(write)
-            if write.mode == "overwrite":
-                break
-        return writes[::-1]
-
-    def _parts(self) -> tuple[list[_Write], list[_Write]]:
-        """The live writes that simply hold rows, and the upserts that follow them."""
-        if not (live := self._live()):
+        """The finished writes that no later one stands for, oldest first.
+
+        This takes one listing, and a look into those folders only.
+        """
+        live: list[_Write] = []
+        for write in reversed(self._started()):
+            replaced = live and write.number >= live[0].first
+            if not replaced and files.is_complete(self.spark, self._folder(write)):
+                live.insert(0, write)
+        return live
+
+    def _parts(self, writes: Sequence[_Write]) -> tuple[list[_Write], list[_Write]]:
+        """The writes that simply hold rows, and the upserts that follow them."""
+        if not writes:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return [w for w in live if w.mode != "upsert"], [w for w in live if w.mode == "upsert"]
+        return [w for w in writes if w.mode != "upsert"], [w for w in writes if w.mode == "upsert"]
+
+
+def _last_progress(writes: Sequence[_Write]) -> int | None:
+    return next((write.progress for write in reversed(writes) if write.progress is not None), None)
 
 
 def _conform(rows: DataFrame, layout: StructType | None) -> DataFrame:
     return rows.selectExpr(*layout.fieldNames()).to(layout.toNullable()) if layout else rows
 
 
+def _unless_rewritten(key: Sequence[str]) -> str:
+    """The end of a FROM clause that drops the rows whose key is in ``{upserts}``."""
+    same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in key)
+    return f"""
+        AS stored LEFT ANTI JOIN (
+            SELECT {", ".join(key)}, max(_number) AS _last FROM {{upserts}} GROUP BY ALL
+        ) AS later ON {same_key}"""
+
+
+def _last_changes(upserts: Sequence[_Write]) -> str:
+    """A SQL template for each key's rows and removals in the last of ``{upserts}`` that has it."""
+    earlier = f"{_unless_rewritten(upserts[-1].key)} AND _number < _last" if upserts[1:] else ""
+    return f"SELECT * EXCEPT (_number) FROM {{upserts}} {earlier}"
+
+
 def _current_rows(base: Sequence[_Write], upserts: Sequence[_Write]) -> str:
     """A SQL template that takes each key's rows from its last write.
 
@@ -224,17 +289,7 @@ def _current_rows(base: Sequence[_Write], upserts: Sequence[_Write]) -> str:
     """
     if not upserts:
         return "SELECT * FROM {base}"
-    key = ", ".join(upserts[-1].key)
-    same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in upserts[-1].key)
-    unless_rewritten = f"""
-        AS stored LEFT ANTI JOIN (
-            SELECT {key}, max(_number) AS _last FROM {{upserts}} GROUP BY {key}
-        ) AS later ON {same_key}"""
-    statement = f"""
-        SELECT * EXCEPT ({_REMOVED}, _number)
-        FROM (SELECT * FROM {{upserts}} WHERE NOT {_REMOVED})"""
-    if len(upserts) > 1:
-        statement += f"{unless_rewritten} AND _number < _last"
+    statement = f"SELECT * EXCEPT ({_REMOVED}) FROM ({_last_changes(upserts)}) WHERE NOT {_REMOVED}"
     if base:
-        statement += f" UNION ALL SELECT * FROM {{base}} {unless_rewritten}"
+        statement += f" UNION ALL SELECT * FROM {{base}} {_unless_rewritten(upserts[-1].key)}"
     return statement

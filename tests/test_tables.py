@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from airside.sources import files
 from airside.sources.scratch import scratch_space, shared_folder
 from airside.sources.tables import Table
 from tests.compare import rows_of
@@ -18,7 +20,7 @@ from tests.compare import rows_of
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), compact_after=3)
+    return Table(spark, str(tmp_path / "table"), merge_width=3)
 
 
 @pytest.fixture
@@ -34,7 +36,7 @@ def test_a_table_never_written_is_empty_only_if_it_has_a_schema(spark, table, fr
 
 def test_any_sequence_of_writes_equals_the_same_on_a_list(spark, table, frame):
     chance, expected = random.Random(4), []
-    for key in [["k"]] * 5 + [["k", "v"], [], [], ["k"], None, ["k"]]:
+    for key in [["k"]] * 12 + [["k", "v"], [], [], [], [], [], ["k"], None, ["k"]]:
         rows = [(chance.choice(["a", "b", "c", "", None]), chance.randrange(3)) for _ in range(3)]
         if key is None:
             table.overwrite(frame(*rows))
@@ -64,6 +66,34 @@ def test_an_upsert_can_remove_keys_and_a_later_one_bring_them_back(spark, table,
     assert rows_of(spark.sql(table.select_statement())) == [("a", 6), ("c", 4)]
 
 
+def test_a_merge_keeps_removals_and_progress(table, frame):
+    table.overwrite(frame(("a", 1), ("b", 2), ("c", 3)))
+    table.upsert(frame(("b", 4)), ["k"], 1, remove=frame(("a", 0)))
+    version = table.version()
+    for value in (5, 6, 7):
+        table.upsert(frame(("d", value)), ["k"])
+    assert len(table.obsolete_folders()) == 3 and table.progress() == 1
+    assert rows_of(table.read()) == [("b", 4), ("c", 3), ("d", 7)]
+    assert rows_of(table.changed_since(version, ["k"])) == [("b", 4), ("d", 7)]
+    assert rows_of(table.changed_since(table.version(), ["k"])) == []
+    assert rows_of(table.changed_since(version, ["v"])) == rows_of(table.read())
+
+
+@pytest.mark.parametrize("mode", ["append", "upsert"])
+def test_many_small_writes_leave_few_folders_and_the_base_alone(spark, tmp_path, monkeypatch, mode):
+    table = Table(spark, str(tmp_path), spark.range(0).schema)
+    base = table.overwrite(spark.range(-50, 0)).inputFiles()
+    write = table.append if mode == "append" else partial(table.upsert, key=["id"])
+    for number in range(200):
+        write(spark.range(number, number + 1, numPartitions=1))
+
+    probed, is_complete = [], files.is_complete
+    monkeypatch.setattr(files, "is_complete", lambda *at: probed.append(at) or is_complete(*at))
+    stored = table.read()
+    assert len(probed) <= 12 and set(base) <= set(stored.inputFiles())
+    assert sorted(row.id for row in stored.collect()) == list(range(-50, 200))
+
+
 def test_an_upsert_is_matched_to_the_stored_columns_by_name(spark, table, frame):
     table.overwrite(frame(("a", 1), ("b", 2)))
     table.upsert(frame(("b", 3)).select("v", "k"), ["k"])
@@ -104,7 +134,16 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, frame)
     assert shared.exists() and not kept.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_on(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session_on(master))
+
+
+def test_a_local_session_gets_a_folder_without_being_changed():
+    assert shared_folder(session_on("local[2]")) == shared_folder(session_on("local"))
