@@ -1,7 +1,8 @@
-"""What all streaming jobs share: the file source, restarts and the removal of repeats.
+"""What all streaming jobs share: the file source and restarts.
 
 A *delivery* is one micro-batch. No job sets a watermark, because the feed's late rows must still
-count. State therefore grows with the number of keys and is kept on disk, in RocksDB.
+count. An aggregate's state therefore has an entry for each row of its result, and is kept on disk,
+in RocksDB. What grows with the number of reports is kept in files instead; see ``sightings``.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -40,22 +40,6 @@ def arriving(
     return reader.parquet(path)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Pass on each distinct row once, in the delivery that first holds it.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate combines copies
-    before the shuffle. Each delivery has its own time, kept in the checkpoint, so a row is new
-    exactly when its first and last sighting coincide.
-    """
-    return (
-        stream.withColumn("_delivered_at", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_delivered_at) = max(_delivered_at) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 def start(
     stream: DataFrame,
     checkpoint: str,

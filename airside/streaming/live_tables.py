@@ -21,11 +21,13 @@ from airside.models.airports import in_departure_regions
 from airside.models.legs import LEG, REPORT_ORDER, leg_reports
 from airside.models.staging import valid_rows
 from airside.operators.keyed import attach
-from airside.sources.scratch import scratch_space
+from airside.sources.scratch import Scratch, scratch_space
 from airside.sources.tables import Table, no_rows
 from airside.sources.warehouse import Warehouse
 from airside.streaming import deliveries
-from airside.streaming.deliveries import first_sightings
+from airside.streaming.sightings import Sightings
+
+_EACH_REPORT = Sightings(["report_id"], "data_retrieved_at")
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,14 @@ class Totals:
 class LiveTable:
     """A table in the ``live`` layer and the stream of changes that feeds it.
 
-    A delivery's rows replace the stored rows of their keys, or are appended if there is no key.
-    With ``totals``, they are summarized, and combined with the stored rows that they replace.
+    A delivery's rows replace the stored rows of their keys. With ``once``, those that were not seen
+    before are added instead: appended, or summarized by ``totals`` and combined with stored rows.
     """
 
     name: str
     changes: DataFrame
     key: Sequence[str] = ()
+    once: Sightings | None = None
     totals: Totals | None = None
 
     def table(self, warehouse: Warehouse) -> Table:
@@ -72,25 +75,25 @@ class LiveTable:
             if delivery == table.progress():
                 # The table has these rows, but the stream's state advances only if they are read.
                 rows.write.format("noop").mode("append").save()
-            elif self.totals:
-                self._add_to_totals(table, rows, delivery)
-            elif self.key:
-                table.upsert(rows, self.key, delivery)
+            elif self.once:
+                with scratch_space(table.spark) as scratch:
+                    new = self.once.first(rows, delivery, f"{table.path}/seen", scratch)
+                    self._add(table, new, delivery, scratch)
             else:
-                table.append(rows, delivery)
+                table.upsert(rows, self.key, delivery)
 
         return deliveries.start(self.changes, f"{table.path}/_checkpoint", store, every)
 
-    def _add_to_totals(self, table: Table, rows: DataFrame, delivery: int) -> None:
-        with scratch_space(table.spark) as scratch:
-            # Writing the rows evaluates the stream's state exactly once, and hands them to the
-            # main session, in which adaptive execution is on.
-            totals, replaced = self.totals.summarize(scratch.keep(rows)), None
-            if table.exists():
-                added = scratch.keep(totals)
-                replaced = scratch.keep(self.totals.affected(table.read(), added))
-                totals = self.totals.combine(added.unionByName(replaced))
-            table.upsert(totals, self.key, delivery, remove=replaced)
+    def _add(self, table: Table, new: DataFrame, delivery: int, scratch: Scratch) -> None:
+        if not self.totals:
+            table.append(new, delivery)
+            return
+        totals, replaced = self.totals.summarize(new), None
+        if table.exists():
+            added = scratch.keep(totals)
+            replaced = scratch.keep(self.totals.affected(table.read(), added))
+            totals = self.totals.combine(added.unionByName(replaced))
+        table.upsert(totals, self.key, delivery, remove=replaced)
 
     def catch_up(self, warehouse: Warehouse) -> DataFrame:
         """Handle everything that has arrived, then return the stored table."""
@@ -120,8 +123,8 @@ def latest_flights(reports: DataFrame) -> LiveTable:
 def distinct_updates(reports: DataFrame) -> LiveTable:
     """An append-only feed with each update of a leg once, however many polls repeat it."""
     updates = leg_reports(reports).where("flight_updated IS NOT NULL")
-    changes = first_sightings(updates.select(*LEG, "flight_updated", "flight_status"))
-    return LiveTable("distinct_updates", changes)
+    changes = updates.select(*LEG, "flight_updated", "flight_status")
+    return LiveTable("distinct_updates", changes, once=Sightings(changes.columns, "flight_updated"))
 
 
 def _first_report(*columns: str, having: str | None = None) -> Column:
@@ -183,7 +186,7 @@ def regional_windows(reports: DataFrame, regions: DataFrame, hours: int = 3) ->
     """
     hour = start_of_hour(F.coalesce("flight_updated", "data_retrieved_at")).alias("hour")
     located = reports.where("dep_iata IS NOT NULL")
-    changes = first_sightings(located.select("report_id", "dep_iata", hour, "dep_delay"))
+    changes = located.select("report_id", "data_retrieved_at", "dep_iata", hour, "dep_delay")
     key = ["region_name", "window_start", "window_end"]
 
     def add_up(totals: DataFrame) -> DataFrame:
@@ -213,7 +216,8 @@ def regional_windows(reports: DataFrame, regions: DataFrame, hours: int = 3) ->
     def same_windows(stored: DataFrame, added: DataFrame) -> DataFrame:
         return stored.join(added, key, "left_semi")
 
-    return LiveTable("regional_windows", changes, key, Totals(summarize, same_windows, add_up))
+    totals = Totals(summarize, same_windows, add_up)
+    return LiveTable("regional_windows", changes, key, _EACH_REPORT, totals)
 
 
 def with_mean_delay(windows: DataFrame) -> DataFrame:
@@ -278,4 +282,4 @@ def tracking_sessions(reports: DataFrame, silence: timedelta = timedelta(hours=6
 
     key = [aircraft, "session_start"]
     totals = Totals(summarize, within_reach, join_spans)
-    return LiveTable("tracking_sessions", first_sightings(tracked), key, totals)
+    return LiveTable("tracking_sessions", tracked, key, _EACH_REPORT, totals)

@@ -15,7 +15,8 @@ from airside.sources.inputs import Inputs
 from airside.sources.tables import Table
 from airside.streaming import live_tables, loads
 from airside.streaming.deliveries import arriving
-from tests.builders import HOUR, TICK, Awkward, at, data_folder, numbered_reports, write_file
+from airside.streaming.sightings import Sightings
+from tests.builders import DAY, HOUR, TICK, Awkward, at, data_folder, numbered_reports, write_file
 from tests.compare import assert_matches_sql, rows_of
 
 LIVE_TABLES = {
@@ -93,6 +94,29 @@ def test_a_late_report_joins_two_sessions(spark, warehouse, tmp_path):
     ]
 
 
+def test_a_copy_that_is_weeks_late_counts_once_and_reads_only_its_day(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    inbox, times = tmp_path / "inbox", [at("00:00") + days * DAY for days in (0, 20, 40)]
+    first, second, third = numbered_reports(
+        [{"aircraft_registration": "R", "data_retrieved_at": time} for time in times]
+    )
+    deliver(inbox, "flight_reports", [first, second])
+    live = live_tables.tracking_sessions(arriving(spark, str(inbox), REPORTS_SCHEMA))
+    live.catch_up(warehouse)
+    folder = Path(live.table(warehouse).path)
+    # The second report's day is spoiled on purpose: a delivery that read it would fail.
+    next(sorted(folder.glob("seen/seen_day=*"))[1].glob("*.parquet")).write_text("spoiled")
+
+    deliver(inbox, "flight_reports", [first, third, third])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        patched.setattr(Sightings, "first", stop_after(Sightings.first))
+        live.catch_up(warehouse)
+    stored = live.catch_up(warehouse)
+    assert dict(rows_of(stored, "session_start", "reports")) == dict.fromkeys(times, 1)
+    assert not (folder / "_checkpoint" / "state").exists()
+
+
 def test_a_late_poll_never_displaces_a_higher_one(spark, warehouse, tmp_path, tables, inputs):
     responses, inbox = tables["api_responses"], tmp_path / "inbox"
     for low, high in ((40, 99), (-9, 20), (10, 50)):
