@@ -16,16 +16,11 @@ from airside.functions.flights import (
     has_status,
     is_operated,
 )
-from airside.functions.times import (
-    duration,
-    hours_between,
-    in_minutes,
-    seconds_between,
-    start_of_day,
-)
+from airside.functions.times import duration, hours_between, in_minutes, seconds_between
 from airside.models.airports import in_departure_regions
 from airside.models.legs import LEG, latest_legs
 from airside.operators.keyed import attach
+from airside.operators.ordered import order_groups, sum_before
 from airside.operators.quantiles import histogram, interpolated, nearest_rank
 from airside.sources.scratch import materialize
 
@@ -151,9 +146,8 @@ def delay_outliers(reports: DataFrame, min_legs: int = 10, spreads: int = 3) ->
 def congestion_delay(reports: DataFrame, reach: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Mean departure delay by the number of other departures scheduled within ``reach``.
 
-    Departures are counted per airport and instant, and neighbours by a difference of running
-    totals, so no pairs are formed. Each airport's day is a window of its own; instants near
-    midnight are lent to the day next door.
+    Departures are counted per airport and instant. Each instant's neighbours are the difference of
+    the airport's running total at the two ends of its reach, so no pairs are formed.
     """
     instants = (
         latest_legs(reports)
@@ -165,21 +159,16 @@ def congestion_delay(reports: DataFrame, reach: timedelta = timedelta(minutes=30
             F.sum(departure_delay()).alias("delay_sum"),
         )
     )
-    scheduled = F.col("dep_scheduled")
-    days_in_reach = F.sequence(
-        F.unix_date(F.to_date(scheduled - duration(reach))),
-        F.unix_date(F.to_date(scheduled + duration(reach))),
+    # Side -1 opens an instant's reach, 0 is the instant itself and 1 closes the reach.
+    marks = instants.withColumn("side", F.explode(F.lit([-1, 0, 1]))).withColumn(
+        "time", F.col("dep_scheduled") + duration(reach) * F.col("side")
     )
-    day_start = start_of_day(F.date_from_unix_date("day"))
-    day = Window.partitionBy("dep_iata", "day").orderBy("microsecond")
-    span = reach // timedelta(microseconds=1)
-    up_to_end = F.sum("n").over(day.rangeBetween(Window.unboundedPreceding, span))
-    before_start = F.sum("n").over(day.rangeBetween(Window.unboundedPreceding, -span - 1))
+    timeline = order_groups(
+        marks, ["dep_iata"], ["time", "side"], census=reports.select("dep_iata")
+    ).scan(earlier=sum_before(F.when(F.col("side") == 0, F.col("n"))))
     return (
-        instants.withColumn("day", F.explode(days_in_reach))
-        .withColumn("microsecond", (seconds_between(day_start, scheduled) * 10**6).cast("long"))
-        .withColumn("nearby_departures", up_to_end - F.coalesce(before_start, F.lit(0)) - 1)
-        .where("day = unix_date(to_date(dep_scheduled))")
+        timeline.rows.groupBy(*instants.columns)
+        .agg(F.expr("sum(side * earlier) - 1 AS nearby_departures"))
         .groupBy("dep_iata", "nearby_departures")
         .agg(
             F.sum("n").alias("legs"),

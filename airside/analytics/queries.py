@@ -26,9 +26,8 @@ from airside.sources.warehouse import Warehouse
 def flight_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights and delays by airline and departure airport, with names from the dimensions."""
     staging = stg_flights(Inputs(spark, data_dir).bronze)
-    return dashboards.star_report(
-        marts.fct_flights(staging), marts.dim_airlines(staging), marts.dim_airports(staging)
-    )
+    delays = ("departure_delay_minutes_actual", "arrival_delay_minutes_actual")
+    return dashboards.star_report(*marts.star(staging, "flight_status", *delays))
 
 
 def flight_status_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from airside.functions.flights import status_label, surrogate_key
 from airside.functions.times import hours_between, minutes_between, time_literal, utc_now
 from airside.models.staging import QUALITY_FLAG_NAMES
 from airside.operators.keyed import first_per_key
+from airside.sources.scratch import materialize
 
 # The columns of the fact table, in order.
 FACT_COLUMNS = (
@@ -39,13 +40,19 @@ FACT_SUMMARY = (
 
 AIRLINE_COLUMNS = ("airline_id", "airline_iata", "airline_icao", "airline_name")
 
+# The staging columns from which both dimensions are built.
+DIMENSION_INPUTS = (
+    "flight_id",
+    *AIRLINE_COLUMNS,
+    *(f"{end}_airport_{part}" for end in ("departure", "arrival") for part in ("iata", "name")),
+)
+
 
 def _build_time(built_at: datetime | None) -> Column:
     return time_literal(built_at or utc_now())
 
 
-def fct_flights(staging: DataFrame, built_at: datetime | None = None) -> DataFrame:
-    """One row per flight. Delays come from the times; those that the feed reports are ignored."""
+def _with_fact_columns(staging: DataFrame, built_at: datetime | None = None) -> DataFrame:
     delays = {
         f"{end}_delay_minutes_actual": minutes_between(
             f"{end}_scheduled_time", f"{end}_actual_time"
@@ -61,7 +68,12 @@ def fct_flights(staging: DataFrame, built_at: datetime | None = None) -> DataFra
         "record_ingested_at": F.col("ingested_at"),
         "fact_table_loaded_at": _build_time(built_at),
     }
-    return staging.withColumns(derived).selectExpr(*FACT_COLUMNS)
+    return staging.withColumns(derived)
+
+
+def fct_flights(staging: DataFrame, built_at: datetime | None = None) -> DataFrame:
+    """One row per flight. Delays come from the times; those that the feed reports are ignored."""
+    return _with_fact_columns(staging, built_at).selectExpr(*FACT_COLUMNS)
 
 
 def identified_airlines(staging: DataFrame) -> DataFrame:
@@ -110,3 +122,9 @@ def by_appearance(airports: DataFrame) -> DataFrame:
     return airports.orderBy(
         F.desc("appearance_count"), "airport_iata", F.asc_nulls_last("airport_name")
     )
+
+
+def star(staging: DataFrame, *measures: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fact's keys and ``measures``, and both dimensions, from one pass over staging."""
+    flights = materialize(_with_fact_columns(staging).select(*DIMENSION_INPUTS, *measures))
+    return flights, dim_airlines(flights), dim_airports(flights)

@@ -30,13 +30,7 @@ def repeated_flight_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table's foreign keys, tested against the dimensions and the regional lists."""
     inputs = Inputs(spark, data_dir)
-    staging = stg_flights(inputs.bronze)
-    return model_tests.relationship_checks(
-        marts.fct_flights(staging),
-        marts.dim_airlines(staging),
-        marts.dim_airports(staging),
-        inputs.regions,
-    )
+    return model_tests.relationship_checks(*marts.star(stg_flights(inputs.bronze)), inputs.regions)
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from airside.analytics import journeys, traffic
+from airside.analytics.queries import flight_star_report
 from airside.functions import json_text
 from airside.ingest import bronze, incoming, run_log
 from airside.models import history, marts, staging
+from airside.quality.queries import relationship_checks
 from airside.sources.inputs import Inputs
 from airside.sources.scratch import scratch_space
 from tests.builders import at, data_folder, record, response
@@ -32,6 +34,18 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def written_plans(plan, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained_write(writer, path):
+        plans.append(plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    return plans
+
+
 def operators(text):
     return re.findall(r"^\(\d+\) (\w+)", text, re.MULTILINE)
 
@@ -86,19 +100,12 @@ def test_a_usual_response_is_parsed_once_and_each_of_its_records_once(
     ],
 )
 def test_a_load_shuffles_wide_rows_once_and_by_record(
-    spark, inputs, warehouse, plan, monkeypatch, prepare, table, wide, record_key
+    spark, inputs, warehouse, written_plans, prepare, table, wide, record_key
 ):
-    plans, write = [], DataFrameWriter.parquet
-
-    def explained_write(writer, path):
-        plans.append(plan(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         with scratch_space(spark) as scratch:
             bronze.load_bronze(warehouse, prepare(inputs.read(table), scratch))
-    exchanges = re.findall(r"\) Exchange\nInput.*?: (.*)\nArguments: (.*)", "".join(plans))
+    exchanges = re.findall(r"\) Exchange\nInput.*?: (.*)\nArguments: (.*)", "".join(written_plans))
     ((columns, keys),) = [found for found in exchanges if re.search(f"body#|{wide}#", found[0])]
     assert re.findall(r"(\w+)#", keys) == ["batch_id", record_key]
     assert ("raw_json" in columns) == (table == "api_responses")
@@ -121,3 +128,9 @@ def test_the_status_history_drops_copies_and_scans_twice_in_one_shuffle(inputs,
 
 def test_connections_are_counted_without_a_join(inputs, plan):
     assert "Join" not in plan(journeys.connection_options(inputs.reports))
+
+
+@pytest.mark.parametrize("query", [flight_star_report, relationship_checks])
+def test_star_queries_scan_bronze_once(spark, inputs, plan, written_plans, query):
+    text = plan(query(spark, inputs.folder)) + "".join(written_plans)
+    assert len(re.findall(r"Location: .*bronze_flights", text)) == 1
