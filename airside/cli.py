@@ -7,17 +7,26 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from airside.catalog import all_queries
-from airside.ingest.batches import LENIENT, STRICT
-from airside.ingest.bronze import export_bronze
+from airside.ingest.archive import append_polls, create_archive
+from airside.ingest.batches import FLIGHT_KEY, LENIENT, OPERATION_KEY, STRICT
+from airside.ingest.bronze import create_bronze, export_bronze
 from airside.models import build
+from airside.models.dictionary import data_dictionary
 from airside.models.staging import stg_flights
-from airside.plans import elt
+from airside.plans import elt, maintenance
 from airside.quality.model_tests import run_staging_tests
-from airside.schemas import BRONZE_SCHEMA, REGIONS_SCHEMA, REPORTS_SCHEMA, RESPONSES_SCHEMA
+from airside.schemas import (
+    BATCHED_RECORDS_SCHEMA,
+    BRONZE_SCHEMA,
+    REGIONS_SCHEMA,
+    REPORTS_SCHEMA,
+    RESPONSES_SCHEMA,
+)
 from airside.session import build_session
 from airside.sources.client import FeedOptions
 from airside.sources.feed import poll_now
@@ -42,6 +51,25 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, args.schema_prefix)
 
 
+def _with_bronze(args: argparse.Namespace) -> Warehouse:
+    warehouse = _warehouse(args)
+    if args.initial:
+        create_bronze(warehouse, warehouse.spark.read.schema(BRONZE_SCHEMA).parquet(args.initial))
+    return warehouse
+
+
+def _records(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    return warehouse.spark.read.schema(BATCHED_RECORDS_SCHEMA).parquet(args.records)
+
+
+def _reports(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    if args.reports:
+        return warehouse.spark.read.schema(REPORTS_SCHEMA).parquet(args.reports)
+    if not warehouse.archive.exists():
+        raise SystemExit("The warehouse has no archive yet. Run 'archive', or pass --reports.")
+    return warehouse.archive.read()
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -98,6 +126,69 @@ def live(args: argparse.Namespace) -> None:
     _LIVE_TABLES[args.table](*inputs).start(warehouse, args.every).awaitTermination()
 
 
+def upsert(args: argparse.Namespace) -> None:
+    """Load batches of decoded records into bronze, and print the number of rows inserted."""
+    warehouse = _with_bronze(args)
+    load = maintenance.upsert_records(warehouse, _records(warehouse, args), args.key, args.rules)
+    print(load.row_count)
+
+
+def archive(args: argparse.Namespace) -> None:
+    """Append all records of new polls to the archive, and print their number."""
+    warehouse = _warehouse(args)
+    read = warehouse.spark.read
+    if args.initial:
+        create_archive(warehouse, read.schema(REPORTS_SCHEMA).parquet(args.initial))
+    print(append_polls(warehouse, read.schema(RESPONSES_SCHEMA).parquet(args.responses)))
+
+
+def backfill(args: argparse.Namespace) -> None:
+    """Add the archive's flights that bronze lacks, and print the number of rows inserted."""
+    warehouse = _with_bronze(args)
+    print(maintenance.backfill_bronze(warehouse, _reports(warehouse, args)).row_count)
+
+
+def fill(args: argparse.Namespace) -> None:
+    """Fill bronze's aircraft_icao from the raw JSON of each row."""
+    maintenance.fill_aircraft_codes(_warehouse(args))
+
+
+def merge(args: argparse.Namespace) -> None:
+    """Merge the flights that were loaded since the last merge into the fact table."""
+    maintenance.merge_fact(_warehouse(args))
+
+
+def snapshot(args: argparse.Namespace) -> None:
+    """Open a new version for each flight that has changed since the last snapshot."""
+    maintenance.take_snapshot(_warehouse(args))
+
+
+def history(args: argparse.Namespace) -> None:
+    """Rebuild each leg's status history from the archive."""
+    warehouse = _warehouse(args)
+    maintenance.rebuild_status_history(warehouse, _reports(warehouse, args))
+
+
+def legs(args: argparse.Namespace) -> None:
+    """Rewrite all days of the leg facts from the archive, or the given dates."""
+    warehouse = _warehouse(args)
+    maintenance.refresh_legs(warehouse, _reports(warehouse, args), args.dates)
+
+
+def maintain(args: argparse.Namespace) -> None:
+    """Run backfill, fill, upsert, merge, snapshot and legs, and sum up each flight."""
+    warehouse = _with_bronze(args)
+    inputs = _records(warehouse, args), _reports(warehouse, args)
+    _deliver(maintenance.maintain(warehouse, *inputs), args)
+
+
+def dictionary(args: argparse.Namespace) -> None:
+    """List the columns of bronze and the models with their types, meanings and null counts."""
+    warehouse = _warehouse(args)
+    build.publish_warehouse(warehouse)
+    _deliver(data_dictionary(warehouse), args)
+
+
 def build_models(args: argparse.Namespace) -> None:
     """Build all models, or the selected ones, from stored bronze."""
     warehouse = _warehouse(args)
@@ -173,7 +264,6 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     running, resuming = command("run", run), command("resume", resume)
-    running.add_argument("--initial", type=_location, help="bronze rows for a new warehouse")
     polling = command("poll", poll)
     polling.add_argument("--endpoint", required=True)
     polling.add_argument("--limit", type=int, default=FeedOptions.limit)
@@ -183,6 +273,23 @@ def _parser() -> argparse.ArgumentParser:
     keeping.add_argument("table", choices=_LIVE_TABLES)
     keeping.add_argument("--reports", required=True, type=_location)
     keeping.add_argument("--regions", type=_location)
+    upserting, maintaining = command("upsert", upsert), command("maintain", maintain)
+    upserting.add_argument(
+        "--by-operation",
+        dest="key",
+        action="store_const",
+        const=OPERATION_KEY,
+        default=FLIGHT_KEY,
+        help="replace only rows with the same flight and scheduled times",
+    )
+    archiving, backfilling = command("archive", archive), command("backfill", backfill)
+    archiving.add_argument("--initial", type=_location, help="reports for a new archive")
+    command("fill", fill)
+    command("merge", merge)
+    command("snapshot", snapshot)
+    versioning, dating = command("history", history), command("legs", legs)
+    dating.add_argument("--dates", nargs="+", type=date.fromisoformat)
+    listing = command("dictionary", dictionary)
     command("build", build_models).add_argument(
         "--select", nargs="+", choices=build.MODELS, default=build.MODELS
     )
@@ -198,9 +305,15 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("--data", required=True, type=_location)
     command("list", list_queries, warehouse=False)
 
-    for each in (running, resuming, streaming):
+    for each in (running, resuming, streaming, archiving):
         each.add_argument("--responses", required=True, type=_location)
-    for each in (running, resuming, polling):
+    for each in (upserting, maintaining):
+        each.add_argument("--records", required=True, type=_location)
+    for each in (backfilling, versioning, dating, maintaining):
+        each.add_argument("--reports", type=_location, help="in place of the warehouse's archive")
+    for each in (running, upserting, backfilling, maintaining):
+        each.add_argument("--initial", type=_location, help="bronze rows for a new warehouse")
+    for each in (running, resuming, polling, upserting):
         each.add_argument(
             "--lenient",
             dest="rules",
@@ -211,7 +324,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     for each in (streaming, keeping):
         each.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    for each in (asking, querying):
+    for each in (asking, querying, maintaining, listing):
         each.add_argument("--output", type=_location, help="write all rows to this new folder")
         each.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser

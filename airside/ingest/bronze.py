@@ -108,10 +108,11 @@ def _not_outranked(winners: DataFrame, protected: DataFrame, key: Sequence[str])
     return attach(winners, lost, key, "left_anti")
 
 
-def publish_bronze(warehouse: Warehouse) -> None:
-    """Publish the 45 bronze columns of the current table as ``bronze.flights``."""
-    statement = f"SELECT {', '.join(BRONZE_COLUMNS)} FROM ({warehouse.bronze.select_statement()})"
-    warehouse.publish("bronze", "flights", statement)
+def publish_bronze(warehouse: Warehouse, source: str | None = None) -> None:
+    """Publish the 45 columns of the current table, or of a SELECT, as ``bronze.flights``."""
+    source = source or warehouse.bronze.select_statement()
+    statement = f"SELECT {', '.join(BRONZE_COLUMNS)} FROM ({source})"
+    warehouse.publish("bronze", "flights", statement, BRONZE_COLUMNS)
 
 
 def query_bronze(bronze: DataFrame, statement: str) -> DataFrame:

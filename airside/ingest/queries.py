@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.ingest import audits, incoming, raw_json
+from airside.ingest import archive, audits, incoming, raw_json
 from airside.ingest.batches import (
     FLIGHT_KEY,
     LENIENT,
@@ -25,7 +25,7 @@ from airside.ingest.bronze import (
 )
 from airside.ingest.responses import fetch, parse_records
 from airside.ingest.run_log import log_batches
-from airside.schemas import BRONZE_COLUMNS, FEED_COLUMNS
+from airside.schemas import BRONZE_COLUMNS, FEED_COLUMNS, REPORTS_SCHEMA
 from airside.sources.client import FeedOptions, from_recording
 from airside.sources.feed import REHEARSAL
 from airside.sources.inputs import Inputs
@@ -119,6 +119,20 @@ def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_polls(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Append every record of the polls that the archive lacks, and return the whole archive."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    archive.create_archive(warehouse, inputs.reports)
+    archive.append_polls(warehouse, inputs.responses)
+    return warehouse.archive.read().selectExpr(
+        "if(position IS NULL, 'stored', 'new') AS origin",
+        "coalesce(batch_id || ':' || position, string(report_id)) AS source_id",
+        *REPORTS_SCHEMA.fieldNames(),
+    )
+
+
 def bronze_parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export bronze under a timestamped name and return the export as read back."""
     bronze = Inputs(spark, data_dir).bronze

@@ -54,7 +54,7 @@ def _layer(name: str) -> str:
 
 def _publish_staging(warehouse: Warehouse, source: BronzeSource) -> None:
     statement = staging.stg_flights_statement(source.statement, source.rows.columns)
-    warehouse.publish("staging", STAGING_MODEL, statement)
+    warehouse.publish("staging", STAGING_MODEL, statement, staging.STAGING_NAMES)
 
 
 def build_models(
@@ -80,8 +80,8 @@ def build_models(
     def build(name: str, rows: DataFrame) -> None:
         try:
             if name in MARTS:
-                warehouse.table("marts", name).overwrite(MARTS[name](rows, built_at))
-                warehouse.publish_table("marts", name)
+                stored = warehouse.table("marts", name).overwrite(MARTS[name](rows, built_at))
+                warehouse.publish_table("marts", name, stored.columns)
             else:
                 _publish_staging(warehouse, source)
             log.info("Built %s", warehouse.catalog_name(_layer(name), name))
@@ -110,6 +110,8 @@ def publish_warehouse(warehouse: Warehouse) -> None:
     """Publish everything that the warehouse holds, without building anything."""
     if warehouse.bronze.exists():
         publish_bronze_views(warehouse)
+    if warehouse.archive.exists():
+        warehouse.publish_table("bronze", "reports")
     for layer in ("marts", "live", "runs"):
         for name in warehouse.table_names(layer):
             warehouse.publish_table(layer, name)

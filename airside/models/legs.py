@@ -69,13 +69,14 @@ def refresh_flight_legs(
 ) -> DataFrame:
     """Write the leg facts divided by ``flight_date`` and return the whole stored table.
 
-    With ``dates``, only those days are read and rewritten; all other days stay untouched.
+    With ``dates``, only those days are read and rewritten; all other days stay untouched. A
+    rewritten day that no longer has legs is left empty.
     """
     if dates is not None:
         reports = _scheduled_on(reports, dates)
     facts = fct_flight_legs(reports)
     table = PartitionedTable(reports.sparkSession, path, facts.schema, "flight_date")
-    table.rewrite_parts(facts)
+    table.rewrite_parts(facts, dates)
     return table.read()
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airside.ingest.bronze import Load, create_bronze, load_bronze
+from airside.ingest.bronze import Load, create_bronze, load_bronze, publish_bronze
 from airside.ingest.incoming import from_records
-from airside.models import airports, build, history, legs, marts, staging
+from airside.models import airports, build, dictionary, history, legs, marts, staging
 from airside.sources.inputs import Inputs
 from airside.sources.scratch import materialize, scratch_space
 from airside.sources.warehouse import Warehouse
@@ -33,6 +33,13 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.describe_models(_build(spark, data_dir, *build.MODELS))
 
 
+def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish bronze and the models with descriptions, and list them as a data dictionary."""
+    warehouse = _build(spark, data_dir, *build.MODELS)
+    publish_bronze(warehouse, build.BronzeSource.of_inputs(Inputs(spark, data_dir)).statement)
+    return dictionary.data_dictionary(warehouse)
+
+
 def stg_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the staging view: the latest valid bronze row of each flight."""
     return _model(spark, data_dir, "stg_flights")

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from airside.ingest.batches import FLIGHT_KEY
 from airside.ingest.bronze import Load
 from airside.models.build import MODELS, build_models
-from airside.models.marts import fct_flights
+from airside.models.marts import DIMENSION_INPUTS, fct_flights
 from airside.models.staging import stg_flights
 from airside.operators.parallel import run_together
+from airside.sources.scratch import scratch_space
 from airside.sources.tables import Table
 from airside.sources.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ def refresh_models(
 
     The load replaced all bronze rows of its flights, so their fact rows follow from the inserted
     rows alone; a flight left without a valid row is removed. A stored copy of staging is kept the
-    same way, from which the dimensions and ``check`` read a few columns.
+    same way. Its codes and names are read once, for both dimensions and ``check``.
 
     Both tables record the version of bronze that they reflect. If that is not the version just
     before the load, because a run stopped halfway or another job wrote, they are rebuilt in full.
@@ -42,12 +43,13 @@ def refresh_models(
     changed = write(staged, stg_flights(source))
 
     def refresh_fact() -> None:
-        write(fact, fct_flights(changed))
-        warehouse.publish_table("marts", _FACT)
-
-    others = [name for name in MODELS if name != _FACT]
-    run_together(
-        warehouse.spark,
-        refresh_fact,
-        partial(build_models, warehouse, others, staged=staged.read(), check=check),
-    )
+        written = write(fact, fct_flights(changed))
+        warehouse.publish_table("marts", _FACT, written.columns)
+
+    def rebuild_others() -> None:
+        with scratch_space(warehouse.spark) as scratch:
+            codes = scratch.keep(staged.read().select(*DIMENSION_INPUTS, "flight_identifier"))
+            others = [name for name in MODELS if name != _FACT]
+            build_models(warehouse, others, staged=codes, check=check)
+
+    run_together(warehouse.spark, refresh_fact, rebuild_others)

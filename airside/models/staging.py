@@ -48,6 +48,7 @@ _STAGING_COLUMNS = [
     "data_retrieved_at", "ingested_at",
     *QUALITY_FLAGS,
 ]
+STAGING_NAMES = [column.rpartition(" ")[2] for column in _STAGING_COLUMNS]
 
 
 def _recency(bronze_columns: Sequence[str]) -> str:

@@ -9,7 +9,7 @@ from airside.ingest.bronze import POLL_LINEAGE, create_bronze, load_bronze
 from airside.ingest.incoming import from_responses
 from airside.models.marts import fct_flights
 from airside.models.staging import stg_flights
-from airside.plans import elt
+from airside.plans import elt, maintenance
 from airside.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from airside.sources.client import FeedOptions, Transport, from_recording
 from airside.sources.feed import REHEARSAL
@@ -19,14 +19,10 @@ from airside.sources.tables import no_rows
 from airside.sources.warehouse import Warehouse
 
 
-def _warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
-    return Warehouse(spark, folder) if folder else Warehouse.trial(spark)
-
-
 def elt_full_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load saved responses into bronze, rebuild and test the models, and return the fact table."""
     inputs = Inputs(spark, data_dir)
-    fact = elt.run(inputs.responses, _warehouse(spark, warehouse_dir), inputs.bronze)
+    fact = elt.run(inputs.responses, Warehouse.at(spark, warehouse_dir), inputs.bronze)
     return fct_flights(stg_flights(no_rows(spark, BRONZE_SCHEMA))) if fact is None else fact
 
 
@@ -34,7 +30,7 @@ def resume_from_marker(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load only the polls after the run marker; return bronze with the old and the new marker."""
-    inputs, warehouse = Inputs(spark, data_dir), _warehouse(spark, warehouse_dir)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     create_bronze(warehouse, inputs.bronze)
     if not warehouse.markers.exists():
         warehouse.markers.overwrite(inputs.markers)
@@ -53,6 +49,15 @@ def resume_from_marker(
     )
 
 
+def maintain_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Run the backfills, the upsert and the history jobs on one warehouse; sum up each flight."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    create_bronze(warehouse, inputs.bronze)
+    return maintenance.maintain(warehouse, inputs.records, inputs.reports)
+
+
 def fetch_live_feed(
     spark: SparkSession,
     data_dir: str,

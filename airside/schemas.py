@@ -79,6 +79,8 @@ REPORTS_SCHEMA = _schema(
     data_retrieved_at=TimestampNTZType(),
     **_feed_types(FEED_COLUMNS),
 )
+# A warehouse's archive also has each report's index in its response; null if it was imported.
+ARCHIVE_SCHEMA = StructType([*REPORTS_SCHEMA, StructField("position", IntegerType())])
 
 _FIRST_AIRCRAFT_COLUMN = FEED_COLUMNS.index("aircraft_iata")
 BRONZE_SCHEMA = _schema(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from airside import schemas
+from airside.sources.warehouse import Warehouse
 
 INPUT_SCHEMAS = {
     "api_responses": schemas.RESPONSES_SCHEMA,
@@ -48,8 +49,12 @@ class Inputs:
 
     @property
     def reports(self) -> DataFrame:
-        """The append-only archive of flat records. Rows with the same ``report_id`` are copies."""
-        return self.read("flight_reports")
+        """The append-only archive of flat records. Rows with the same ``report_id`` are copies.
+
+        If the folder is a warehouse that keeps an archive of its own, it is that one.
+        """
+        archive = Warehouse(self.spark, self.folder).archive
+        return archive.read().drop("position") if archive.exists() else self.read("flight_reports")
 
     @property
     def markers(self) -> DataFrame:

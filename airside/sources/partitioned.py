@@ -13,6 +13,7 @@ suits a long history of which only the last days change. No file is ever deleted
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,38 @@ from pyspark.sql.types import StructType
 from airside.sources import files
 from airside.sources.tables import no_rows
 
+_WRITE_FOLDER = re.compile(r"write=(\d+)")
+
+
+def _writes(spark: SparkSession, path: str) -> dict[int, list[str]]:
+    """The names inside each write that has any, oldest write first, from one listing."""
+    writes: dict[int, list[str]] = {}
+    for folder, name in files.list_grandchildren(spark, path):
+        if found := _WRITE_FOLDER.fullmatch(folder):
+            writes.setdefault(int(found[1]), []).append(name)
+    return dict(sorted(writes.items()))
+
+
+def _classify_folders(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The folders of the current parts, and those of replaced parts and abandoned writes."""
+    current: dict[str, str] = {}
+    obsolete, unfinished = [], []
+    for number, names in _writes(spark, path).items():
+        folder = f"{path}/write={number}"
+        if files.SUCCESS_MARKER not in names:
+            unfinished.append(folder)
+            continue
+        parts = {name: f"{folder}/{name}" for name in names if "=" in name}
+        obsolete += unfinished + [current[name] for name in sorted(parts.keys() & current.keys())]
+        current, unfinished = current | parts, []
+    return list(current.values()), obsolete
+
+
+def obsolete_parts(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the table at ``path`` that its rows no longer depend on; none for other paths."""
+    is_divided = any(map(_WRITE_FOLDER.fullmatch, files.list_names(spark, path)))
+    return _classify_folders(spark, path)[1] if is_divided else []
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -31,25 +64,26 @@ class PartitionedTable:
     schema: StructType
     column: str
 
-    def rewrite_parts(self, rows: DataFrame) -> None:
-        """Replace the parts that ``rows`` has rows for; all other parts stay as they are."""
+    def rewrite_parts(self, rows: DataFrame, values: Iterable[object] | None = None) -> None:
+        """Replace the parts for ``values``, by default all, and any other that ``rows`` has.
+
+        A part without rows is left empty. Values must need no escaping in a path, as dates do not.
+        """
+        found = map(_WRITE_FOLDER.fullmatch, files.list_names(self.spark, self.path))
+        folder = f"{self.path}/write={1 + max((int(name[1]) for name in found if name), default=0)}"
+        if values is None:
+            current, _ = _classify_folders(self.spark, self.path)
+            values = [part.rpartition("=")[2] for part in current]
+        for value in values:
+            files.make_folder(self.spark, f"{folder}/{self.column}={value}")
         # Rebalancing gives each part few files, and still splits one that is too big for a task.
         balanced = rows.select(*self.schema.fieldNames()).hint("rebalance", self.column)
-        folder = f"{self.path}/write={1 + max(self._numbers(), default=0)}"
-        files.write_complete(balanced.write.partitionBy(self.column), folder)
+        files.write_complete(balanced.write.partitionBy(self.column).mode("append"), folder)
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the column skips the other parts."""
-        parts = {}
-        for folder in (f"{self.path}/write={number}" for number in self._numbers()):
-            if files.is_complete(self.spark, folder):
-                names = files.list_names(self.spark, folder)
-                parts |= {n: f"{folder}/{n}" for n in names if n.startswith(f"{self.column}=")}
+        parts, _ = _classify_folders(self.spark, self.path)
         if not parts:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*parts.values()).select(*self.schema.fieldNames())
-
-    def _numbers(self) -> list[int]:
-        names = files.list_names(self.spark, self.path)
-        return sorted(int(found[1]) for n in names if (found := re.fullmatch(r"write=(\d+)", n)))
+        return reader.parquet(*parts).select(*self.schema.fieldNames())

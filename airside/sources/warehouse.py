@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airside.schemas import MARKERS_SCHEMA, STORED_BRONZE_SCHEMA
+from airside import descriptions
+from airside.schemas import ARCHIVE_SCHEMA, MARKERS_SCHEMA, STORED_BRONZE_SCHEMA
 from airside.sources import files
+from airside.sources.partitioned import obsolete_parts
 from airside.sources.scratch import new_folder
 from airside.sources.tables import Table
 
 LAYERS = ("bronze", "staging", "marts", "live", "runs")
 
 
+def _comment(text: str | None) -> str:
+    return "COMMENT '{}'".format(text.replace("'", r"\'")) if text else ""
+
+
 class Warehouse:
     """Tables stored at ``<root>/<layer>/<name>`` and published as ``<prefix><layer>.<name>``.
 
@@ -32,6 +39,11 @@ class Warehouse:
         """A new, empty warehouse in the shared folder whose names clash with no other's."""
         return cls(spark, new_folder(spark, "warehouse"), f"trial_{uuid.uuid4().hex[:12]}_")
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
+        """The lasting warehouse in a folder, or without one a trial warehouse."""
+        return cls(spark, root) if root else cls.trial(spark)
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
@@ -45,13 +57,22 @@ class Warehouse:
 
     def obsolete_folders(self) -> list[str]:
         """The folders, of all tables, that hold only replaced rows."""
-        tables = [self.table(layer, name) for layer in LAYERS for name in self.table_names(layer)]
-        return [folder for table in tables for folder in table.obsolete_folders()]
+        return [
+            folder
+            for layer in LAYERS
+            for name in sorted(files.list_names(self.spark, f"{self.root}/{layer}"))
+            for folder in self.table(layer, name).obsolete_folders()
+            + obsolete_parts(self.spark, self.path(layer, name))
+        ]
 
     @property
     def bronze(self) -> Table:
         return self.table("bronze", "flights", STORED_BRONZE_SCHEMA)
 
+    @property
+    def archive(self) -> Table:
+        return self.table("bronze", "reports", ARCHIVE_SCHEMA)
+
     @property
     def markers(self) -> Table:
         return self.table("runs", "markers", MARKERS_SCHEMA)
@@ -59,17 +80,30 @@ class Warehouse:
     def catalog_name(self, layer: str, name: str) -> str:
         return f"{self._schema_prefix}{layer}.{name}"
 
-    def publish(self, layer: str, name: str, statement: str) -> None:
-        """Define a catalog view by a SELECT. With a metastore, other sessions and tools see it."""
+    def publish(
+        self, layer: str, name: str, statement: str, columns: Sequence[str] | None = None
+    ) -> None:
+        """Define a catalog view by a SELECT. With a metastore, other sessions and tools see it.
+
+        Bronze and the models get their descriptions. Passing the statement's ``columns`` saves
+        looking them up.
+        """
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self._schema_prefix}{layer} LOCATION {{folder}}",
             folder=f"{self.root}/{layer}",
         )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(layer, name)} AS {statement}")
-
-    def publish_table(self, layer: str, name: str) -> None:
+        view = self.catalog_name(layer, name)
+        if about := descriptions.RELATIONS.get((layer, name)):
+            described = (
+                f"{column} {_comment(descriptions.COLUMNS.get(column))}"
+                for column in columns or self.spark.sql(statement).columns
+            )
+            view += f" ({', '.join(described)}) {_comment(about)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement}")
+
+    def publish_table(self, layer: str, name: str, columns: Sequence[str] | None = None) -> None:
         """Point a stored table's catalog name at its current rows."""
-        self.publish(layer, name, self.table(layer, name).select_statement())
+        self.publish(layer, name, self.table(layer, name).select_statement(), columns)
 
     def published(self, layer: str, name: str) -> DataFrame:
         """What SQL sees under the name."""

@@ -6,12 +6,16 @@ import uuid
 from functools import partial
 
 import pytest
+from pyspark.sql.types import StructType
 
 from airside import cli
 from airside.plans import elt
 from airside.schemas import RESPONSES_SCHEMA
 from airside.sources.client import from_recording
-from tests.builders import at, data_folder, numbered_reports, record, response
+from airside.sources.inputs import INPUT_SCHEMAS
+from airside.sources.partitioned import PartitionedTable
+from airside.sources.tables import Table
+from tests.builders import Awkward, at, data_folder, numbered_reports, record, response
 
 
 @pytest.fixture
@@ -77,6 +81,40 @@ def test_polling_needs_a_key_and_loads_the_whole_answer(spark, airside, place, p
     assert spark.table(f"{prefix}bronze.flights").count() == 130
 
 
+def test_each_upkeep_job_can_run_twice_without_adding_rows(spark, airside, tmp_path, place):
+    data, root = data_folder(tmp_path / "data", **Awkward(seed=8).tables()), str(place[1])
+    given = {name: f"{data}/{name}.parquet" for name in INPUT_SCHEMAS}
+    records = ["--records", given["flight_records"]]
+    archiving = ["--responses", given["api_responses"], "--initial", given["flight_reports"]]
+    jobs = [
+        (["archive", *archiving], "bronze/reports"),
+        (["backfill", "--initial", given["bronze_flights"]], "bronze/flights"),
+        (["fill"], "bronze/flights"),
+        (["upsert", *records], "bronze/flights"),
+        (["merge"], "marts/fct_flights"),
+        (["snapshot"], "marts/flight_snapshots"),
+        (["history"], "marts/flight_status_history"),
+        (["legs", "--dates", "2025-03-08"], "marts/fct_flight_legs"),
+    ]
+
+    def count(table):
+        if table.endswith("legs"):
+            by_date = StructType().add("flight_date", "date").add("flight_iata", "string")
+            return PartitionedTable(spark, f"{root}/{table}", by_date, "flight_date").read().count()
+        return Table(spark, f"{root}/{table}").read().count()
+
+    with pytest.raises(SystemExit, match="no archive"):
+        airside("legs", *place)
+    for (command, *options), table in jobs:
+        airside(command, *place, *options)
+        before = count(table)
+        printed = airside(command, *place, *options)
+        assert 0 < before == count(table)
+        assert command not in ("archive", "backfill") or printed == "0\n"
+    assert "bronze_rows" in airside("maintain", *place, *records)
+    assert "Tail mark" in airside("dictionary", *place)
+
+
 def test_live_tables_and_named_queries(spark, airside, tmp_path, place, prefix):
     leg = {"flight_iata": "A1", "dep_scheduled": at("10:00"), "dep_iata": "LIS", "arr_iata": "OPO"}
     data = data_folder(tmp_path, flight_reports=numbered_reports([leg]))

@@ -85,3 +85,17 @@ def test_rewriting_one_day_of_legs_leaves_the_others_untouched(spark, tmp_path,
     }
     stored.where("flight_date = DATE '2024-03-01'").explain("formatted")
     assert "PartitionFilters: [isnotnull(flight_date" in capsys.readouterr().out
+
+
+def test_a_rewritten_day_without_legs_is_emptied_and_its_old_copy_is_obsolete(spark, warehouse):
+    days = [date(2024, 3, 1), date(2024, 3, 2)]
+    rows = [{"flight_iata": "A", "dep_scheduled": at(f"{day}T10:00")} for day in days]
+    reports = spark.createDataFrame(numbered_reports(rows), REPORTS_SCHEMA)
+    path = warehouse.path("marts", "fct_flight_legs")
+    legs.refresh_flight_legs(reports, path)
+    assert warehouse.obsolete_folders() == []
+
+    stored = legs.refresh_flight_legs(reports.limit(0), path, days[:1])
+    assert rows_of(stored, "flight_date") == [(days[1],)]
+    assert warehouse.obsolete_folders() == [f"{path}/write=1/flight_date=2024-03-01"]
+    assert legs.refresh_flight_legs(reports.limit(0), path).collect() == []

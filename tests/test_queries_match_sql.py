@@ -20,10 +20,13 @@ WITHOUT_SQL = {
     "airport_clusters",
     "airport_traffic_forecast",
 }
-QUERIES = all_queries()
+# These leave ids or wording open, or chain several statements; see ``test_maintenance``.
+COMPARED_APART = {"archive_polls", "maintain_warehouse", "model_catalog"}
+QUERIES = {name: query for name, query in all_queries().items() if name not in COMPARED_APART}
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 WITH_ORDERED_GROUPS = [
     "aircraft_turnarounds",
+    "congestion_delay",
     "connection_options",
     "delay_chains",
     "delay_outliers",
