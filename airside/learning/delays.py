@@ -6,6 +6,7 @@ however large the data is, and take null and unseen codes in their stride.
 
 from __future__ import annotations
 
+import logging
 import math
 from datetime import date
 
@@ -24,10 +25,15 @@ from airside.learning.results import Scored
 from airside.models.legs import LEG, latest_legs
 from airside.sources.scratch import Scratch, materialize, scratch_space
 
-_HASHED_FEATURES = 2**15
-_ITERATIONS = 20
+log = logging.getLogger(__name__)
+
 # Times that are a day off would dominate a least-squares fit, so larger gains are cut to this.
-_LARGEST_GAIN_MINUTES = 30
+LARGEST_GAIN_MINUTES = 30
+
+_HASHED_FEATURES = 2**15
+_TOLERANCE = 1e-4
+# The tolerance ends a fit long before this; reaching it is reported.
+_MAX_ITERATIONS = 1000
 
 
 def _clip(value: Column, low: float, high: float) -> Column:
@@ -50,15 +56,23 @@ def _fit(
 ) -> PipelineModel:
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
     # Unstandardized, the penalty pulls a rare code towards the average and leaves a common one be.
-    learner.setParams(regParam=penalty, standardization=False, maxIter=_ITERATIONS, tol=1e-4)
-    return Pipeline(stages=[hasher, learner]).fit(training)
+    learner.setParams(
+        regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+    )
+    model = Pipeline(stages=[hasher, learner]).fit(training)
+    if model.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("%s did not converge in %d iterations", type(learner).__name__, _MAX_ITERATIONS)
+    return model
 
 
-def predict_arrival_delays(reports: DataFrame, test_from: date) -> Scored:
+def predict_arrival_delays(
+    reports: DataFrame, test_from: date, largest_gain: float = LARGEST_GAIN_MINUTES
+) -> Scored:
     """Predict each leg's arrival delay at take-off, against the baseline of no change in the air.
 
     A ridge regression learns the minutes gained or lost after take-off from the airline, the
-    destination, the scheduled length and the departure delay.
+    destination, the scheduled length and the departure delay. In training, a gain or loss counts as
+    at most ``largest_gain`` minutes.
     """
     legs = (
         latest_legs(reports)
@@ -72,7 +86,7 @@ def predict_arrival_delays(reports: DataFrame, test_from: date) -> Scored:
         {
             "hours": _clip(hours_between("dep_scheduled", "arr_scheduled"), 0, 20),
             "hours_late": _clip(F.col("departure_delay") / 60, 0, 3),
-            "label": _clip(change, -_LARGEST_GAIN_MINUTES, _LARGEST_GAIN_MINUTES),
+            "label": _clip(change, -largest_gain, largest_gain),
         }
     ).select(*shown, *features, "label")
 

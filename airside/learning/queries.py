@@ -1,4 +1,7 @@
-"""The learning jobs, run on the tables of a data folder. Each logs how well it did."""
+"""The learning jobs, run on the tables of a data folder.
+
+Each stores how well it did in ``runs/model_metrics``, by default of a trial warehouse.
+"""
 
 from __future__ import annotations
 
@@ -8,25 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airside.learning import airports, delays
 from airside.sources.inputs import Inputs
+from airside.sources.warehouse import Warehouse
 
 # By default, models learn from the flights before this day and are scored on the rest.
 HOLDOUT_START = date(2025, 3, 31)
 
 
 def arrival_delay_model(
-    spark: SparkSession, data_dir: str, test_from: date = HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    test_from: date = HOLDOUT_START,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Each held-out flight's arrival delay as predicted at the moment it takes off."""
     scored = delays.predict_arrival_delays(Inputs(spark, data_dir).reports, test_from)
-    return scored.reported("Arrival delay model")
+    return scored.reported("arrival_delay", Warehouse.at(spark, warehouse_dir))
 
 
 def late_departure_model(
-    spark: SparkSession, data_dir: str, test_from: date = HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    test_from: date = HOLDOUT_START,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """How likely each held-out flight is, by its schedule, to leave 15 minutes late or more."""
     scored = delays.predict_late_departures(Inputs(spark, data_dir).reports, test_from)
-    return scored.reported("Late departure model")
+    return scored.reported("late_departure", Warehouse.at(spark, warehouse_dir))
 
 
 def airport_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +45,11 @@ def airport_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_traffic_forecast(
-    spark: SparkSession, data_dir: str, week_from: date = HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    week_from: date = HOLDOUT_START,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Each airport's daily departures for a week, forecast from the four weeks before."""
     scored = airports.forecast_departures(Inputs(spark, data_dir).reports, week_from)
-    return scored.reported("Traffic forecast")
+    return scored.reported("traffic_forecast", Warehouse.at(spark, warehouse_dir))

@@ -7,6 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airside.functions.times import time_literal, utc_now
+from airside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -19,8 +23,14 @@ class Scored:
     metrics: dict[str, float | None]
     model: Model | None = None
 
-    def reported(self, name: str) -> DataFrame:
-        """Log the metrics under the model's name and return the predictions."""
+    def reported(self, name: str, warehouse: Warehouse) -> DataFrame:
+        """Log the metrics, store them in ``runs/model_metrics`` and return the predictions."""
+        rows = []
         for metric, value in self.metrics.items():
             log.info("%s: %s = %s", name, metric, value)
+            rows.append(F.struct(F.lit(name), F.lit(metric), F.lit(value).cast("double")))
+        one_row = warehouse.spark.range(1, numPartitions=1)
+        metrics = one_row.select(F.inline(F.array(*rows))).toDF("model", "metric", "value")
+        stamped = metrics.withColumn("measured_at", time_literal(utc_now()))
+        warehouse.table("runs", "model_metrics").append(stamped)
         return self.predictions

@@ -6,9 +6,10 @@ from datetime import timedelta
 
 import pytest
 
-from airside.learning import airports, delays
+from airside.learning import airports, delays, queries
 from airside.sources.inputs import Inputs
 from tests.builders import DAY, HOUR, MINUTE, at, data_folder, numbered_reports
+from tests.compare import rows_of
 
 MONDAY = at("2024-03-04T00:00")
 ODD_ROWS = [
@@ -68,6 +69,21 @@ def test_the_departure_model_learns_who_leaves_late(reports):
     assert found == pytest.approx({"A": 0.8, "B": 0.2, "NEW": 0.5, "None": 0.5}, abs=0.05)
 
 
+def test_fits_end_by_their_tolerance_and_store_their_metrics(
+    spark, data_root, warehouse, caplog, monkeypatch
+):
+    data = str(data_root / "sf0.01")
+    for query in (queries.arrival_delay_model, queries.late_departure_model):
+        query(spark, data, warehouse_dir=warehouse.root)
+    stored = dict(rows_of(warehouse.table("runs", "model_metrics").read(), "metric", "value"))
+    assert stored["model_mean_abs_error"] < stored["baseline_mean_abs_error"]
+    assert stored["area_under_roc"] > 0.6 and "did not converge" not in caplog.text
+
+    monkeypatch.setattr(delays, "_MAX_ITERATIONS", 2)
+    queries.late_departure_model(spark, data)
+    assert "did not converge in 2 iterations" in caplog.text
+
+
 def test_airports_with_the_same_peak_share_a_cluster(reports):
     legs = [
         {"dep_iata": f"{peak}-{variant}", "dep_scheduled": MONDAY + hour * HOUR}
