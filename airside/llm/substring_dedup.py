@@ -59,7 +59,10 @@ class _Partitioning:
 
 
 def _plan(passages: DataFrame, depth: int, group_suffixes: int, max_prefixes: int) -> _Partitioning:
-    """Find the crowded prefixes from a sample of suffixes; it affects the balance, not the result."""
+    """Find the crowded prefixes from a sample of suffixes, which affects only the balance.
+
+    In the sorted sample, a prefix is crowded if it is still the same some suffixes further on.
+    """
     total = passages.agg(F.sum("windows")).first()[0] or 1
     groups = max(4 * shuffle_partitions(passages.sparkSession), math.ceil(total / group_suffixes))
     parts = math.ceil(groups * _PREFIXES_PER_GROUP * depth / max_prefixes)
@@ -71,17 +74,22 @@ def _plan(passages: DataFrame, depth: int, group_suffixes: int, max_prefixes: in
             words = split_words(chunk["text"])
             starts, counts = window_starts(words.bounds, depth)
             lots = mix(ranges(chunk["seed"].to_numpy(), counts).view(np.uint64))
-            prefixes = prefix_hashes(words.hashes(), starts[lots % stride == 0], depth)
-            yield pa.record_batch({"prefix": np.concatenate(list(prefixes))})
-
-    crowded = (
-        passages.select("text", F.xxhash64("doc", "start").alias("seed"))
-        .mapInArrow(sample, "prefix long")
-        .groupBy("prefix")
-        .count()
-        .where(F.col("count") > _SAMPLES_PER_PREFIX)
-    )
-    return _Partitioning(np.sort(crowded.select("prefix").toArrow()[0].to_numpy()), groups, parts)
+            levels = prefix_hashes(words.hashes(), starts[lots % stride == 0], depth)
+            paths = np.column_stack(list(levels))
+            offsets = np.arange(len(paths) + 1) * depth
+            yield pa.record_batch({"path": lists_of(paths.ravel(), offsets)})
+
+    def crowded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch["path"].flatten().to_numpy().reshape(-1, depth)
+            later = paths[_SAMPLES_PER_PREFIX:]
+            yield pa.record_batch({"prefix": np.unique(later[later == paths[: len(later)]])})
+
+    with workspace(passages.sparkSession) as scratch:
+        seeded = passages.select("text", F.xxhash64("doc", "start").alias("seed"))
+        in_order = scratch.keep(seeded.mapInArrow(sample, "path array<long>")).orderBy("path")
+        prefixes = in_order.mapInArrow(crowded, "prefix long").toArrow()["prefix"]
+    return _Partitioning(np.unique(prefixes.to_numpy()), groups, parts)
 
 
 def _deal_suffixes(
