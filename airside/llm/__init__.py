@@ -5,6 +5,7 @@ They read the columns ``doc_id`` and ``text`` and follow the same rules for odd
 - A null text is an empty one. A null ``doc_id`` is an id like any other.
 - Rows that agree in both columns are the same document; rows that share only an id are not.
 - Other columns are ignored whatever their names, and filters hand them on untouched.
+- Bytes that are no UTF-8 stop nothing; wherever a text is decoded, they read as U+FFFD.
 - An empty table gives an empty result with the usual columns.
 
 Nothing else in the library imports this package.

@@ -45,13 +45,27 @@ def slabs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def _with_valid_text(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    texts = chunk["text"]
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        mended = [text.as_buffer().to_pybytes().decode(errors="replace") for text in texts]
+        place = chunk.schema.get_field_index("text")
+        return chunk.set_column(place, "text", pa.array(mended, texts.type))
+    return chunk
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with at most ``limit`` bytes of ``text``, or with one whole row."""
+    """The same rows in batches with at most ``limit`` bytes of ``text``, or with one whole row.
+
+    Bytes that are no UTF-8 become U+FFFD.
+    """
     for batch in batches:
         for rows in slabs(pc.binary_length(batch["text"]).to_numpy(), limit):
-            yield batch[rows]
+            yield _with_valid_text(batch[rows])
 
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
