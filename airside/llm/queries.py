@@ -32,9 +32,10 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
 
 
-def train_quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.QualityModel:
+def train_quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
     """A model learned from four fifths of the folder's labels; the rest is held out to judge it."""
-    return quality.fit_on_labels(docs, read_table(spark, folder, "labels").where(~_held_out()))
+    labels = read_table(spark, folder, "labels").where(~_held_out())
+    return quality.fit_on_labels(read_table(spark, folder, "documents"), labels)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +54,7 @@ def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, and whether its label was held out from training."""
     docs = read_table(spark, folder, "documents")
-    return quality.classify(docs, train_quality_model(spark, docs, folder)).select(
+    return quality.classify(docs, train_quality_model(spark, folder)).select(
         "doc_id",
         _held_out().alias("held_out"),
         "score",

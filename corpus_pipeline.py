@@ -1,8 +1,9 @@
 """From raw documents to token ids that are ready for training.
 
-Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the tables ``documents``,
-``labels`` and ``benchmark``. Every stage but the last returns the rows that it keeps, unchanged and
-with all their columns, and an empty table for an empty one.
+Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the tables
+``documents``, ``labels`` and ``benchmark``. Every stage but the last returns the rows it keeps,
+unchanged and with all their columns, whatever their names. Texts of any length are used whole, and
+an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from airside.sources.scratch import materialize
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects, which includes null, empty and blank texts.
 
-    Without labelled documents of both classes, only those go.
+    It learns from the folder's labelled documents. Unless they have both classes, only those go.
     """
-    return quality.drop_low_quality(docs, train_quality_model(spark, docs, sf_dir))
+    return quality.drop_low_quality(docs, train_quality_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -84,5 +84,6 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, data_root, tmp_p
     hidden = F.col("doc_id").isin([row.doc_id for row in held_out]).cast("int")
     flipped = labels.withColumn("quality", F.abs(hidden - F.col("quality")))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    models = [queries.train_quality_model(spark, docs, place) for place in (folder, str(tmp_path))]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    models = [queries.train_quality_model(spark, place) for place in (folder, str(tmp_path))]
     assert models[0] == models[1]
