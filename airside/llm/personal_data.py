@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside.functions.binding import bound
 from airside.llm.documents import doc_id, doc_text
-from airside.llm.expressions import bound, running, running_sum
+from airside.llm.expressions import running, running_sum
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -29,10 +30,10 @@ _SPANS_TYPE = "array<struct<kind: string, start: int, end: int, score: double>>"
 class Recognizer:
     """One kind of personal data.
 
-    The leftmost, non-overlapping matches of the Java ``pattern`` are tested with ``valid``; one that
-    fails is not retried in part. Every match must hold a character of the class ``needs``, which
-    lets most texts be passed over. ``score`` rises once if a word of ``support`` is near and falls
-    once for a word of ``doubt``.
+    The leftmost, non-overlapping matches of the Java ``pattern`` are tested with ``valid``; one
+    that fails is not retried in part. Every match must hold a character of the class ``needs``,
+    which lets most texts be passed over. ``score`` rises once if a word of ``support`` is near and
+    falls once for a word of ``doubt``.
     """
 
     kind: str
@@ -162,7 +163,7 @@ def _mentions(context: Column, words: Sequence[str]) -> Column:
 
 
 def _spans_of_kind(text: Column, recognizer: Recognizer) -> Column:
-    """Spark reports no match positions, so they are summed from the matches and the gaps between."""
+    """Spark reports no match positions, so they are summed from the matches and their gaps."""
 
     def describe(matches: Column, gaps: Column, ends: Column) -> Column:
         def span(match: Column, index: Column) -> Column:
@@ -218,7 +219,7 @@ def personal_spans(
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with ``<KIND>`` in place of each span; overlapping spans get the first one's kind."""
+    """The text with ``<KIND>`` in place of each span; of overlapping spans, the first names it."""
 
     def rewrite(characters: Column, ordered: Column, covered: Column) -> Column:
         def piece(span: Column, index: Column) -> Column:

@@ -23,9 +23,10 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside.functions.binding import bound
 from airside.llm.arrays import lists_of, offsets_of, owners_of, text_chunks
 from airside.llm.documents import doc_id, doc_text
-from airside.llm.expressions import bound, running_sum
+from airside.llm.expressions import running_sum
 from airside.llm.vocabularies import read_ranks
 
 RULES = ("first", "last", "share")
@@ -154,9 +155,9 @@ def count_tokens(
     """One row per input row, repeated ones too: doc_id, n_chars, n_tokens and sections.
 
     ``sections`` is an array of (name, start, end) in code points, end exclusive; each comes back
-    with its ``tokens`` and the number of tokens ``crossing`` its ends. Sections may overlap or leave
-    gaps. They are cut to the text, a null start or end is that of the text, and a null array has no
-    sections. A null or empty text has no tokens. Special tokens in a text are ordinary text.
+    with its ``tokens`` and the number of tokens ``crossing`` its ends. Sections may overlap or
+    leave gaps. They are cut to the text, a null start or end is that of the text, and a null array
+    has no sections. A null or empty text has no tokens. Special tokens in a text are ordinary text.
     """
     if rule not in RULES:
         raise ValueError(f"The rule must be one of {', '.join(RULES)}")

@@ -102,7 +102,7 @@ def split_records(content: bytes) -> Iterator[tuple[int, int, str | None]]:
 
 
 def hash_records(archives: DataFrame) -> DataFrame:
-    """(replica, archive, offset, length, record_id, digest) for rows of (replica, archive, content).
+    """(replica, archive, offset, length, record_id, digest) from (replica, archive, content).
 
     The digest is the SHA-256 of a record's stored bytes. Null names and contents count as empty.
     """

@@ -89,7 +89,8 @@ def test_edited_items_are_judged_by_their_exact_similarity(spark):
 
 def test_odd_rows_on_both_sides(spark):
     item = text_of(1, 20)
-    items = [(1, item), (1, item), (None, text_of(2, 9)), (3, None), (4, "too short"), (5, "é " * 8)]
+    items = [(1, item), (1, item), (None, text_of(2, 9)), (3, None)]
+    items += [(4, "too short"), (5, "é " * 8)]
     rows = [(1, None), (2, ""), (3, "too short"), (4, text_of(1, 12)), (4, "É " * 5000)]
     rows += [(5, item.upper().replace(" ", ",\n"))] * 2 + [(None, f"{item} {text_of(2, 9)} {item}")]
     docs, benchmark = table(spark, rows), table(spark, items, "item_id")
@@ -109,7 +110,8 @@ def test_empty_tables_have_no_leaks(spark):
 
 def test_the_query_flags_the_sample_documents_that_quote_an_item(spark, data_root):
     folder = str(data_root / "sf0.01")
-    docs, items = (queries.read_table(spark, folder, n).collect() for n in ("documents", "benchmark"))
+    docs = queries.read_table(spark, folder, "documents").collect()
+    items = queries.read_table(spark, folder, "benchmark").collect()
     quoting = {doc.doc_id for doc in docs if any(item.text in doc.text for item in items)}
     report = queries.benchmark_leaks(spark, folder).collect()
     flagged = {row.doc_id for row in report if row.contaminated}

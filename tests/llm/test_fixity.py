@@ -21,7 +21,8 @@ FINDING = ("archive", "replica", "status", "offset", "record_id")
 
 def record(number, block=None):
     block = text_of(number, 400).encode() if block is None else block
-    header = b"WARC/1.1\r\nWARC-Record-ID: <%d>\r\nContent-Length: %d\r\n\r\n" % (number, len(block))
+    header = b"WARC/1.1\r\nWARC-Record-ID: <%d>\r\n" % number
+    header += b"Content-Length: %d\r\n\r\n" % len(block)
     return header + block + b"\r\n\r\n"
 
 

@@ -37,8 +37,9 @@ def brute_force(rows, min_documents):
 
 
 def test_variable_fields_are_generalised(spark):
+    footer = "\n\n  All  rights reserved\r"
     rows = [
-        (n, f"{text_of(n, 9)}\nPosted by {name} on day {n} in the forum\n\n  All  rights reserved\r")
+        (n, f"{text_of(n, 9)}\nPosted by {name} on day {n} in the forum{footer}")
         for n, name in enumerate(prose(0, 6))
     ]
     found = find_template_lines(table(spark, rows))

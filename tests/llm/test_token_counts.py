@@ -25,7 +25,10 @@ def path():
 @pytest.fixture(scope="module")
 def library(path):
     return tiktoken.Encoding(
-        "test", pat_str=token_counts.SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={}
+        "test",
+        pat_str=token_counts.SPLIT_PATTERN,
+        mergeable_ranks=read_ranks(path),
+        special_tokens={},
     )
 
 
@@ -44,7 +47,8 @@ def test_any_sections_get_the_tokens_that_the_rule_gives_them(spark, path, libra
         text = "".join(chance.choices(parts, k=chance.randrange(12)))
         cuts = [sorted(chance.choices(range(len(text) + 1), k=2)) for _ in range(5)]
         rows.append((n, text, [("any", *cut) for cut in cuts]))
-    docs = spark.createDataFrame(rows, "doc_id int, text string, s array<struct<a string,b int,c int>>")
+    schema = "doc_id int, text string, s array<struct<a string, b int, c int>>"
+    docs = spark.createDataFrame(rows, schema)
 
     for row in count_tokens(docs, F.col("s"), path, rule).collect():
         spans = token_spans(library, rows[row.doc_id][1])
@@ -88,7 +92,8 @@ def test_a_million_spaces_and_odd_sections(spark, path):
 
 
 def test_a_token_across_two_fields_goes_by_the_rule(spark, path):
-    fields = spark.createDataFrame([(1, "big", "dog", None)], "doc_id int, a string, b string, c int")
+    schema = "doc_id int, a string, b string, c int"
+    fields = spark.createDataFrame([(1, "big", "dog", None)], schema)
     text, sections = joined_fields(["a", "b", "c"], " ")
     for rule, expected in (("first", [2, 1, 0]), ("last", [1, 2, 0]), ("share", [1.25, 1.75, 0])):
         counted = count_tokens(fields.withColumn("text", text), sections, path, rule)

@@ -31,4 +31,5 @@ def test_every_byte_of_a_long_word_enters_its_hash():
 def test_chunks_hold_every_row_whole():
     texts = ["", "a" * 30, "b" * 4, "c" * 4, "d" * 4]
     chunks = text_chunks([pa.record_batch({"text": texts})], limit=10)
-    assert [chunk["text"].to_pylist() for chunk in chunks] == [[""], texts[1:2], texts[2:4], texts[4:]]
+    expected = [[""], texts[1:2], texts[2:4], texts[4:]]
+    assert [chunk["text"].to_pylist() for chunk in chunks] == expected
