@@ -18,15 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.llm.arrays import changes, lists_of, offsets_of, owners_of, ranges, text_chunks
+from airside.llm.arrays import changes, lists_of, owners_of, ranges, text_chunks
 from airside.llm.documents import KEY_TYPE, shuffle_partitions
 from airside.llm.words import Words, gram_hashes, split_words, window_starts
 from airside.sources.scratch import Scratch
 
+PASSAGE_SCHEMA = f"doc {KEY_TYPE}, start long, text string, windows long, anchor long"
+
+_ANCHORS_PER_PASSAGE = 64
+_MAX_PASSAGE_WINDOWS = 4096
 _TEXT_BYTES_PER_GROUP = 16 << 20
 _CHUNKS_PER_BLOCK = 16
 _BLOCK_SCHEMA = "group long, anchors array<long>, owners array<long>, shared array<boolean>"
-_PASSAGE_SCHEMA = f"doc {KEY_TYPE}, start long, text string, windows long, anchor long"
 
 
 def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,7 +72,8 @@ def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
         for block in batched(map(entries, text_chunks(batches)), _CHUNKS_PER_BLOCK):
             anchors, owners = np.concatenate(block, axis=1)
             shared, marked = _compare(anchors, owners)
-            group, sent = np.where(marked, anchors, owners) % groups, np.flatnonzero(shared | marked)
+            group = np.where(marked, anchors, owners) % groups
+            sent = np.flatnonzero(shared | marked)
             sent = sent[np.argsort(group[sent].astype(np.min_scalar_type(groups)), kind="stable")]
             firsts = np.flatnonzero(changes(group[sent]))
             offsets = np.append(firsts, len(sent))
@@ -90,10 +94,22 @@ def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _passage_starts(starts: np.ndarray, text: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Which of some windows begin a passage.
+
+    Long runs are cut at certain anchors, so their copies fall into the same pieces wherever they
+    stand. A run that has no such anchor is cut by length.
+    """
+    after_gap = changes(starts - np.arange(len(starts)), text)
+    firsts = np.flatnonzero(after_gap | changes(anchors) & (anchors % _ANCHORS_PER_PASSAGE == 0))
+    places = ranges(np.zeros_like(firsts), np.diff(firsts, append=len(starts)))
+    return np.flatnonzero(places % _MAX_PASSAGE_WINDOWS == 0)
+
+
 def candidate_passages(texts: DataFrame, size: int, scratch: Scratch) -> DataFrame:
-    """The longest runs of windows with shared anchors in rows of (doc, text).
+    """The runs of windows with shared anchors in rows of (doc, text), in pieces of bounded length.
 
-    Each row has the run's first word as ``start``, its words joined by single spaces, its number
+    Each row has a piece's first word as ``start``, its words joined by single spaces, its number
     of ``windows`` and its least ``anchor``, which passages with much in common tend to share.
     """
 
@@ -103,15 +119,13 @@ def candidate_passages(texts: DataFrame, size: int, scratch: Scratch) -> DataFra
             starts, text, anchors = _anchors(words, size)
             shared = np.flatnonzero(pc.is_in(anchors, chunk["anchors"].flatten()))
             starts, text, anchors = starts[shared], text[shared], anchors[shared]
-            firsts = np.flatnonzero(changes(starts - np.arange(len(starts)), text))
+            firsts = _passage_starts(starts, text, anchors)
             windows = np.diff(firsts, append=len(starts))
-            lengths = windows + size - 1
-            passages = lists_of(words.strings(ranges(starts[firsts], lengths)), offsets_of(lengths))
             yield pa.record_batch(
                 {
                     "doc": chunk["doc"].take(text[firsts]),
                     "start": starts[firsts] - words.bounds[text[firsts]],
-                    "text": pc.binary_join(passages, " "),
+                    "text": words.joined(starts[firsts], windows + size - 1),
                     "windows": windows,
                     "anchor": np.minimum.reduceat(anchors, firsts),
                 }
@@ -121,4 +135,4 @@ def candidate_passages(texts: DataFrame, size: int, scratch: Scratch) -> DataFra
     shared = scratch.keep(
         _shared_anchors(owned, size).groupBy("owner").agg(F.collect_set("anchor").alias("anchors"))
     )
-    return scratch.keep(owned.join(shared, "owner").mapInArrow(cut, _PASSAGE_SCHEMA))
+    return scratch.keep(owned.join(shared, "owner").mapInArrow(cut, PASSAGE_SCHEMA))

@@ -8,7 +8,8 @@ in later documents are chained into maximal repeats.
 
 Two steps keep the shuffle near the size of the text. A sieve leaves out suffixes that certainly
 end in a shallow leaf. And similar passages are brought together and first meet in a tree of their
-own batch, so a window that a third of the corpus holds reaches its subtree once per batch.
+own batch, which settles all but the earliest. That is repeated while any passage is still common,
+so even a window that a third of the corpus holds reaches its subtree only a few times.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,10 @@ from pyspark.sql import functions as F
 
 from airside.llm.arrays import changes, lists_of, owners_of, ranges, strings_of, text_chunks
 from airside.llm.documents import KEY_TYPE, doc_key, doc_text, shuffle_partitions, workspace
-from airside.llm.repeat_sieve import candidate_passages
+from airside.llm.repeat_sieve import PASSAGE_SCHEMA, candidate_passages
 from airside.llm.suffix_trees import deep_nodes, follows_earlier, partition_prefixes, prefix_hashes
 from airside.llm.words import mix, split_words, window_starts
-from airside.sources.scratch import materialize
+from airside.sources.scratch import Scratch, materialize
 
 MIN_WORDS = 13
 GROUP_SUFFIXES = 100_000
@@ -38,7 +40,7 @@ MAX_PREFIXES = 1 << 21
 
 _PREFIXES_PER_GROUP = 4
 _SAMPLES_PER_PREFIX = 16
-_SUFFIX_SCHEMA = f"group long, doc {KEY_TYPE}, starts array<long>, length long, path string"
+_SUFFIX_SCHEMA = f"group long, doc {KEY_TYPE}, starts array<long>, path string"
 _RESULT_SCHEMA = (
     "doc_id long, n_words long, n_removed long, "
     "repeats array<struct<start: long, end: long>>, text string"
@@ -92,49 +94,72 @@ def _plan(passages: DataFrame, depth: int, group_suffixes: int, max_prefixes: in
     return _Partitioning(np.unique(prefixes.to_numpy()), groups, parts)
 
 
-def _deal_suffixes(
-    chunk: pa.RecordBatch, depth: int, plan: _Partitioning
-) -> Iterator[pa.RecordBatch]:
-    """The repeats that a batch of passages proves by itself, and its other suffixes by prefix."""
+def _settle_batch(chunk: pa.RecordBatch, depth: int) -> pa.RecordBatch:
+    """Cut passages into the repeats that their own tree proves, without text, and the rest."""
+    words = split_words(chunk["text"])
+    starts, counts = window_starts(words.bounds, depth)
+    rows = owners_of(counts)
+    proven = follows_earlier(deep_nodes(words, starts, depth), chunk["doc"], rows)
+    firsts = np.flatnonzero(changes(proven, rows))
+    windows, row = np.diff(firsts, append=len(starts)), rows[firsts]
+    texts = words.joined(starts[firsts], np.where(proven[firsts], 0, windows + depth - 1))
+    return pa.record_batch(
+        {
+            "doc": chunk["doc"].take(row),
+            "start": chunk["start"].to_numpy()[row] + starts[firsts] - words.bounds[row],
+            "text": pc.if_else(proven[firsts], None, texts),
+            "windows": windows,
+            "anchor": chunk["anchor"].take(row),
+        }
+    )
+
+
+def _settle_copies(
+    passages: DataFrame, depth: int, most_copies: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The passages that a similar one proves to be repeats, and those that are still open."""
+
+    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            yield _settle_batch(chunk, depth)
+
+    proven, copies, before = [], math.inf, math.inf
+    while most_copies < copies <= before / 2:
+        # Rebalancing brings an anchor's passages together, but splits one that has too many.
+        together = passages.hint("rebalance", "anchor").sortWithinPartitions("anchor")
+        settled = scratch.keep(together.mapInArrow(settle, PASSAGE_SCHEMA))
+        proven.append(settled.where("text IS NULL"))
+        passages, before = settled.where("text IS NOT NULL"), copies
+        copies = passages.groupBy("anchor").count().agg(F.max("count")).first()[0] or 0
+    return reduce(DataFrame.union, proven), passages
+
+
+def _deal_suffixes(chunk: pa.RecordBatch, depth: int, plan: _Partitioning) -> pa.RecordBatch:
+    """Each suffix with the group of its prefix. Equal suffixes of one passage share a row."""
     words = split_words(chunk["text"])
     starts, counts = window_starts(words.bounds, depth)
     rows, places = owners_of(counts), ranges(chunk["start"].to_numpy(), counts)
     nodes = deep_nodes(words, starts, depth)
-    repeated = follows_earlier(nodes, chunk["doc"], rows)
-    names = ["group", "doc", "starts", "length", "path"]
-
-    proven = np.flatnonzero(repeated)
-    runs = np.flatnonzero(changes(proven - np.arange(len(proven)), rows[proven]))
-    first, docs = proven[runs], chunk["doc"].take(rows[proven[runs]])
-    salt = mix(docs.field("doc_id").fill_null(0).to_numpy().view(np.uint64)).view(np.int64)
-    lengths = np.diff(runs, append=len(proven)) + depth - 1
-    singles = lists_of(places[first], np.arange(len(first) + 1))
-    no_path = pa.nulls(len(first), pa.string())
-    yield pa.record_batch([salt % (plan.groups * plan.parts), docs, singles, lengths, no_path], names)
-
-    pending = np.flatnonzero(~repeated)
-    pending = pending[np.argsort(nodes[pending], kind="stable")]
-    runs = np.flatnonzero(changes(nodes[pending], rows[pending]))
-    first, lengths = pending[runs], np.full(len(runs), depth)
+    order = np.argsort(nodes, kind="stable")
+    runs = np.flatnonzero(changes(nodes[order], rows[order]))
+    first = order[runs]
     prefix, whole = partition_prefixes(words.hashes(), starts[first], depth, plan.crowded)
-    steps = words.strings(ranges(starts[first], lengths))
-    columns = [
-        prefix % plan.groups * plan.parts + whole // plan.groups % plan.parts,
-        chunk["doc"].take(rows[first]),
-        lists_of(places[pending], np.append(runs, len(pending))),
-        lengths,
-        pc.binary_join(lists_of(steps, np.arange(len(runs) + 1) * depth), " "),
-    ]
-    yield pa.record_batch(columns, names)
-
-
-def _subtree_repeats(group: pa.Table, depth: int) -> pa.Table:
+    return pa.record_batch(
+        {
+            "group": prefix % plan.groups * plan.parts + whole // plan.groups % plan.parts,
+            "doc": chunk["doc"].take(rows[first]),
+            "starts": lists_of(places[order], np.append(runs, len(order))),
+            "path": words.joined(starts[first], np.full(len(runs), depth)),
+        }
+    )
+
+
+def _subtree_repeats(suffixes: pa.Table, depth: int) -> pa.Table:
     """Build a group's subtrees, and keep the suffixes that follow an earlier one to a deep node."""
-    proven, suffixes = (group.filter(test(group["path"])) for test in (pc.is_null, pc.is_valid))
     words = split_words(suffixes["path"].combine_chunks())
     nodes = deep_nodes(words, words.bounds[:-1], depth)
     repeated = follows_earlier(nodes, suffixes["doc"], np.arange(len(suffixes)))
-    return pa.concat_tables([proven, suffixes.filter(repeated)]).select(["doc", "starts", "length"])
+    return suffixes.select(["doc", "starts"]).filter(repeated)
 
 
 def _repeated_spans(
@@ -142,25 +167,25 @@ def _repeated_spans(
 ) -> DataFrame:
     """(doc, spans): stretches of (start, length) in words, which may still overlap."""
     with workspace(texts.sparkSession) as scratch:
-        passages = candidate_passages(texts, depth, scratch)
+        candidates = candidate_passages(texts, depth, scratch)
+        proven, passages = _settle_copies(candidates, depth, group_suffixes, scratch)
         plan = _plan(passages, depth, group_suffixes, max_prefixes)
 
         def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
-                yield from _deal_suffixes(chunk, depth, plan)
+                yield _deal_suffixes(chunk, depth, plan)
 
         def build(group: pa.Table) -> pa.Table:
             return _subtree_repeats(group, depth)
 
         return materialize(
-            passages.repartitionByRange("anchor", F.xxhash64("doc"))
-            .sortWithinPartitions("anchor")
-            .mapInArrow(deal, _SUFFIX_SCHEMA)
+            passages.mapInArrow(deal, _SUFFIX_SCHEMA)
             .groupBy("group")
-            .applyInArrow(build, f"doc {KEY_TYPE}, starts array<long>, length long")
-            .select("doc", F.explode("starts").alias("start"), "length")
+            .applyInArrow(build, f"doc {KEY_TYPE}, starts array<long>")
+            .selectExpr("doc", "explode(starts) AS start", "1L AS windows")
+            .union(proven.select("doc", "start", "windows"))
             .groupBy("doc")
-            .agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+            .agg(F.expr(f"collect_set(struct(start, windows + {depth - 1} AS length)) AS spans"))
         )
 
 

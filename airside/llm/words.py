@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from airside.llm.arrays import bytes_of, ranges, strings_of
+from airside.llm.arrays import bytes_of, lists_of, offsets_of, ranges, strings_of
 
 WHITESPACE = string.whitespace.encode()
 WHITESPACE_AND_PUNCTUATION = WHITESPACE + string.punctuation.encode()
@@ -49,6 +49,11 @@ class Words:
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         return strings_of(self.data, edges).take(2 * chosen)
 
+    def joined(self, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """``counts`` words from each of ``firsts``, with single spaces between them."""
+        words = self.strings(ranges(firsts, counts))
+        return pc.binary_join(lists_of(words, offsets_of(counts)), " ")
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time."""
         eights = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=(1,))

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from airside.llm import queries, substring_dedup
 from airside.llm.documents import doc_key
+from airside.llm.repeat_sieve import candidate_passages
 from airside.llm.substring_dedup import remove_repeats
 from airside.llm.suffix_trees import partition_prefixes
 from airside.llm.words import split_words, window_starts
+from airside.sources.scratch import scratch_space
 from tests.compare import assert_same_rows, rows_of, settings
 from tests.llm.corpus import ordered, prose, stated, table, text_of
 
@@ -78,6 +80,17 @@ def test_a_common_prefix_is_extended_until_the_groups_are_even(spark):
     assert max(Counter(prefixes % plan.groups).values()) < 1500
 
 
+def test_long_copies_fall_into_the_same_short_pieces(spark):
+    long = text_of(1, 30_000)
+    rows = [(1, long), (2, f"{text_of(2, 77)} {long}"), (3, "a " * 9000), (4, "a " * 20)]
+    with scratch_space(spark) as scratch:
+        texts = table(spark, rows).select(doc_key(), "text")
+        pieces = candidate_passages(texts, 13, scratch).collect()
+    first, second = ({row.text for row in pieces if row.doc.doc_id == n} for n in (1, 2))
+    assert len(first) > 50 and len(first - second) <= 1
+    assert max(row.windows for row in pieces) == 4096
+
+
 def test_kept_words_keep_their_spacing(spark):
     docs = table(spark, [(1, "x y z"), (2, "One\n\ntwo x y z\tthree  four\n")])
     assert rows_of(remove_repeats(docs, 3), "text") == [("One\n\ntwo three  four",), ("x y z",)]
