@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from airside.operators.keyed import first_per_key
@@ -14,6 +14,14 @@ from airside.sources.scratch import Scratch, scratch_space
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
+# These apply to an operator's own steps, and only where the session says nothing.
+_STEP_DEFAULTS = {
+    # Free a step's shuffle files as soon as its result is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches lie outside the heap, in several copies; tasks work on 1 MB at a time anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -43,12 +51,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_turn(rows: DataFrame, group: str) -> GroupedData:
+    """Rows by their int ``group``. Groups go to the tasks in turn, which hashing does unevenly."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), group).groupBy(group)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch space in which each step frees its shuffle files as soon as its result is written."""
-    changed = set_defaults(
-        spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    )
+    """Scratch space for steps that are sparing with disk and memory."""
+    changed = set_defaults(spark, _STEP_DEFAULTS)
     try:
         with scratch_space(spark) as scratch:
             yield scratch

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm.arrays import changes, lists_of, owners_of, ranges, text_chunks
-from airside.llm.documents import KEY_TYPE, shuffle_partitions
+from airside.llm.documents import KEY_TYPE, in_turn, shuffle_partitions
 from airside.llm.words import Words, gram_hashes, split_words, window_starts
 from airside.sources.scratch import Scratch
 
@@ -29,7 +29,7 @@ _ANCHORS_PER_PASSAGE = 64
 _MAX_PASSAGE_WINDOWS = 4096
 _TEXT_BYTES_PER_GROUP = 16 << 20
 _CHUNKS_PER_BLOCK = 16
-_BLOCK_SCHEMA = "group long, anchors array<long>, owners array<long>, shared array<boolean>"
+_BLOCK_SCHEMA = "group int, anchors array<long>, owners array<long>, shared array<boolean>"
 
 
 def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +72,7 @@ def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
         for block in batched(map(entries, text_chunks(batches)), _CHUNKS_PER_BLOCK):
             anchors, owners = np.concatenate(block, axis=1)
             shared, marked = _compare(anchors, owners)
-            group = np.where(marked, anchors, owners) % groups
+            group = (np.where(marked, anchors, owners) % groups).astype(np.int32)
             sent = np.flatnonzero(shared | marked)
             sent = sent[np.argsort(group[sent].astype(np.min_scalar_type(groups)), kind="stable")]
             firsts = np.flatnonzero(changes(group[sent]))
@@ -86,12 +86,8 @@ def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
         shared = known | _compare(anchors, owners)[0]
         return pa.table({"owner": owners[shared], "anchor": anchors[shared]})
 
-    return (
-        texts.select("owner", "text")
-        .mapInArrow(deal, _BLOCK_SCHEMA)
-        .groupBy("group")
-        .applyInArrow(match, "owner long, anchor long")
-    )
+    blocks = texts.select("owner", "text").mapInArrow(deal, _BLOCK_SCHEMA)
+    return in_turn(blocks, "group").applyInArrow(match, "owner long, anchor long")
 
 
 def _passage_starts(starts: np.ndarray, text: np.ndarray, anchors: np.ndarray) -> np.ndarray:

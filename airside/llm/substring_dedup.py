@@ -26,21 +26,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm.arrays import changes, lists_of, owners_of, ranges, strings_of, text_chunks
-from airside.llm.documents import KEY_TYPE, doc_key, doc_text, shuffle_partitions, workspace
+from airside.llm.documents import (
+    KEY_TYPE,
+    doc_key,
+    doc_text,
+    in_turn,
+    shuffle_partitions,
+    workspace,
+)
 from airside.llm.repeat_sieve import PASSAGE_SCHEMA, candidate_passages
 from airside.llm.suffix_trees import deep_nodes, follows_earlier, partition_prefixes, prefix_hashes
 from airside.llm.words import mix, split_words, window_starts
 from airside.sources.scratch import Scratch, materialize
 
 MIN_WORDS = 13
-GROUP_SUFFIXES = 100_000
+GROUP_SUFFIXES = 50_000
 
 # The most crowded prefixes, of eight bytes each, that are collected and sent to the tasks.
 MAX_PREFIXES = 1 << 21
 
 _PREFIXES_PER_GROUP = 4
 _SAMPLES_PER_PREFIX = 16
-_SUFFIX_SCHEMA = f"group long, doc {KEY_TYPE}, starts array<long>, path string"
+_SUFFIX_SCHEMA = f"group int, doc {KEY_TYPE}, starts array<long>, path string"
 _RESULT_SCHEMA = (
     "doc_id long, n_words long, n_removed long, "
     "repeats array<struct<start: long, end: long>>, text string"
@@ -76,10 +83,10 @@ def _plan(passages: DataFrame, depth: int, group_suffixes: int, max_prefixes: in
             words = split_words(chunk["text"])
             starts, counts = window_starts(words.bounds, depth)
             lots = mix(ranges(chunk["seed"].to_numpy(), counts).view(np.uint64))
-            levels = prefix_hashes(words.hashes(), starts[lots % stride == 0], depth)
-            paths = np.column_stack(list(levels))
-            offsets = np.arange(len(paths) + 1) * depth
-            yield pa.record_batch({"path": lists_of(paths.ravel(), offsets)})
+            drawn = lots % stride == 0
+            levels = np.column_stack(list(prefix_hashes(words.hashes(), starts[drawn], depth)))
+            paths = lists_of(levels.ravel(), np.arange(len(levels) + 1) * depth)
+            yield pa.record_batch({"path": paths, "lot": lots[drawn].view(np.int64)})
 
     def crowded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +96,8 @@ def _plan(passages: DataFrame, depth: int, group_suffixes: int, max_prefixes: in
 
     with workspace(passages.sparkSession) as scratch:
         seeded = passages.select("text", F.xxhash64("doc", "start").alias("seed"))
-        in_order = scratch.keep(seeded.mapInArrow(sample, "path array<long>")).orderBy("path")
+        sampled = scratch.keep(seeded.mapInArrow(sample, "path array<long>, lot long"))
+        in_order = sampled.orderBy("path", "lot")
         prefixes = in_order.mapInArrow(crowded, "prefix long").toArrow()["prefix"]
     return _Partitioning(np.unique(prefixes.to_numpy()), groups, parts)
 
@@ -144,9 +152,10 @@ def _deal_suffixes(chunk: pa.RecordBatch, depth: int, plan: _Partitioning) -> pa
     runs = np.flatnonzero(changes(nodes[order], rows[order]))
     first = order[runs]
     prefix, whole = partition_prefixes(words.hashes(), starts[first], depth, plan.crowded)
+    group = prefix % plan.groups * plan.parts + whole // plan.groups % plan.parts
     return pa.record_batch(
         {
-            "group": prefix % plan.groups * plan.parts + whole // plan.groups % plan.parts,
+            "group": group.astype(np.int32),
             "doc": chunk["doc"].take(rows[first]),
             "starts": lists_of(places[order], np.append(runs, len(order))),
             "path": words.joined(starts[first], np.full(len(runs), depth)),
@@ -179,8 +188,7 @@ def _repeated_spans(
             return _subtree_repeats(group, depth)
 
         return materialize(
-            passages.mapInArrow(deal, _SUFFIX_SCHEMA)
-            .groupBy("group")
+            in_turn(passages.mapInArrow(deal, _SUFFIX_SCHEMA), "group")
             .applyInArrow(build, f"doc {KEY_TYPE}, starts array<long>")
             .selectExpr("doc", "explode(starts) AS start", "1L AS windows")
             .union(proven.select("doc", "start", "windows"))
