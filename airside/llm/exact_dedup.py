@@ -101,4 +101,6 @@ def _refine(rows: DataFrame, group: Column, bitmap_bits: int, scratch: Scratch)
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each group of copies, the one with the largest id."""
-    return without(docs, find_copies(docs).where("NOT kept"), once=True)
+    # Written first, so that Spark knows whether the keys can be broadcast.
+    dropped = materialize(find_copies(docs).where("NOT kept").select("doc"))
+    return without(docs, dropped, once=True)
