@@ -86,8 +86,10 @@ def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
         shared = known | _compare(anchors, owners)[0]
         return pa.table({"owner": owners[shared], "anchor": anchors[shared]})
 
-    blocks = texts.select("owner", "text").mapInArrow(deal, _BLOCK_SCHEMA)
-    return in_turn(blocks, "group").applyInArrow(match, "owner long, anchor long")
+    # An entry's group depends on its block, so a retried task must see its texts in the same order.
+    in_order = texts.select("owner", "text").sortWithinPartitions("owner")
+    dealt = in_turn(in_order.mapInArrow(deal, _BLOCK_SCHEMA), "group")
+    return dealt.applyInArrow(match, "owner long, anchor long")
 
 
 def _passage_starts(starts: np.ndarray, text: np.ndarray, anchors: np.ndarray) -> np.ndarray:
