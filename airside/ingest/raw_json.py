@@ -66,9 +66,14 @@ def fill_from_raw_json(bronze: DataFrame, column: str, section: str, field: str)
 
 
 def backfill_column(warehouse: Warehouse, column: str, section: str, field: str) -> DataFrame:
-    """Rewrite stored bronze with the column filled; return it with a ``was_filled`` flag."""
-    before = warehouse.bronze.read()
-    after = warehouse.bronze.overwrite(fill_from_raw_json(before, column, section, field))
+    """Fill the column in stored bronze, and return the table with a ``was_filled`` flag.
+
+    The table is rewritten only if there is something to fill.
+    """
+    before = after = warehouse.bronze.read()
+    gaps = fill_from_raw_json(before.where(F.isnull(column)), column, section, field)
+    if not gaps.dropna(subset=[column]).isEmpty():
+        after = warehouse.bronze.overwrite(fill_from_raw_json(before, column, section, field))
     had_value = before.dropna(subset=[column]).selectExpr("record_id", "true AS _had_value")
     return (
         attach(after, had_value, ["record_id"])

@@ -81,10 +81,10 @@ class Table:
     Each write method returns the rows it wrote, as stored. Its ``progress`` is any number by which
     the caller can later tell how far the table got, such as that of a stream's delivery.
 
-    Every ``merge_width`` appends or upserts are merged, and so are as many merged ones in turn.
-    After n writes, a row has thus been rewritten log n times and under ``merge_width`` times log n
-    folders are read. The first folder is left to ``compact``, which also runs by itself when the
-    key changes or an append follows an upsert.
+    The last ``merge_width`` appends or upserts are merged whenever that at least doubles the oldest
+    of them. So after n writes a row has been rewritten at most log n times, and the folders to read
+    grow with log n. The first folder is left to ``compact``, which also runs by itself when the key
+    changes or an append follows an upsert.
     """
 
     def __init__(
@@ -186,7 +186,7 @@ class Table:
         return layout
 
     def _run_to_merge(self, live: Sequence[_Write]) -> Sequence[_Write]:
-        """The last ``merge_width`` writes, if they are alike and stand for about as many each."""
+        """The last ``merge_width`` writes, if they are of one kind and a merge is due."""
         run = live[1:][-self._merge_width :]
         if len(run) < self._merge_width or run[0].mode != run[-1].mode:
             return []

@@ -29,7 +29,7 @@ def test_a_backfill_changes_one_column_and_a_second_one_nothing(spark, data, tri
     assert rows_of(stored, *others) == rows_of(Inputs(spark, data).bronze, *others)
 
     assert queries.raw_json_backfill(spark, data).where("was_filled").isEmpty()
-    assert rows_of(trial_warehouse.bronze.read()) == rows_of(stored)
+    assert trial_warehouse.bronze.read().inputFiles() == stored.inputFiles()
 
 
 def test_bronze_answers_a_statement_of_the_caller(spark, data):
