@@ -23,6 +23,7 @@ from airside.ingest.batches import (
 from airside.ingest.flatten import flatten
 from airside.ingest.responses import parse_records, unpack
 from airside.operators.keyed import first_per_key
+from airside.operators.parallel import spread_if_small
 from airside.schemas import RECORD_SCHEMA
 from airside.sources.scratch import Scratch
 
@@ -91,7 +92,7 @@ def judge(candidates: DataFrame) -> DataFrame:
 
 def from_responses(responses: DataFrame, scratch: Scratch, rules: LoadRules = STRICT) -> Incoming:
     """Prepare all records of raw responses. Later passes read only the parsed columns they need."""
-    flat = scratch.keep(flat_responses(responses))
+    flat = scratch.keep(flat_responses(spread_if_small(responses, "poll_id")))
     return _incoming(flat, lambda rows: as_candidates(rows, rules), scratch)
 
 

@@ -1,4 +1,4 @@
-"""Running independent Spark jobs side by side."""
+"""Keeping a cluster busy with work that is too small to fill it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_BYTES_WORTH_A_TASK = 256 << 10
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
@@ -19,3 +21,16 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
         results = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     for result in results:
         result.result()
+
+
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are small enough to broadcast over the cores; leave larger ones in place.
+
+    So little data is read by a task or two, and costs next to nothing to move.
+    """
+    spark = rows.sparkSession
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size > spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return rows
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, key) if tasks > 1 else rows

@@ -13,6 +13,7 @@ from airside.analytics.queries import flight_star_report
 from airside.functions import json_text
 from airside.ingest import bronze, incoming, run_log
 from airside.models import history, marts, staging
+from airside.operators.parallel import spread_if_small
 from airside.quality.queries import relationship_checks
 from airside.sources.inputs import Inputs
 from airside.sources.scratch import scratch_space
@@ -134,3 +135,9 @@ def test_connections_are_counted_without_a_join(inputs, plan):
 def test_star_queries_scan_bronze_once(spark, inputs, plan, written_plans, query):
     text = plan(query(spark, inputs.folder)) + "".join(written_plans)
     assert len(re.findall(r"Location: .*bronze_flights", text)) == 1
+
+
+def test_only_rows_small_enough_to_broadcast_are_spread(spark, plan):
+    for count, exchanges in ((10, 0), (10**6, 1), (10**9, 0)):
+        spread = spread_if_small(spark.range(count, numPartitions=1), "id")
+        assert operators(plan(spread)).count("Exchange") == exchanges
