@@ -7,8 +7,8 @@ distinct segments of a batch are searched, all at once.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -21,6 +21,8 @@ from airside.llm.vocabularies import PieceModel
 
 _CODE_BITS = 21
 _END = (1 << _CODE_BITS) - 1
+# With fewer unfinished segments than this, a step on arrays costs more than a plain loop.
+_FEWEST_TOGETHER = 8
 
 
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
@@ -76,16 +78,20 @@ class Lattice:
         self.starts, self.ends = nodes[:-1], nodes[1:] - 1
         self.forward, self.margin = np.full(nodes[-1], -np.inf), np.full(nodes[-1], np.inf)
         self._previous, self._piece = np.arange(nodes[-1]), np.zeros(nodes[-1], np.int32)
-        self._viterbi()
+        for reached in self._advance_together().tolist():
+            self._finish_alone(reached)
 
-    def _viterbi(self) -> None:
-        """Read one more character of every segment per step, extending all partial matches."""
+    def _advance_together(self) -> np.ndarray:
+        """Read one more character of every segment per step, extending all partial matches.
+
+        Returns the nodes that the few longest segments have reached when the others have ended.
+        """
         codes = np.frombuffer(self._text.encode("utf-32-le"), "<u4").astype(np.int64)
         codes[self.ends] = _END
         self.forward[self.starts] = 0
         fresh = self.starts
         origin = node = state = fresh[:0]
-        while len(fresh):
+        while len(fresh) >= _FEWEST_TOGETHER:
             origin, node = np.concatenate([origin, fresh]), np.concatenate([node, fresh])
             state = self._trie.advance(np.concatenate([state, np.zeros_like(fresh)]), codes[node])
             node += 1
@@ -96,6 +102,17 @@ class Lattice:
             alive = np.flatnonzero(state)
             origin, node, state = origin[alive], node[alive], state[alive]
             fresh = fresh[codes[fresh + 1] != _END] + 1
+        return fresh
+
+    def _finish_alone(self, reached: int) -> None:
+        """Settle the rest of one segment node by node, by the same rule as ``_relax``."""
+        segment = self.ends.searchsorted(reached)
+        start = self.starts.item(segment)
+        for node in range(reached + 1, self.ends.item(segment) + 1):
+            (cost, origin, piece), *others = self._edges_into(node, start)
+            self.forward[node], self._previous[node], self._piece[node] = -cost, origin, piece
+            runner_up = others[0][0] - cost if others else np.inf
+            self.margin[node] = min(self.margin.item(origin), runner_up)
 
     def _relax(self, origin: np.ndarray, node: np.ndarray, piece: np.ndarray) -> None:
         """Settle nodes from all their incoming edges. Of equally good edges the longest wins."""
@@ -130,42 +147,48 @@ class Lattice:
             return [self._model.unknown_id]
         return self._model.byte_ids[list(character.encode())].tolist()
 
-    def _edges_into(self, node: int, start: int) -> Iterator[tuple[int, float, list[int]]]:
-        """(origin, loss, ids) of each edge, the loss being against the best path to the node."""
+    def _edges_into(self, node: int, start: int) -> list[tuple[float, int, int]]:
+        """(cost, origin, piece) of each edge, cheapest first: minus the best score through it."""
+        edges, pieces, text = [], self._model.ids, self._text
         for origin in range(max(start, node - self._trie.longest), node):
-            piece = self._model.ids.get(self._text[origin:node])
-            if piece is not None:
-                ids = [piece]
-            elif origin == node - 1:
-                piece, ids = self._model.unknown_id, self._spell(self._text[origin])
-            else:
-                continue
-            through = self.forward.item(origin) + self._model.scores.item(piece)
-            yield origin, self.forward.item(node) - through, ids
+            piece = pieces.get(text[origin:node], self._model.unknown_id)
+            if piece != self._model.unknown_id or origin == node - 1:
+                through = self.forward.item(origin) + self._model.scores.item(piece)
+                edges.append((-through, origin, piece))
+        return sorted(edges)
 
-    def ranked_paths(self, chain: np.ndarray) -> Iterator[tuple[float, list[list[int]]]]:
-        """All paths through a chain of segments, best first: the loss, and ids for each segment.
+    def ranked_paths(
+        self, chain: np.ndarray, wanted: int
+    ) -> Iterator[tuple[float, list[list[int]]]]:
+        """The ``wanted`` best paths through a chain of segments: the loss, and each segment's ids.
 
         This is A* from the end backwards (Nagata, "A stochastic Japanese morphological analyzer
         using a forward-DP backward-A* n-best search algorithm", 1994). A partial path is ranked by
         its own score plus the forward score of the node it has reached, written as the loss against
-        the best path. That estimate is exact, so only paths that are yielded are ever extended.
+        the best path. That estimate is exact, so only paths that are yielded are ever extended, and
+        the agenda need not hold more than are still wanted.
         """
         starts, ends = self.starts[chain].tolist(), self.ends[chain].tolist()
-        edges, serial = {}, count()
+        edges_into, serial = lru_cache(self._edges_into), count()
         agenda = [(0.0, len(ends) - 1, ends[-1], next(serial), None)]
         while agenda:
-            loss, slot, node, _, rest = heapq.heappop(agenda)
+            loss, slot, node, _, rest = agenda.pop(0)
             if node == starts[slot] and slot == 0:
-                path = [[] for _ in ends]
-                while rest:
-                    slot, ids, rest = rest
-                    path[slot] += ids
-                yield loss, path
+                yield loss, self._ids_along(rest, len(ends))
+                wanted -= 1
                 continue
             if node == starts[slot]:
                 slot, node = slot - 1, ends[slot - 1]
-            if node not in edges:
-                edges[node] = list(self._edges_into(node, starts[slot]))
-            for origin, more, ids in edges[node]:
-                heapq.heappush(agenda, (loss + more, slot, origin, next(serial), (slot, ids, rest)))
+            edges = edges_into(node, starts[slot])
+            for cost, origin, piece in edges:
+                extended = (slot, origin, piece, rest)
+                agenda.append((loss + (cost - edges[0][0]), slot, origin, next(serial), extended))
+            agenda = sorted(agenda)[:wanted]
+
+    def _ids_along(self, path: tuple | None, segments: int) -> list[list[int]]:
+        ids = [[] for _ in range(segments)]
+        while path:
+            slot, origin, piece, path = path
+            known = piece != self._model.unknown_id
+            ids[slot] += [piece] if known else self._spell(self._text[origin])
+        return ids

@@ -12,7 +12,7 @@ to the best one. The work is one pass over the rows, without a shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +70,7 @@ def _alternatives(
         return []
     weakest = np.sort(np.argsort(lattice.margin[lattice.ends[segments]], kind="stable")[:wanted])
     starts = (first_ids[weakest] - first_ids[0]).tolist()
-    (_, best), *others = islice(lattice.ranked_paths(segments[weakest]), wanted + 1)
+    (_, best), *others = lattice.ranked_paths(segments[weakest], wanted + 1)
     return [
         {
             "score": score - loss,

@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from functools import cache
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from airside.llm import queries
+from airside.llm.piece_lattice import Lattice, PieceTrie
 from airside.llm.sentence_pieces import decode, encode, segmentation
 from airside.llm.vocabularies import read_piece_model, tokenizer_file
 from tests.compare import rows_of
@@ -26,7 +28,8 @@ def all_scores(model, text):
 
     @cache
     def scores(rest):
-        pieces = [(n, model.ids[rest[:n]]) for n in range(1, len(rest) + 1) if rest[:n] in model.ids]
+        heads = (rest[:n] for n in range(1, len(rest) + 1))
+        pieces = [(len(head), model.ids[head]) for head in heads if head in model.ids]
         if rest and rest[0] not in model.ids:
             pieces.append((1, model.unknown_id))
         return [model.scores[p] + more for n, p in pieces for more in scores(rest[n:])] or [0.0]
@@ -52,9 +55,17 @@ def test_the_n_best_are_the_best_of_all_segmentations(spark, path, n_best):
             assert [model.scores[ids].sum() for ids in row.paths] == scores
 
 
+def test_a_segment_has_the_same_lattice_alone_and_among_others(path):
+    chance, trie = random.Random(2), PieceTrie(read_piece_model(path))
+    for text in ("".join(chance.choices("aeinst🛫", k=300)), "x" * 99, " " * 50):
+        alone, together = (Lattice(trie, pa.array([text] * copies)) for copies in (1, 20))
+        assert alone.best_paths()[0] == together.best_paths()[0]
+        assert list(alone.margin) == list(together.margin[: len(text) + 1])
+
+
 def test_odd_texts_come_back_exactly(spark, path):
     texts = ["", " ", "  two  spaces ", "\0\t\r\n", "mark ▁ inside", "<s><unk><0x41>", "🛫́"]
-    texts += [text_of(1, 400_000), "ab" * 5000, " " * 3000]
+    texts += [text_of(1, 400_000), "ab" * 150_000, " " * 100_000]
     rows = [*enumerate(texts), (None, None), (1, " ")]
     encoded = encode(table(spark, rows), path).withColumn("text", decode(F.col("ids"), path))
     assert encoded.where("NOT round_trip OR n_pieces != size(ids)").isEmpty()
