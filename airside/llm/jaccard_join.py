@@ -11,18 +11,25 @@
    on their whole shingle sets. A pair belongs to the first band it agrees in, so it counts once.
 
 Pairs never become rows: a tile reports each node's number of links and the root of its component.
+
+A huge group of near copies would still need tiles in the square of its size. So the members of a
+large neighbourhood are first compared with its most central one. Those within half the threshold's
+distance form a *core*: by the triangle inequality they are all linked, and need no tiles among
+themselves. If only the classes are wanted, every member linked to the centre is in the core.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airside.llm.arrays import bytes_of, numbered, text_chunks
 from airside.llm.documents import KEY_TYPE, doc_key, doc_text, without, workspace
@@ -36,9 +43,11 @@ from airside.llm.minhash import (
 )
 from airside.operators.graphs import connected_components
 from airside.operators.keyed import attach, first_per_key
-from airside.sources.scratch import materialize
+from airside.sources.scratch import Scratch, materialize
+from airside.sources.tables import no_rows
 
 _SKETCH_SCHEMA = f"doc {KEY_TYPE}, node binary, shingles long, signature binary"
+_CORE_SCHEMA = "node binary, copies long, core binary"
 _LINK_SCHEMA = pa.schema({"node": pa.binary(), "root": pa.binary(), "links": pa.int64()})
 
 
@@ -88,7 +97,11 @@ def _sketches(docs: DataFrame, options: JoinOptions) -> DataFrame:
 
 
 def _neighbourhoods(nodes: DataFrame, options: JoinOptions) -> DataFrame:
-    """(leader, node, shingles, led), where ``led`` has a bit for each band that the leader leads."""
+    """(leader, node, shingles, led, company).
+
+    ``led`` has a bit for each of the node's buckets that the leader leads, and ``company`` adds up
+    their sizes.
+    """
     width = options.band_size * SIGNATURE_TYPE.itemsize
     entries = nodes.selectExpr(
         "node", "shingles", "signature", f"explode(sequence(0, {options.bands - 1})) AS band"
@@ -105,33 +118,97 @@ def _neighbourhoods(nodes: DataFrame, options: JoinOptions) -> DataFrame:
     return (
         attach(entries, leaders, ["bucket"], "inner")
         .groupBy("leader", "node", "shingles")
-        .agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS led"))
+        .agg(
+            F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS led"), F.sum("size").alias("company")
+        )
     )
 
 
-def _tiles(
-    members: DataFrame, nodes: DataFrame, docs: DataFrame, options: JoinOptions
-) -> DataFrame:
-    """Each member with its text, once for every tile (leader, low, high) that holds its block."""
-    needed = f"greatest(count(*) / {options.block_nodes}, sum(shingles) / {options.block_shingles})"
-    sizes = members.groupBy("leader").agg(F.expr(f"least(ceil({needed}), count(*)) AS blocks"))
-    wanted = attach(members, sizes, ["leader"]).join(nodes.drop("shingles"), "node")
-    texts = first_per_key(docs.select(doc_key(), doc_text()), ["doc"], ["text"])
+def _blocks_needed(options: JoinOptions, count: str, shingles: str) -> Column:
+    """The number of blocks for so many members with so many shingles, both given as SQL."""
+    fill = f"greatest(({count}) / {options.block_nodes}, ({shingles}) / {options.block_shingles})"
+    return F.expr(f"least(ceil({fill}), {count})")
+
+
+def _with_texts(nodes: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, copies, signature, text) of the nodes that have a candidate."""
+    wanted = nodes.join(members, "node", "left_semi")
+    texts = docs.select(doc_key(), doc_text()).join(wanted, "doc")
+    return first_per_key(texts, ["doc"], ["node"]).select("node", "copies", "signature", "text")
+
+
+def _cores(crowded: DataFrame, texts: DataFrame, least: float, options: JoinOptions) -> DataFrame:
+    """(node, core, copies) of the members with at ``least`` that similarity to a centre.
+
+    A neighbourhood's centre is its member with the most company. A node tries only the centre of
+    its largest neighbourhood, so it is in one core at most.
+    """
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("is_centre", "descending"), ("node", "ascending")])
+        others = np.flatnonzero(~block["is_centre"].to_numpy())
+        shingles = shingle_hashes(block["text"].combine_chunks(), options.shingle_words)
+        close = others[jaccard(*shingles, np.zeros_like(others), others) >= least]
+        core = block["node"].take(np.zeros_like(close))
+        return block.select(["node", "copies"]).take(close).append_column("core", core)
+
+    tried = (
+        crowded.groupBy("node")
+        .agg(F.max(F.struct("blocks", "leader")).alias("home"), F.sum("company").alias("company"))
+        .select("node", "company", "home.*")
+    )
+    centres = first_per_key(tried, ["leader"], [F.desc("company"), "node"]).selectExpr(
+        "leader", "node", "explode(sequence(0, blocks - 1)) AS block", "true AS is_centre"
+    )
+    around = tried.selectExpr("leader", "node", "pmod(hash(node), blocks)", "false")
+    blocks = centres.union(around).join(texts, "node").groupBy("leader", "block")
+    return blocks.applyInArrow(compare, _CORE_SCHEMA)
+
+
+def _layouts(members: DataFrame, options: JoinOptions) -> DataFrame:
+    """Each leader's main core, if one fills several blocks, and the blocks in and around it."""
+    needed = partial(_blocks_needed, options)
+    is_large = F.isnotnull("core") & (needed("n", "shingles") > 1)
     return (
-        wanted.join(texts, "doc")
-        .selectExpr("*", "pmod(hash(node), blocks) AS block")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        members.groupBy("leader", "core")
+        .agg(F.count("*").alias("n"), F.sum("shingles").alias("shingles"))
+        .groupBy("leader")
+        .agg(
+            F.max(F.when(is_large, F.struct("n", "shingles", "core"))).alias("main"),
+            *(F.sum(name).alias(name) for name in ("n", "shingles")),
+        )
+        .select(
+            "leader",
+            F.col("main.core").alias("main_core"),
+            needed("nvl(main.n, 0)", "nvl(main.shingles, 0)").alias("core_blocks"),
+            needed("n - nvl(main.n, 0)", "shingles - nvl(main.shingles, 0)").alias("rim_blocks"),
+        )
+    )
+
+
+def _tiles(members: DataFrame, layouts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member with its text, once for every tile (leader, low, high) that holds its block.
+
+    The blocks of the main core come last and do not meet each other.
+    """
+    block = "if(in_core, rim_blocks + pmod(hash(node), core_blocks), pmod(hash(node), rim_blocks))"
+    partners = "rim_blocks + if(in_core, 0, core_blocks)"
+    return (
+        attach(members, layouts.where("rim_blocks > 0"), ["leader"], "inner")
+        .withColumn("in_core", F.expr("coalesce(core = main_core, false)"))
+        .join(texts, "node")
+        .selectExpr("*", f"{block} AS block", f"explode(sequence(0, {partners} - 1)) AS other")
         .selectExpr(
             "leader",
             "least(block, other) AS low",
             "greatest(block, other) AS high",
-            *"block node copies led signature text".split(),
+            *"block node core copies led signature text".split(),
         )
     )
 
 
 def _candidates(tile: pa.Table, hashes: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tile's pairs whose first common bucket is led by the tile's leader."""
+    """The tile's pairs that share no core and whose first common bucket its leader leads."""
     block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     band_type = pa.binary(hashes[0].nbytes // bands)
@@ -139,6 +216,8 @@ def _candidates(tile: pa.Table, hashes: np.ndarray, bands: int) -> tuple[np.ndar
     buckets = numbered(values).astype(np.int32).reshape(-1, bands)
     agree = buckets[left, None] == buckets[None, right]
     owned = agree.any(axis=2) & (tile["led"].to_numpy()[left, None] >> agree.argmax(axis=2) & 1 > 0)
+    core = tile["core"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    owned &= (core[left, None] != core[right]) | (core[right] < 0)
     rows, columns = np.nonzero(np.triu(owned, 1) if low == high else owned)
     return left[rows], right[columns]
 
@@ -153,7 +232,7 @@ def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _links(tiles: DataFrame, options: JoinOptions) -> DataFrame:
+def _tile_links(tiles: DataFrame, options: JoinOptions) -> DataFrame:
     """(node, root, links) for each tile in which a node has a link."""
     schedule = pruning_schedule(options.hashes, options.threshold, options.tolerance)
 
@@ -180,7 +259,30 @@ def _links(tiles: DataFrame, options: JoinOptions) -> DataFrame:
     return grouped.applyInArrow(link, "node binary, root binary, links long")
 
 
-def find_near_copies(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
+def _links(
+    nodes: DataFrame, docs: DataFrame, options: JoinOptions, count_links: bool, scratch: Scratch
+) -> DataFrame:
+    """(node, root, links) for each tile and core in which a node has a link."""
+    members = scratch.keep(_neighbourhoods(nodes, options))
+    texts = scratch.keep(_with_texts(nodes, members, docs))
+    blocks = _blocks_needed(options, "count(*)", "sum(shingles)").alias("blocks")
+    large = members.groupBy("leader").agg(blocks).where("blocks > 1")
+    if large.isEmpty():
+        cores = no_rows(docs.sparkSession, StructType.fromDDL(_CORE_SCHEMA))
+    else:
+        least = (1 + options.threshold) / 2 if count_links else options.threshold
+        crowded = attach(members, large, ["leader"], "inner")
+        cores = scratch.keep(_cores(crowded, texts, least, options))
+    sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
+    within_cores = attach(cores, sizes, ["core"]).selectExpr("node", "core", "size - copies")
+    members = members.join(cores.drop("copies"), "node", "left")
+    across = _tile_links(_tiles(members, scratch.keep(_layouts(members, options)), texts), options)
+    return scratch.keep(across.union(within_cores))
+
+
+def find_near_copies(
+    docs: DataFrame, options: JoinOptions = JoinOptions(), count_links: bool = True
+) -> DataFrame:
     """One row per input row: doc_id, class_id, class_size, n_links, kept and the key ``doc``.
 
     Two rows are linked if the sets of their shingles, made of lower-cased words between white
@@ -188,6 +290,7 @@ def find_near_copies(docs: DataFrame, options: JoinOptions = JoinOptions()) -> D
     named by its least id, and ``kept`` marks that document. A text shorter than a shingle is linked
     only to texts with the same words. Null and wordless texts have no links and are classes of
     their own. Repeated rows are linked to each other. Texts of any length are compared whole.
+    Without ``count_links`` the classes are the same and cost less, and ``n_links`` is left out.
     """
     with workspace(docs.sparkSession) as scratch:
         sketches = scratch.keep(_sketches(docs, options))
@@ -197,8 +300,7 @@ def find_near_copies(docs: DataFrame, options: JoinOptions = JoinOptions()) -> D
                 F.min("doc").alias("doc"), F.count("*").alias("copies")
             )
         )
-        members = scratch.keep(_neighbourhoods(nodes, options))
-        links = scratch.keep(_links(_tiles(members, nodes, docs, options), options))
+        links = _links(nodes, docs, options, count_links, scratch)
         components = connected_components(links.select("node", "root"), scratch)
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
         labelled = (
@@ -224,7 +326,7 @@ def find_near_copies(docs: DataFrame, options: JoinOptions = JoinOptions()) -> D
                 "doc.doc_id",
                 "first.doc_id AS class_id",
                 "class_size",
-                "n_links",
+                *(["n_links"] if count_links else []),
                 "doc = first AS kept",
                 "doc",
             )
@@ -233,4 +335,5 @@ def find_near_copies(docs: DataFrame, options: JoinOptions = JoinOptions()) -> D
 
 def drop_near_copies(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """``docs`` with one row for each class, the one with the least id; a null id is least."""
-    return without(docs, find_near_copies(docs, options).where("NOT kept"), once=True)
+    classed = find_near_copies(docs, options, count_links=False)
+    return without(docs, classed.where("NOT kept"), once=True)

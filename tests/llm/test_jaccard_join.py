@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airside.llm import minhash, queries
+from airside.llm import jaccard_join, minhash, queries
 from airside.llm.jaccard_join import JoinOptions, drop_near_copies, find_near_copies
 from tests.compare import rows_of
 from tests.llm.corpus import ordered, prose, table, text_of
@@ -60,6 +60,29 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, options):
     assert rows_of(found, *COLUMNS) == ordered(brute_force(rows))
 
 
+def test_classes_are_the_same_without_counting_links(spark):
+    rows = corpus()
+    found = find_near_copies(table(spark, rows), JoinOptions(block_nodes=8), count_links=False)
+    assert "n_links" not in found.columns
+    assert rows_of(found, *COLUMNS[:3]) == ordered(row[:3] for row in brute_force(rows))
+
+
+@pytest.mark.parametrize(("edits", "count_links"), [(1, True), (3, False)])
+def test_a_large_group_of_near_copies_needs_few_tiles(spark, monkeypatch, edits, count_links):
+    chance, words, sent = random.Random(5), prose(1, 300), []
+    texts = [edited(words, edits, chance) for _ in range(600)]
+    rows = list(enumerate(texts + [edited(words, 6, chance) for _ in range(3)]))
+    link = jaccard_join._tile_links
+    monkeypatch.setattr(
+        jaccard_join, "_tile_links", lambda *given: sent.append(given[0].count()) or link(*given)
+    )
+    found = find_near_copies(table(spark, rows), JoinOptions(block_nodes=8), count_links)
+    shown = COLUMNS if count_links else COLUMNS[:3]
+    assert rows_of(found, *shown) == ordered(row[: len(shown)] for row in brute_force(rows))
+    # With all blocks meeting each other, a text would be sent 75 times for each of its leaders.
+    assert sent[0] < 10 * len(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(3, text_of(1, 50)), (2, text_of(1, 51)), (2, text_of(1, 51)), (3, "other"), (4, None)]
     docs = table(spark, rows)
