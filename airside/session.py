@@ -21,6 +21,9 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# This logger warns with a long stack trace of every path with a pattern, as the views have them.
+_PATTERN_WARNINGS = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
+
 
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Apply the settings that the session leaves open, and return their names."""
@@ -35,4 +38,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     chosen = {**_STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("airside").config(map=chosen).getOrCreate()
     set_defaults(spark, _SQL_DEFAULTS)
+    log_settings = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    log_settings.setLevel(_PATTERN_WARNINGS, "ERROR")
     return spark
