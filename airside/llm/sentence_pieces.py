@@ -1,8 +1,9 @@
 """SentencePiece encoding with the n best segmentations of each whole text, and decoding.
 
-A segmentation's score is the sum of the model's piece scores. For a unigram model the best one is
-the model's usual encoding. A BPE model scores pieces by merge rank, so its best path uses the same
-ids and decodes to the same text, but need not be the result of greedy merging.
+A segmentation's score is the sum of its pieces' log-probabilities. For a unigram model the best one
+is the model's usual encoding. A BPE model has only merge ranks, from which Zipf's law gives the
+probabilities. Its best path decodes to the same text and is about as long as the result of greedy
+merging, but need not equal it.
 
 The n best paths of a text differ from the best only in the n - 1 segments whose second path loses
 least, so the backward search visits just those. Each next-best segmentation is stored as its edits
@@ -103,18 +104,21 @@ def _encode_chunk(trie: PieceTrie, chunk: pa.RecordBatch, n_best: int) -> pa.Rec
     return pa.record_batch(columns, schema=_SCHEMA)
 
 
-def encode(docs: DataFrame, model_path: str, n_best: int = N_BEST) -> DataFrame:
+def encode(
+    docs: DataFrame, model_path: str, n_best: int = N_BEST, stored_scores: bool = False
+) -> DataFrame:
     """One row per input row: doc_id, n_pieces, ids, score, alternatives and round_trip.
 
     ``ids`` is the best segmentation; of equally good ones, that with the longer pieces at the end.
     ``alternatives`` holds the next ``n_best - 1``, as far as the text has any, each as its score
     and the edits that ``segmentation`` applies. ``round_trip`` tells whether ``ids`` decodes to the
     very text, which it always does if the model has byte pieces and does not normalise. A null or
-    empty text has no pieces and scores 0. Repeated rows get equal results.
+    empty text has no pieces and scores 0. Repeated rows get equal results. With ``stored_scores``,
+    paths are ranked by the numbers in the model's file even if those are merge ranks.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
-    trie = PieceTrie(read_piece_model(model_path))
+    trie = PieceTrie(read_piece_model(model_path, stored_scores))
 
     def encode_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):

@@ -19,6 +19,8 @@ SPACE_MARK = "▁"
 # A character without a piece scores this much less than the worst piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ "
+# Multiples of this add up without rounding, so equally good paths tie whatever their order.
+_SCORE_UNIT = 2.0**-16
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,8 +47,19 @@ class PieceModel:
     normalizer: bytes | None
 
 
-def read_piece_model(path: str) -> PieceModel:
-    """Read a model. ``normalizer`` holds the file only if the model changes texts."""
+def _zipf_scores(count: int) -> np.ndarray:
+    """Log-probabilities of ``count`` pieces, of which the k-th is 1/k as likely as the first."""
+    weights = 1 / np.arange(1, count + 1)
+    return np.round(np.log(weights / weights.sum()) / _SCORE_UNIT) * _SCORE_UNIT
+
+
+def read_piece_model(path: str, stored_scores: bool = False) -> PieceModel:
+    """Read a model. ``normalizer`` holds the file only if the model changes texts.
+
+    A unigram model stores log-probabilities. A BPE model stores whole numbers that only order its
+    merges, and whose sum over a path means nothing. Unless ``stored_scores`` asks for those, its
+    pieces get log-probabilities from their places in the vocabulary, by Zipf's law.
+    """
     content = Path(path).read_bytes()
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     ids, byte_ids, surfaces = {}, {}, []
@@ -63,7 +76,10 @@ def read_piece_model(path: str) -> PieceModel:
             ids[piece] = number
             surfaces.append(piece.encode())
     scores = np.array([model.get_score(number) for number in range(len(model))])
-    scores[model.unk_id()] = scores[list(ids.values())].min() - _UNKNOWN_PENALTY
+    pieces = list(ids.values())
+    if not stored_scores and (scores[pieces] % 1 == 0).all():
+        scores[pieces] = _zipf_scores(len(pieces))
+    scores[model.unk_id()] = scores[pieces].min() - _UNKNOWN_PENALTY
 
     prefix = " " if model.normalize("a").startswith(SPACE_MARK) else ""
     probe = " AＡ\tﬁ  é\n"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -37,16 +38,18 @@ def all_scores(model, text):
     return sorted(scores(" " + text), reverse=True)
 
 
+@pytest.mark.parametrize("stored_scores", [False, True])
 @pytest.mark.parametrize("n_best", [1, 4, 12])
-def test_the_n_best_are_the_best_of_all_segmentations(spark, path, n_best):
+def test_the_n_best_are_the_best_of_all_segmentations(spark, path, n_best, stored_scores):
     chance = random.Random(n_best)
     words = ["the", "there", "in", "ing", "a", "é", "12", "🛫", " ", ",", "\n", "tion", "梦"]
     texts = ["a", "international", "aaaaaaaaaa", "the the the"]
     texts += [chance.choice(["", " "]).join(chance.choices(words, k=4)) for _ in range(60)]
-    model, library = read_piece_model(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    model = read_piece_model(path, stored_scores)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
     paths = F.array_compact(F.array(*map(segmentation, range(n_best + 1))))
-    encoded = encode(table(spark, enumerate(texts)), path, n_best).withColumn("paths", paths)
-    for row in encoded.collect():
+    encoded = encode(table(spark, enumerate(texts)), path, n_best, stored_scores)
+    for row in encoded.withColumn("paths", paths).collect():
         text, scores = texts[row.doc_id], [row.score, *(other.score for other in row.alternatives)]
         assert scores == all_scores(model, text)[:n_best]
         assert len(set(map(tuple, row.paths))) == len(scores)
@@ -55,6 +58,19 @@ def test_the_n_best_are_the_best_of_all_segmentations(spark, path, n_best):
             assert [model.scores[ids].sum() for ids in row.paths] == scores
 
 
+def test_merge_ranks_become_probabilities(path):
+    model = read_piece_model(path)
+    scores = model.scores[list(model.ids.values())]
+    assert np.exp(scores).sum() == pytest.approx(1, abs=1e-4)
+    assert (np.diff(scores) < 0).all() and model.scores[model.unknown_id] < scores.min()
+
+
+def test_the_best_path_keeps_common_words_whole_as_greedy_merging_does(spark, path):
+    text = "The international airport published information about delayed departure times."
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert encode(table(spark, [(1, text)]), path).first().ids == library.encode(text)
+
+
 def test_a_segment_has_the_same_lattice_alone_and_among_others(path):
     chance, trie = random.Random(2), PieceTrie(read_piece_model(path))
     for text in ("".join(chance.choices("aeinst🛫", k=300)), "x" * 99, " " * 50):
