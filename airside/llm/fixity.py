@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.llm.documents import workspace
@@ -22,6 +22,8 @@ from airside.sources.scratch import Scratch, materialize
 RANGE_BYTES = (1 << 16, 1 << 20, 1 << 24, 1 << 28, 1 << 32)
 
 _VERSION = "struct<replica: string, length: long, record_id: string, digest: string>"
+_PLACE = ["archive", "replica", "offset"]
+_DEPARTS = "agreed IS NULL OR NOT found.digest <=> agreed.digest"
 
 
 def _range_start(width: int) -> Column:
@@ -67,37 +69,74 @@ def suspect_records(
     return nodes
 
 
-def _findings(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    """Let the replicas vote on each offset; lacking a record there is a vote like any other."""
+def _absent(replica: Column) -> Column:
+    return F.struct(replica, F.lit(None), F.lit(None), F.lit(None)).cast(_VERSION)
+
+
+def _differences(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    """(archive, replica, offset, found, agreed) wherever a replica departs from the majority.
+
+    The replicas vote on each offset; lacking a record there is a vote like any other.
+    """
 
     def versions_of(replica: Column) -> Column:
         own = F.filter("present", lambda version: version["replica"] == replica)
-        absent = F.struct(replica, F.lit(None), F.lit(None), F.lit(None)).cast(_VERSION)
-        return F.when(F.size(own) > 0, own).otherwise(F.array(absent))
+        return F.when(F.size(own) > 0, own).otherwise(F.array(_absent(replica)))
 
     def has_majority(version: Column) -> Column:
         alike = F.filter("versions", lambda other: other["digest"].eqNullSafe(version["digest"]))
         return 2 * F.size(alike) > F.size("versions")
 
-    status = """CASE WHEN agreed IS NULL THEN 'disputed' WHEN found.digest IS NULL THEN 'missing'
-                     WHEN agreed.digest IS NULL THEN 'unexpected' ELSE 'altered' END"""
     return (
         suspects.groupBy("archive", "offset")
         .agg(F.collect_set(F.struct("replica", "length", "record_id", "digest")).alias("present"))
         .withColumn("versions", F.flatten(F.transform(F.lit(list(replicas)), versions_of)))
         .withColumn("agreed", F.get(F.filter("versions", has_majority), 0))
         .withColumn("found", F.explode("versions"))
-        .where("agreed IS NULL OR NOT found.digest <=> agreed.digest")
-        .selectExpr(
-            "archive",
-            "found.replica",
-            f"{status} AS status",
-            "offset",
-            "coalesce(found.length, agreed.length) AS length",
-            "coalesce(agreed.record_id, found.record_id) AS record_id",
-            "found.digest",
-            "agreed.digest AS expected_digest",
+        .where(_DEPARTS)
+        .select("archive", "found.replica", "offset", "found", "agreed")
+    )
+
+
+def _moves(differences: DataFrame) -> DataFrame:
+    """The same columns and ``found_at``, for sound records that lie at another offset.
+
+    Equal records of one file are paired in order, so each accounts for one place only.
+    """
+
+    def in_order(side: str) -> DataFrame:
+        equals = Window.partitionBy("archive", "replica", "digest").orderBy("offset")
+        return (
+            differences.where(f"agreed IS NOT NULL AND {side}.digest IS NOT NULL")
+            .select(*_PLACE, side, f"{side}.digest")
+            .withColumn("turn", F.row_number().over(equals))
         )
+
+    strays = in_order("found").withColumnRenamed("offset", "found_at")
+    paired = in_order("agreed").join(strays, ["archive", "replica", "digest", "turn"])
+    return paired.drop("digest", "turn")
+
+
+def _findings(differences: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each move, and what is left of the differences once the moves are accounted for."""
+    rest = differences
+    for side, place in (("agreed", "offset"), ("found", "found_at")):
+        ends = moves.selectExpr("archive", "replica", f"{place} AS offset", "true AS moved")
+        version = F.when(F.col("moved"), _absent(F.col("replica"))).otherwise(F.col(side))
+        rest = rest.join(ends, _PLACE, "left").withColumn(side, version).drop("moved")
+    status = """CASE WHEN found_at IS NOT NULL THEN 'moved' WHEN agreed IS NULL THEN 'disputed'
+                     WHEN found.digest IS NULL THEN 'missing'
+                     WHEN agreed.digest IS NULL THEN 'unexpected' ELSE 'altered' END"""
+    return moves.unionByName(rest.where(_DEPARTS), allowMissingColumns=True).selectExpr(
+        "archive",
+        "replica",
+        f"{status} AS status",
+        "offset",
+        "coalesce(found.length, agreed.length) AS length",
+        "coalesce(agreed.record_id, found.record_id) AS record_id",
+        "found.digest",
+        "agreed.digest AS expected_digest",
+        "found_at",
     )
 
 
@@ -106,11 +145,12 @@ def audit(
 ) -> DataFrame:
     """Audit rows of (replica, archive, content), each archive being due in all ``replicas``.
 
-    The result has archive, replica, root, status, offset, length, record_id, digest and
-    expected_digest. A replica of an archive has one row with status ``intact``, or one for each
-    record that is ``altered``, ``missing`` or ``unexpected`` against the majority of replicas.
-    Without a majority, as when two replicas differ, all their versions are ``disputed``. Bytes that
-    were inserted or cut move the later records, so the first finding is the place of the damage.
+    The result has archive, replica, root, status, offset, length, record_id, digest,
+    expected_digest and found_at. A replica of an archive has one row with status ``intact``, or one
+    for each record that is ``altered``, ``missing`` or ``unexpected`` against the majority of
+    replicas. Without a majority, as when two replicas differ, all their versions are ``disputed``.
+    Bytes that were inserted or cut shift the later records: a sound one is ``moved`` from
+    ``offset`` to ``found_at``, and a damaged one is missing at one place and unexpected at another.
 
     Null names and contents count as empty, repeated rows count once, and other replicas are
     ignored. A lost file has a null root. Other columns are ignored, and no archives give no rows.
@@ -119,7 +159,9 @@ def audit(
     with workspace(archives.sparkSession) as scratch:
         records = scratch.keep(hash_records(archives).where(F.col("replica").isin(names)))
         levels = merkle_levels(records, scratch, widths)
-        findings = _findings(suspect_records(records, levels, len(names), widths), names)
+        suspects = suspect_records(records, levels, len(names), widths)
+        differences = scratch.keep(_differences(suspects, names))
+        findings = _findings(differences, scratch.keep(_moves(differences)))
         roots = (
             levels[-1]
             .groupBy("archive")

@@ -80,6 +80,30 @@ def test_each_kind_of_damage_is_located(spark):
     assert repair.expected_digest == hashlib.sha256(record(1)).hexdigest()
 
 
+def test_shifted_records_are_told_from_damaged_ones(spark):
+    parts = [record(number, b"block") for number in (0, 1, 2, 3, 3)]
+    size, whole = len(parts[0]), b"".join(parts)
+    on_b = {
+        "byte cut": whole[: 2 * size - 6] + whole[2 * size - 5 :],
+        "record cut": whole[:size] + whole[2 * size :],
+        "record put in": whole[: 2 * size] + record(9, b"block") + whole[2 * size :],
+    }
+    rows = [(name, archive, whole) for name in "ac" for archive in on_b]
+    rows += [("b", archive, content) for archive, content in on_b.items()]
+    report = fixity.audit(replicas(spark, rows), REPLICAS).where("status != 'intact'")
+
+    assert rows_of(report.where("status != 'moved'"), *FINDING) == [
+        ("byte cut", "b", "altered", size, "<1>"),
+        ("record cut", "b", "missing", size, "<1>"),
+        ("record put in", "b", "unexpected", 2 * size, "<9>"),
+    ]
+    assert rows_of(report.where("status = 'moved'"), "archive", "offset", "found_at") == ordered(
+        [("byte cut", n * size, n * size - 1) for n in (2, 3, 4)]
+        + [("record cut", 2 * size, size), ("record cut", 4 * size, 2 * size)]
+        + [("record put in", 2 * size, 3 * size), ("record put in", 3 * size, 5 * size)]
+    )
+
+
 def test_the_descent_reaches_only_the_damaged_range(spark):
     rows = [("a", "x", WHOLE), ("b", "x", flipped(WHOLE, OFFSETS[500] + 70))]
     rows += [("a", "y", WHOLE), ("b", "y", WHOLE)]
