@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airside.operators.keyed import first_per_key
 from airside.session import set_defaults
-from airside.sources.scratch import Scratch, scratch_space
+from airside.sources.scratch import Scratch, materialize, scratch_space
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
@@ -38,15 +38,30 @@ def doc_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(doc_text()).alias("text_hash")).cast(KEY_TYPE).alias("doc")
 
 
-def without(docs: DataFrame, dropped: DataFrame, once: bool = False) -> DataFrame:
-    """``docs`` less those whose key is in column ``doc`` of ``dropped``.
+def _keyed_rows(docs: DataFrame) -> DataFrame:
+    return docs.select(doc_key(), F.struct("*").alias("row"))
 
-    With ``once``, a document that has several rows keeps the one whose JSON text sorts first.
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` less those whose key is in column ``doc`` of ``dropped``."""
+    return _keyed_rows(docs).join(dropped.select("doc"), "doc", "left_anti").select("row.*")
+
+
+def kept_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of each document that stays, given (doc, kept) for every row that has company.
+
+    A document with several rows keeps the one whose JSON text sorts first, and only such rows are
+    grouped. The keys are written first, so that Spark knows whether it can broadcast them and leave
+    all other texts where they are.
     """
-    rows = docs.select(doc_key(), F.struct("*").alias("row"))
-    if once:
-        rows = first_per_key(rows, ["doc"], [F.to_json(F.col("row").dropFields("text"))])
-    return rows.join(dropped.select("doc"), "doc", "left_anti").select("row.*")
+    counted = decisions.where("doc IS NOT NULL").groupBy("doc", "kept").count()
+    affected = materialize(counted.where("NOT kept OR count > 1").drop("count"))
+    unaffected, repeated = without(docs, affected), affected.where("kept").select("doc")
+    if repeated.isEmpty():
+        return unaffected
+    rows = _keyed_rows(docs).join(materialize(repeated), "doc", "left_semi")
+    firsts = first_per_key(rows, ["doc"], [F.to_json(F.col("row").dropFields("text"))])
+    return unaffected.union(firsts.select("row.*"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

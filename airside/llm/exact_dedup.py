@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.llm.documents import doc_id, doc_key, doc_text, without, workspace
+from airside.llm.documents import doc_id, doc_key, doc_text, kept_once, workspace
 from airside.operators.keyed import attach
 from airside.sources.scratch import Scratch, materialize
 
@@ -101,6 +101,4 @@ def _refine(rows: DataFrame, group: Column, bitmap_bits: int, scratch: Scratch)
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each group of copies, the one with the largest id."""
-    # Written first, so that Spark knows whether the keys can be broadcast.
-    dropped = materialize(find_copies(docs).where("NOT kept").select("doc"))
-    return without(docs, dropped, once=True)
+    return kept_once(docs, find_copies(docs))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airside.llm.arrays import bytes_of, numbered, text_chunks
-from airside.llm.documents import KEY_TYPE, doc_key, doc_text, without, workspace
+from airside.llm.documents import KEY_TYPE, doc_key, doc_text, kept_once, workspace
 from airside.llm.minhash import (
     SIGNATURE_TYPE,
     jaccard,
@@ -335,5 +335,4 @@ def find_near_copies(
 
 def drop_near_copies(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """``docs`` with one row for each class, the one with the least id; a null id is least."""
-    classed = find_near_copies(docs, options, count_links=False)
-    return without(docs, classed.where("NOT kept"), once=True)
+    return kept_once(docs, find_near_copies(docs, options, count_links=False))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from tests.compare import rows_of
-from tests.llm.corpus import ordered, table, text_of
+from tests.llm.corpus import ordered, plan_of, table, text_of
 
 
 def data_folder(spark, folder, docs, labels, items):
@@ -40,5 +42,14 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     assert rows_of(encoded, "doc_id", "round_trip") == ordered((n, True) for n, _ in clean)
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "near_dedup"])
+def test_a_few_copies_are_dropped_without_moving_the_other_texts(spark, tmp_path, name):
+    rows = [(n, text_of(n % 20, 50)) for n in range(25)]
+    folder = data_folder(spark, tmp_path, rows, [], [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert "hashpartitioning" not in plan_of(kept) and kept.count() == 20
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [], [])).collect() == []
