@@ -145,7 +145,7 @@ FURTHER_RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"[+(0-9][ ().0-9-]+[0-9]",
+        r"[+(]?[0-9][ ().0-9-]+[0-9]",
         lambda match: ~match.startswith("+") & F.length(_digits(match)).between(7, 12),
         0.3,
         _PHONE_WORDS,

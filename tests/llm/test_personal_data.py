@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from airside.llm import queries
 from airside.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from tests.compare import rows_of
@@ -104,3 +106,9 @@ def test_the_query_is_one_native_pass_with_the_plain_counts(spark, data_root):
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.spans.startswith(listed)
     assert not texts
+
+
+def test_long_runs_of_brackets_are_passed_over(spark):
+    texts = [run * 500_000 + "call (030) 555-0142" for run in ("(", "( ", "(.)")]
+    found = find_personal_data(table(spark, enumerate(texts)))
+    assert rows_of(found, F.right("redacted", F.lit(18))) == [("call <LOCAL_PHONE>",)] * 3
