@@ -8,13 +8,13 @@ damaged or lost record changes one path of the tree and leaves all other branche
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.llm.documents import workspace
-from airside.llm.warc import hash_records
+from airside.llm.warc import hash_folders, hash_records
 from airside.sources.scratch import Scratch, materialize
 
 # The bytes that a node covers on each level, from the lowest up to the root. A node has at most 16
@@ -155,9 +155,22 @@ def audit(
     Null names and contents count as empty, repeated rows count once, and other replicas are
     ignored. A lost file has a null root. Other columns are ignored, and no archives give no rows.
     """
-    names = list(dict.fromkeys(replicas))
-    with workspace(archives.sparkSession) as scratch:
-        records = scratch.keep(hash_records(archives).where(F.col("replica").isin(names)))
+    return _audit_records(hash_records(archives), list(dict.fromkeys(replicas)), widths)
+
+
+def audit_folders(
+    spark: SparkSession, folders: Mapping[str, str], widths: Sequence[int] = RANGE_BYTES
+) -> DataFrame:
+    """The same report on the WARC files under each replica's folder, read in bounded memory.
+
+    An empty file counts as lost.
+    """
+    return _audit_records(hash_folders(spark, folders), list(folders), widths)
+
+
+def _audit_records(hashed: DataFrame, names: list[str], widths: Sequence[int]) -> DataFrame:
+    with workspace(hashed.sparkSession) as scratch:
+        records = scratch.keep(hashed.where(F.col("replica").isin(names)))
         levels = merkle_levels(records, scratch, widths)
         suspects = suspect_records(records, levels, len(names), widths)
         differences = scratch.keep(_differences(suspects, names))

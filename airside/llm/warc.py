@@ -6,22 +6,28 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
-from functools import reduce
+from functools import cache, lru_cache, reduce
+from itertools import batched
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airside.sources import files
 
-_RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
-_BLANK_LINE = b"\r\n\r\n"
+_RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|(?P<gzip>\x1f\x8b\x08)")
+_BLANK_LINE = re.compile(rb"\r\n\r\n")
 _CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
 _RECORD_ID = re.compile(rb"\r\nWARC-Record-ID:[ \t]*([^\r\n]*)", re.IGNORECASE)
 
+_MAX_START_BYTES = len(b"WARC/1.1\r\n")
 _MAX_HEADER_BYTES = 1 << 16
-_INFLATE_BYTES = 1 << 14
+_STEP_BYTES = 1 << 14
+_BLOCK_BYTES = 4 << 20
+_HELD_BLOCKS = 4
+_BATCH_RECORDS = 10_000
 _SCHEMA = pa.schema(
     {
         "replica": pa.string(),
@@ -34,61 +40,70 @@ _SCHEMA = pa.schema(
 )
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """(replica, archive, content) for the WARC files under each replica's folder.
+class StoredFile:
+    """The bytes of an open file, of which only the last few blocks used are in memory."""
 
-    An archive is named by its path within the folder. A task holds a file whole, so files must
-    stay within the 1 GB that the standard recommends, and executors need room for that.
-    """
+    def __init__(self, file: pa.NativeFile, block_bytes: int = _BLOCK_BYTES):
+        self.size, self._block_bytes = file.size(), block_bytes
+        self._block = lru_cache(_HELD_BLOCKS)(lambda at: memoryview(file.read_at(block_bytes, at)))
 
-    def read(replica: str, folder: str) -> DataFrame:
-        file_system, location = files.locate(spark, folder)
-        prefix = file_system.makeQualified(location).toString().rstrip("/") + "/"
-        reader = spark.read.format("binaryFile")
-        found = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-        name = F.substr("path", F.lit(len(prefix) + 1))
-        return found.select(F.lit(replica).alias("replica"), name.alias("archive"), "content")
+    def parts(self, start: int, end: int) -> Iterator[memoryview]:
+        """The bytes between two offsets, block by block, as far as the file has them."""
+        for at in range(start - start % self._block_bytes, min(end, self.size), self._block_bytes):
+            yield self._block(at)[max(start - at, 0) : end - at]
 
-    return reduce(DataFrame.union, (read(*replica) for replica in folders.items()))
+    def read(self, start: int, length: int) -> memoryview | bytes:
+        parts = list(self.parts(start, start + length))
+        return parts[0] if len(parts) == 1 else b"".join(parts)
 
+    def digest(self, start: int, end: int) -> str:
+        state = hashlib.sha256()
+        for part in self.parts(start, end):
+            state.update(part)
+        return state.hexdigest()
 
-def _plain_record(content: bytes, start: int) -> tuple[int, bytes] | None:
+
+def _plain_record(file: StoredFile, start: int) -> tuple[int, bytes] | None:
     """The end and the header of the record at ``start``, if it is well framed."""
-    blank = content.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    header = content[start : blank + len(_BLANK_LINE)] if blank > 0 else b""
+    beginning = file.read(start, _MAX_HEADER_BYTES)
+    blank = _BLANK_LINE.search(beginning)
+    header = bytes(beginning[: blank.end()]) if blank else b""
     if not (length := _CONTENT_LENGTH.search(header)):
         return None
     block_end = start + len(header) + int(length[1])
-    if not content.startswith(_BLANK_LINE, block_end):
+    if file.read(block_end, len(blank[0])) != blank[0]:
         return None
-    return block_end + len(_BLANK_LINE), header
+    return block_end + len(blank[0]), header
 
 
-def _gzip_record(content: bytes, start: int) -> tuple[int, bytes] | None:
+def _gzip_record(file: StoredFile, start: int) -> tuple[int, bytes] | None:
     """The same for a record that is compressed as a gzip member of its own."""
     inflater, beginning = zlib.decompressobj(wbits=31), b""
-    for at in range(start, len(content), _INFLATE_BYTES):
-        part = content[at : at + _INFLATE_BYTES]
+    for at in range(start, file.size, _STEP_BYTES):
+        part = file.read(at, _STEP_BYTES)
         try:
             beginning += inflater.decompress(part)[: _MAX_HEADER_BYTES - len(beginning)]
         except zlib.error:
             return None
         if inflater.eof:
-            return at + len(part) - len(inflater.unused_data), beginning.split(_BLANK_LINE)[0]
+            return at + len(part) - len(inflater.unused_data), _BLANK_LINE.split(beginning, 1)[0]
     return None
 
 
-def split_records(content: bytes) -> Iterator[tuple[int, int, str | None]]:
+def split_records(file: StoredFile) -> Iterator[tuple[int, int, str | None]]:
     """(start, end, record id) of stretches that cover every byte of a file exactly once.
 
     Bytes that frame no record make a stretch without an id, up to the next well-framed record.
     An empty file has one empty stretch.
     """
     done = at = 0
-    while found := _RECORD_START.search(content, at):
-        start = found.start()
-        frame = _plain_record if found[0].startswith(b"WARC") else _gzip_record
-        if not (record := frame(content, start)):
+    while at < file.size:
+        if not (found := _RECORD_START.search(file.read(at, _STEP_BYTES + _MAX_START_BYTES))):
+            at += _STEP_BYTES
+            continue
+        start = at + found.start()
+        frame = _gzip_record if found["gzip"] else _plain_record
+        if not (record := frame(file, start)):
             at = start + 1
             continue
         if done < start:
@@ -97,8 +112,19 @@ def split_records(content: bytes) -> Iterator[tuple[int, int, str | None]]:
         record_id = _RECORD_ID.search(header)
         yield start, end, record_id[1].decode(errors="replace") if record_id else None
         done = at = end
-    if done < len(content) or not content:
-        yield done, len(content), None
+    if done < file.size or not file.size:
+        yield done, file.size, None
+
+
+def _hash_file(replica: str, archive: str, opened: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    with opened:
+        file = StoredFile(opened)
+        records = (
+            (replica, archive, start, end - start, record_id, file.digest(start, end))
+            for start, end, record_id in split_records(file)
+        )
+        for some in batched(records, _BATCH_RECORDS):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=_SCHEMA)
 
 
 def hash_records(archives: DataFrame) -> DataFrame:
@@ -109,17 +135,55 @@ def hash_records(archives: DataFrame) -> DataFrame:
 
     def hash_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*batch.columns, strict=True):
-                replica, archive, content = (value.as_py() for value in row)
-                stored = memoryview(content)
-                records = [
-                    (replica, archive, a, b - a, name, hashlib.sha256(stored[a:b]).hexdigest())
-                    for a, b, name in split_records(content)
-                ]
-                yield pa.record_batch(list(zip(*records, strict=True)), schema=_SCHEMA)
+            for replica, archive, content in zip(*batch.columns, strict=True):
+                opened = pa.BufferReader(content.as_buffer())
+                yield from _hash_file(replica.as_py(), archive.as_py(), opened)
 
     return archives.selectExpr(
         "coalesce(string(replica), '') AS replica",
         "coalesce(string(archive), '') AS archive",
         "coalesce(binary(content), X'') AS content",
     ).mapInArrow(hash_all, from_arrow_schema(_SCHEMA))
+
+
+def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """(replica, archive, content) for the WARC files under each replica's folder.
+
+    An archive is named by its path within the folder, and empty files are left out. This works on
+    any file system of Spark's, but a row holds a whole file; ``hash_folders`` needs no such room.
+    """
+
+    def read(replica: str, folder: str) -> DataFrame:
+        file_system, location = files.locate(spark, folder)
+        prefix = file_system.makeQualified(location).toString().rstrip("/") + "/"
+        reader = spark.read.format("binaryFile")
+        found = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+        name = F.substr("path", F.lit(len(prefix) + 1))
+        return found.select(F.lit(replica).alias("replica"), name.alias("archive"), "content")
+
+    return reduce(DataFrame.union, (read(*replica) for replica in folders.items()))
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    file_system, location = files.locate(spark, folder)
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+
+def hash_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The rows of ``hash_records`` for the files of ``read_replicas``, whatever their size.
+
+    Spark lists the files and deals them to tasks by size. A task reads each one block by block, so
+    the folders must be on a file system that PyArrow can open on the executors.
+    """
+    uris = {replica: _arrow_uri(spark, folder) for replica, folder in folders.items()}
+
+    def hash_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connect = cache(fs.FileSystem.from_uri)
+        for batch in batches:
+            for replica, archive in zip(*batch.to_pydict().values(), strict=True):
+                file_system, folder = connect(uris[replica])
+                opened = file_system.open_input_file(f"{folder.rstrip('/')}/{archive}")
+                yield from _hash_file(replica, archive, opened)
+
+    listed = read_replicas(spark, folders).select("replica", "archive")
+    return listed.mapInArrow(hash_all, from_arrow_schema(_SCHEMA))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import tracemalloc
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,10 @@ def flipped(content, place):
     return content[:place] + bytes([content[place] ^ 1]) + content[place + 1 :]
 
 
+def split(content, block_bytes=1 << 20):
+    return list(warc.split_records(warc.StoredFile(pa.BufferReader(content), block_bytes)))
+
+
 def replicas(spark, rows):
     frame = spark.createDataFrame(rows, "replica string, archive string, content binary")
     return frame.withColumns(dict.fromkeys(["offset", "digest", "root", "status"], F.lit("extra")))
@@ -45,7 +51,7 @@ def test_a_record_may_hold_what_looks_like_another(store):
     stored = [store(part) for part in (record(0, record(7) * 2), record(1, b""), record(2))]
     edges = pairwise(accumulate(map(len, stored), initial=0))
     expected = [(start, end, f"<{n}>") for n, (start, end) in enumerate(edges)]
-    assert list(warc.split_records(b"".join(stored))) == expected
+    assert split(b"".join(stored)) == expected
 
 
 @pytest.mark.parametrize("store", [bytes, gzip.compress])
@@ -53,10 +59,30 @@ def test_damage_to_any_byte_stays_within_its_record(store):
     stored = [store(record(number, b"block")) for number in range(3)]
     edges = list(pairwise(accumulate(map(len, stored), initial=0)))
     for place in range(edges[-1][1]):
-        found = warc.split_records(flipped(b"".join(stored), place))
+        found = split(flipped(b"".join(stored), place))
         assert [stretch[:2] for stretch in found] == edges
 
 
+@pytest.mark.parametrize("store", [bytes, gzip.compress])
+@pytest.mark.parametrize("block_bytes", [61, 1 << 14])
+def test_records_are_found_across_the_edges_of_blocks(store, block_bytes):
+    for junk in range((1 << 14) - 12, (1 << 14) + 12):
+        stored = [bytes(junk), store(record(1)), store(record(2)), store(record(3))[:-1]]
+        edges = pairwise(accumulate(map(len, stored), initial=0))
+        expected = [(*edge, name) for edge, name in zip(edges, [None, "<1>", "<2>", None])]
+        assert split(b"".join(stored), block_bytes) == expected
+
+
+def test_a_file_of_huge_records_is_hashed_in_little_memory():
+    huge = record(1, bytes(50 << 20))
+    file = warc.StoredFile(pa.BufferReader(huge * 3))
+    tracemalloc.start()
+    digests = [file.digest(start, end) for start, end, _ in warc.split_records(file)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert digests == [hashlib.sha256(huge).hexdigest()] * 3 and peak < 32 << 20
+
+
 def test_each_kind_of_damage_is_located(spark):
     hit = sorted(random.Random(1).sample(range(0, 600, 2), 5))
     rotten = b"".join(flipped(part, 70) if n in hit else part for n, part in enumerate(RECORDS))
@@ -126,5 +152,25 @@ def test_replicas_are_read_from_their_folders(spark, tmp_path):
     ]
 
 
+def test_folders_are_audited_without_loading_their_files(spark, tmp_path):
+    folders = {name: str(tmp_path / f"copie é 100% {name}") for name in REPLICAS}
+    for name, content in zip(REPLICAS, [WHOLE, flipped(WHOLE, OFFSETS[7] + 70), WHOLE]):
+        (folder := tmp_path / folders[name] / "week 1").mkdir(parents=True)
+        (folder / "large.warc").write_bytes(content)
+        (folder / "small.warc.gz").write_bytes(gzip.compress(record(1), mtime=0) * (name != "c"))
+    loaded = rows_of(fixity.audit(warc.read_replicas(spark, folders), REPLICAS))
+
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1)
+    try:
+        report = fixity.audit_folders(spark, folders)
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert rows_of(report) == loaded
+    assert rows_of(report.where("status != 'intact'"), *FINDING) == [
+        ("week 1/large.warc", "b", "altered", OFFSETS[7], "<7>"),
+        ("week 1/small.warc.gz", "c", "missing", 0, "<1>"),
+    ]
+
+
 def test_no_archives_give_no_report(spark):
     assert fixity.audit(replicas(spark, []), REPLICAS).collect() == []
