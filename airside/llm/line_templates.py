@@ -4,30 +4,35 @@ Lines descend a tree of fixed depth: first by their number of tokens, then by ea
 (He, Zhu, Zheng and Lyu, "Drain: an online log parsing approach with fixed depth tree", 2017).
 Tokens with a digit are variable from the start. Within a leaf, the other variable fields are found
 by counting instead of by comparing lines one after another, so the result does not depend on the
-order of rows and a crowded leaf is never gathered in one task:
+order of rows and a leaf need not be gathered in one task:
 
 - A token's *support* is the number of different lines of the leaf that have it in the same place.
 - A line's *frame* is the support that a share ``similarity`` of its tokens reach.
 - A token with at most half that support is variable and becomes ``<*>``.
 
 So a template keeps at least that share of its line, and equal lines always share their template.
+
+A leaf's lines are shuffled once, whole, and split into tokens where they arrive. Only a *hot* leaf,
+one with more tokens than an average task, has its tokens counted across the cluster.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.functions.binding import bound
-from airside.llm.documents import doc_key, doc_text, workspace
+from airside.llm.documents import doc_key, doc_text, shuffle_partitions, workspace
 from airside.operators.keyed import attach
-from airside.sources.scratch import materialize
+from airside.sources.scratch import Scratch, materialize
 
 WILDCARD = "<*>"
 MIN_DOCUMENTS = 5
 LEADING_TOKENS = 2
 SIMILARITY = 0.6
 
+_LINE = ("shape_id", "leaf", "length")
+
 
 def _shape(line: Column) -> Column:
     """The line's tokens joined by single spaces, with a wildcard for each that holds a digit."""
@@ -38,7 +43,7 @@ def _shape(line: Column) -> Column:
 
 
 def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
-    """(doc, line_no, shape, leaf) of every line that is not blank."""
+    """(doc, line_no, shape, length, leaf) of every line that is not blank."""
     shape = F.col("shape")
     spaces = F.octet_length(shape) - F.octet_length(F.replace(shape, F.lit(" "), F.lit("")))
     return (
@@ -46,45 +51,91 @@ def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
         .select("doc", "line_no", _shape(F.col("line")).alias("shape"))
-        .withColumn("leaf", F.xxhash64(spaces, F.substring_index(shape, " ", leading_tokens)))
+        .withColumn("length", spaces + 1)
+        .withColumn("leaf", F.xxhash64("length", F.substring_index(shape, " ", leading_tokens)))
+    )
+
+
+def _cells(lines: DataFrame) -> DataFrame:
+    """Each token of the different lines. A ``cell`` is one token in one place of one leaf."""
+    return (
+        lines.select(*_LINE, "shape")
+        .distinct()
+        .select(*_LINE, F.posexplode(F.split("shape", " ")).alias("place", "token"))
+        .withColumn("cell", F.xxhash64("leaf", "place", "token"))
     )
 
 
-def _generalised(tokens: Column, shared: Column, similarity: float) -> Column:
-    """The template of a line, given (place, support) for its tokens with a support above 1."""
+def _templates(cells: DataFrame, similarity: float) -> DataFrame:
+    """(shape_id, template) of the lines that have a frame, from cells with a support above 1."""
 
     def with_frame(frame: Column) -> Column:
-        steady = F.filter(shared, lambda cell: 2 * cell["support"] > frame)["place"]
-        variable = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), steady)
+        steady = F.filter("shared", lambda cell: 2 * cell["support"] > frame)
+        variable = F.array_except(F.sequence(F.lit(0), F.col("length") - 1), steady["place"])
+        wildcard = F.lit(WILDCARD).alias("token")
         placed = F.concat(
-            F.transform(steady, lambda at: F.struct(at.alias("at"), tokens[at].alias("token"))),
-            F.transform(
-                variable, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token"))
-            ),
+            F.transform(steady, lambda cell: cell.dropFields("support")),
+            F.transform(variable, lambda place: F.struct(place.alias("place"), wildcard)),
         )
-        return F.when(frame.isNotNull(), F.array_join(F.sort_array(placed)["token"], " "))
+        return F.array_join(F.sort_array(placed)["token"], " ")
+
+    needed = F.ceil(F.round(F.col("length") * similarity, 6)).cast("int")
+    frame = F.get(F.sort_array("shared.support", asc=False), needed - 1)
+    return (
+        cells.groupBy(*_LINE)
+        .agg(F.collect_list(F.struct("place", "token", "support")).alias("shared"))
+        .where(needed.between(1, F.size("shared")))
+        .select("shape_id", bound(frame, with_frame).alias("template"))
+    )
 
-    needed = F.ceil(F.round(F.size(tokens) * similarity, 6)).cast("int")
-    return bound(F.get(F.sort_array(shared["support"], asc=False), needed - 1), with_frame)
 
+def _gathered_templates(lines: DataFrame, similarity: float) -> DataFrame:
+    """The templates of leaves that fit in a task. All steps share one partitioning by leaf."""
+    cells = _cells(lines.repartition(shuffle_partitions(lines.sparkSession), "leaf"))
+    support = F.count("*").over(Window.partitionBy("cell", "leaf"))
+    return _templates(cells.withColumn("support", support).where("support > 1"), similarity)
 
-def _templates(shapes: DataFrame, similarity: float) -> DataFrame:
-    """(shape_id, template) for distinct rows of (shape_id, leaf, shape)."""
-    cells = shapes.select(
-        "shape_id", "leaf", F.posexplode(F.split("shape", " ")).alias("place", "token")
-    ).select("shape_id", "place", F.xxhash64("leaf", "place", "token").alias("cell"))
+
+def _spread_templates(lines: DataFrame, similarity: float) -> DataFrame:
+    """The same for leaves of any size, from partial counts and a join that can split a hot cell."""
+    cells = _cells(lines)
     supports = cells.groupBy("cell").agg(F.count("*").alias("support")).where("support > 1")
-    shared = (
-        attach(cells, supports, ["cell"], "inner")
-        .groupBy("shape_id")
-        .agg(F.collect_list(F.struct("place", "support")).alias("shared"))
+    return _templates(attach(cells, supports, ["cell"], "inner"), similarity)
+
+
+def _template_lines(
+    docs: DataFrame, min_documents: int, leading_tokens: int, similarity: float, scratch: Scratch
+) -> DataFrame:
+    """The rows of ``find_template_lines``, valid while ``scratch`` is open."""
+    parsed = _parsed_lines(docs, leading_tokens)
+    leaves = scratch.keep(
+        parsed.groupBy("leaf")
+        .agg(F.count("*").alias("lines"), F.sum("length").alias("tokens"))
+        .where(F.col("lines") >= min_documents)
+    )
+    average = (leaves.agg(F.sum("tokens")).first()[0] or 0) / shuffle_partitions(docs.sparkSession)
+    marked = leaves.select("leaf", (F.col("tokens") > average).alias("hot"))
+    lines = scratch.keep(
+        attach(parsed, marked, ["leaf"], "inner").withColumn("shape_id", F.unhex(F.md5("shape")))
     )
-    template = bound(
-        F.split("shape", " "), lambda tokens: _generalised(tokens, F.col("shared"), similarity)
+    templates = scratch.keep(
+        _gathered_templates(lines.where("NOT hot"), similarity)
+        .union(_spread_templates(lines.where("hot"), similarity))
+        .withColumn("template_id", F.unhex(F.md5("template")))
     )
-    return shapes.join(shared, "shape_id", "left").select(
-        "shape_id", F.coalesce(template, "shape").alias("template")
+    # A line without a frame is its own template.
+    placed = attach(lines, templates, ["shape_id"]).selectExpr(
+        "doc",
+        "line_no",
+        "coalesce(template, shape) AS template",
+        "coalesce(template_id, shape_id) AS template_id",
     )
+    recurring = scratch.keep(
+        placed.groupBy("template_id")
+        .agg(F.count_distinct("doc").alias("documents"))
+        .where(F.col("documents") >= min_documents)
+    )
+    return attach(placed, recurring, ["template_id"], "inner").drop("template_id")
 
 
 def find_template_lines(
@@ -99,30 +150,8 @@ def find_template_lines(
     counts once however often it repeats a line and however many rows it has.
     """
     with workspace(docs.sparkSession) as scratch:
-        parsed = _parsed_lines(docs, leading_tokens)
-        crowded = parsed.groupBy("leaf").count().where(F.col("count") >= min_documents)
-        lines = scratch.keep(
-            attach(parsed, crowded, ["leaf"], "left_semi").withColumn(
-                "shape_id", F.unhex(F.md5("shape"))
-            )
-        )
-        shapes = scratch.keep(lines.select("shape_id", "leaf", "shape").distinct())
-        templates = scratch.keep(
-            _templates(shapes, similarity).withColumn("template_id", F.unhex(F.md5("template")))
-        )
-        places = lines.select("doc", "line_no", "shape_id")
-        recurring = (
-            attach(places, templates.drop("template"), ["shape_id"])
-            .groupBy("template_id")
-            .agg(F.count_distinct("doc").alias("documents"))
-            .where(F.col("documents") >= min_documents)
-        )
-        dropped_shapes = attach(templates, recurring, ["template_id"], "inner")
-        return materialize(
-            attach(places, dropped_shapes, ["shape_id"], "inner").select(
-                "doc", "line_no", "template", "documents"
-            )
-        )
+        found = _template_lines(docs, min_documents, leading_tokens, similarity, scratch)
+        return materialize(found)
 
 
 def drop_template_lines(
@@ -136,11 +165,12 @@ def drop_template_lines(
     A recurring template is dropped from every document, so remove copies of whole documents first.
     Other lines stay exactly as they were. A null or empty text has no lines and comes back empty.
     """
-    dropped = (
-        find_template_lines(docs, min_documents, leading_tokens, similarity)
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
-    )
+    with workspace(docs.sparkSession) as scratch:
+        dropped = materialize(
+            _template_lines(docs, min_documents, leading_tokens, similarity, scratch)
+            .groupBy("doc")
+            .agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
+        )
     numbers = F.coalesce("dropped", F.array().cast("array<int>"))
     text = F.col("text")
 

@@ -7,9 +7,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
+from airside.llm import line_templates
 from airside.llm.line_templates import drop_template_lines, find_template_lines
 from tests.compare import rows_of
-from tests.llm.corpus import ordered, prose, table, text_of
+from tests.llm.corpus import ordered, plan_of, prose, table, text_of
 
 
 def brute_force(rows, min_documents):
@@ -50,7 +53,33 @@ def test_variable_fields_are_generalised(spark):
     assert found.count() == 12
 
 
-def test_random_and_odd_rows_equal_the_plain_rule(spark):
+@pytest.fixture(params=[1, 8, 100], ids=["no hot leaf", "few hot leaves", "many hot leaves"])
+def partitions(spark, request):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_the_tokens_of_an_ordinary_leaf_cross_no_exchange(spark):
+    lines = spark.range(9).selectExpr(
+        "id AS shape_id", "id % 2 AS leaf", "int(id * 0 + 3) AS length", "'a b ' || id AS shape"
+    )
+    templates = line_templates._gathered_templates(lines, 0.6)
+    after_split, before_split = plan_of(templates).split("Generate")
+    assert (after_split.count("Exchange"), before_split.count("Exchange")) == (0, 1)
+    assert rows_of(templates) == [(n, "a b <*>") for n in range(9)]
+
+
+def test_a_leaf_with_a_third_of_all_lines_equals_the_plain_rule(spark, partitions):
+    rows = [
+        (n, f"Sent from {name} by mail\n{text_of(n, 4, 4)}\n{text_of(n, 6, 3)}")
+        for n, name in enumerate(prose(1, 200, 150))
+    ]
+    assert rows_of(drop_template_lines(table(spark, rows), 3)) == ordered(brute_force(rows, 3))
+
+
+def test_random_and_odd_rows_equal_the_plain_rule(spark, partitions):
     chance = random.Random(2)
 
     def line():
