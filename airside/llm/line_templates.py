@@ -12,8 +12,9 @@ order of rows and a leaf need not be gathered in one task:
 
 So a template keeps at least that share of its line, and equal lines always share their template.
 
-A leaf's lines are shuffled once, whole, and split into tokens where they arrive. Only a *hot* leaf,
-one with more tokens than an average task, has its tokens counted across the cluster.
+The lines of a leaf are brought together before they are split into tokens, so a token that is
+unique in its leaf is never shuffled. A leaf too large for that is cut into *slices*, whose tokens
+are all counted across the cluster.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ MIN_DOCUMENTS = 5
 LEADING_TOKENS = 2
 SIMILARITY = 0.6
 
-_LINE = ("shape_id", "leaf", "length")
+_SLICES_PER_TASK = 4
 
 
 def _shape(line: Column) -> Column:
@@ -56,18 +57,33 @@ def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
     )
 
 
+def _slices_needed(leaves: DataFrame) -> Column:
+    """How many slices give each a fraction of an average task's ``lines`` and ``tokens``."""
+    lines, tokens = leaves.agg(F.sum("lines"), F.sum("tokens")).first()
+    share = F.greatest(F.col("lines") / (lines or 1), F.col("tokens") / (tokens or 1))
+    return F.ceil(share * _SLICES_PER_TASK * shuffle_partitions(leaves.sparkSession))
+
+
 def _cells(lines: DataFrame) -> DataFrame:
-    """Each token of the different lines. A ``cell`` is one token in one place of one leaf."""
+    """The tokens of the different lines, less those known to have a support of 1.
+
+    A ``cell`` is one token in one place of one leaf.
+    """
     return (
-        lines.select(*_LINE, "shape")
+        lines.select("shape_id", "shape", "length", "leaf", "slices")
         .distinct()
-        .select(*_LINE, F.posexplode(F.split("shape", " ")).alias("place", "token"))
+        .withColumn("slice", F.pmod(F.xxhash64("shape_id"), "slices"))
+        .repartition(shuffle_partitions(lines.sparkSession), "leaf", "slice")
+        .select("*", F.posexplode(F.split("shape", " ")).alias("place", "token"))
         .withColumn("cell", F.xxhash64("leaf", "place", "token"))
+        .withColumn("in_slice", F.count("*").over(Window.partitionBy("cell", "leaf", "slice")))
+        .where("in_slice > 1 OR slices > 1")
+        .select("shape_id", "length", "place", "token", "cell")
     )
 
 
 def _templates(cells: DataFrame, similarity: float) -> DataFrame:
-    """(shape_id, template) of the lines that have a frame, from cells with a support above 1."""
+    """(shape_id, template) of the lines that have a frame."""
 
     def with_frame(frame: Column) -> Column:
         steady = F.filter("shared", lambda cell: 2 * cell["support"] > frame)
@@ -81,28 +97,16 @@ def _templates(cells: DataFrame, similarity: float) -> DataFrame:
 
     needed = F.ceil(F.round(F.col("length") * similarity, 6)).cast("int")
     frame = F.get(F.sort_array("shared.support", asc=False), needed - 1)
+    supports = cells.groupBy("cell").agg(F.count("*").alias("support")).where("support > 1")
     return (
-        cells.groupBy(*_LINE)
+        attach(cells, supports, ["cell"], "inner")
+        .groupBy("shape_id", "length")
         .agg(F.collect_list(F.struct("place", "token", "support")).alias("shared"))
         .where(needed.between(1, F.size("shared")))
         .select("shape_id", bound(frame, with_frame).alias("template"))
     )
 
 
-def _gathered_templates(lines: DataFrame, similarity: float) -> DataFrame:
-    """The templates of leaves that fit in a task. All steps share one partitioning by leaf."""
-    cells = _cells(lines.repartition(shuffle_partitions(lines.sparkSession), "leaf"))
-    support = F.count("*").over(Window.partitionBy("cell", "leaf"))
-    return _templates(cells.withColumn("support", support).where("support > 1"), similarity)
-
-
-def _spread_templates(lines: DataFrame, similarity: float) -> DataFrame:
-    """The same for leaves of any size, from partial counts and a join that can split a hot cell."""
-    cells = _cells(lines)
-    supports = cells.groupBy("cell").agg(F.count("*").alias("support")).where("support > 1")
-    return _templates(attach(cells, supports, ["cell"], "inner"), similarity)
-
-
 def _template_lines(
     docs: DataFrame, min_documents: int, leading_tokens: int, similarity: float, scratch: Scratch
 ) -> DataFrame:
@@ -113,16 +117,12 @@ def _template_lines(
         .agg(F.count("*").alias("lines"), F.sum("length").alias("tokens"))
         .where(F.col("lines") >= min_documents)
     )
-    average = (leaves.agg(F.sum("tokens")).first()[0] or 0) / shuffle_partitions(docs.sparkSession)
-    marked = leaves.select("leaf", (F.col("tokens") > average).alias("hot"))
+    sliced = leaves.select("leaf", _slices_needed(leaves).alias("slices"))
     lines = scratch.keep(
-        attach(parsed, marked, ["leaf"], "inner").withColumn("shape_id", F.unhex(F.md5("shape")))
-    )
-    templates = scratch.keep(
-        _gathered_templates(lines.where("NOT hot"), similarity)
-        .union(_spread_templates(lines.where("hot"), similarity))
-        .withColumn("template_id", F.unhex(F.md5("template")))
+        attach(parsed, sliced, ["leaf"], "inner").withColumn("shape_id", F.unhex(F.md5("shape")))
     )
+    generalised = _templates(scratch.keep(_cells(lines)), similarity)
+    templates = scratch.keep(generalised.withColumn("template_id", F.unhex(F.md5("template"))))
     # A line without a frame is its own template.
     placed = attach(lines, templates, ["shape_id"]).selectExpr(
         "doc",

@@ -12,7 +12,7 @@ import pytest
 from airside.llm import line_templates
 from airside.llm.line_templates import drop_template_lines, find_template_lines
 from tests.compare import rows_of
-from tests.llm.corpus import ordered, plan_of, prose, table, text_of
+from tests.llm.corpus import ordered, prose, table, text_of
 
 
 def brute_force(rows, min_documents):
@@ -53,7 +53,7 @@ def test_variable_fields_are_generalised(spark):
     assert found.count() == 12
 
 
-@pytest.fixture(params=[1, 8, 100], ids=["no hot leaf", "few hot leaves", "many hot leaves"])
+@pytest.fixture(params=[1, 8, 40], ids=["few slices", "some slices", "many slices"])
 def partitions(spark, request):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", request.param)
@@ -61,14 +61,20 @@ def partitions(spark, request):
     spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
-def test_the_tokens_of_an_ordinary_leaf_cross_no_exchange(spark):
-    lines = spark.range(9).selectExpr(
-        "id AS shape_id", "id % 2 AS leaf", "int(id * 0 + 3) AS length", "'a b ' || id AS shape"
+def test_unique_tokens_are_left_behind_unless_their_leaf_is_sliced(spark):
+    lines = spark.range(8).selectExpr(
+        "id AS shape_id", "'a b ' || id AS shape", "3 AS length", "id % 2 AS leaf"
     )
-    templates = line_templates._gathered_templates(lines, 0.6)
-    after_split, before_split = plan_of(templates).split("Generate")
-    assert (after_split.count("Exchange"), before_split.count("Exchange")) == (0, 1)
-    assert rows_of(templates) == [(n, "a b <*>") for n in range(9)]
+    cells = line_templates._cells(lines.selectExpr("*", "leaf + 1 AS slices"))
+    assert rows_of(cells, "shape_id", "token") == ordered(
+        [(n, token) for n in range(8) for token in "ab"] + [(n, str(n)) for n in (1, 3, 5, 7)]
+    )
+
+
+def test_leaves_are_sliced_for_many_short_lines_as_for_a_few_long_ones(spark):
+    sizes = [(0, 500, 500), (1, 5, 9000), *((leaf, 5, 100) for leaf in range(2, 200))]
+    leaves = spark.createDataFrame(sizes, "leaf long, lines long, tokens long")
+    assert rows_of(leaves.where(line_templates._slices_needed(leaves) > 1), "leaf") == [(0,), (1,)]
 
 
 def test_a_leaf_with_a_third_of_all_lines_equals_the_plain_rule(spark, partitions):
