@@ -22,8 +22,9 @@ from airside.ingest.batches import (
 )
 from airside.ingest.flatten import flatten
 from airside.ingest.responses import parse_records, unpack
+from airside.operators.bloom import maybe_among
 from airside.operators.keyed import first_per_key
-from airside.operators.parallel import spread_if_small
+from airside.operators.parallel import fits_broadcast, spread_if_small
 from airside.schemas import RECORD_SCHEMA
 from airside.sources.scratch import Scratch
 
@@ -61,8 +62,10 @@ class Incoming:
 
         All decisions are made on a few narrow columns, so only this step moves wide rows. The join
         and the removal of copies share one shuffle by record, which spreads any flight or batch.
+        Unwanted records stay out of it: keys that are too many to broadcast go ahead as a filter.
         """
-        chosen = self.source.join(keys, list(RECORD_KEY), "left_semi")
+        likely = self.source if fits_broadcast(keys) else maybe_among(self.source, keys)
+        chosen = likely.join(keys, list(RECORD_KEY), "left_semi")
         return self.prepare(first_per_key(chosen, RECORD_KEY, ["record_seq"]))
 
 

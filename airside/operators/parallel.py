@@ -23,14 +23,23 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
         result.result()
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark judges the rows small enough to broadcast in a join."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows that are small enough to broadcast over the cores; leave larger ones in place.
 
     So little data is read by a task or two, and costs next to nothing to move.
     """
-    spark = rows.sparkSession
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size > spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if not fits_broadcast(rows):
         return rows
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, _estimated_bytes(rows) // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks, key) if tasks > 1 else rows

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airside.operators import ordered, quantiles
+from airside.operators.bloom import MAX_PAGES, maybe_among
 from airside.operators.graphs import connected_components, least_costs, page_rank
 from airside.operators.keyed import attach
 from airside.sources.scratch import scratch_space
@@ -160,3 +161,20 @@ def test_page_rank_is_the_fixed_point(spark, scratch, edges):
     ranked = page_rank(spark.createDataFrame(edges, "a int, b int, weight long"), scratch)
     scores = dict(ranked.select("node", "score").collect())
     assert scores == pytest.approx(solved_page_rank(edges), rel=1e-7)
+
+
+@pytest.mark.parametrize(("max_pages", "strangers"), [(MAX_PAGES, 0.01), (1, 0.3)])
+def test_a_bloom_filter_passes_every_match_and_few_strangers(spark, max_pages, strangers):
+    rows = spark.range(-100_000, 100_000).selectExpr("id % 7 AS batch", "int(id) AS n")
+    keys = rows.where("n % 10 = 0").selectExpr("bigint(n) AS n", "batch")
+    passed = maybe_among(rows, keys, max_pages)
+    assert passed.schema == rows.schema
+    assert passed.where("n % 10 = 0").count() == 20_000
+    assert passed.where("n % 10 != 0").count() < 180_000 * strangers
+
+
+def test_a_bloom_filter_keeps_copies_nulls_and_extremes_and_nothing_without_keys(spark):
+    values = [(None,), (0,), (0,), (-(2**63),), (2**63 - 1,)]
+    rows = spark.createDataFrame(values, "n bigint")
+    assert rows_of(maybe_among(rows, rows)) == rows_of(rows)
+    assert maybe_among(rows, rows.limit(0)).isEmpty()
